@@ -21,13 +21,13 @@ def latest_per_key(df: DataFrame, key: str, order_col: str,
                    content_cols: list[str] | None = None) -> DataFrame:
     """One row per non-null ``key``: the one with the greatest ``order_col``.
 
-    Rows tied on ``order_col`` are ranked by a hash of ``content_cols``
-    (all columns by default), so the choice is the same however the rows
-    are batched or partitioned.
+    Rows tied on ``order_col`` are ranked by their ``content_cols`` values
+    in order (all columns by default, nulls first), a total order that is
+    the same however the rows are batched or partitioned.
     """
-    content = F.xxhash64(*[F.col(c) for c in (content_cols or df.columns)])
+    ties = [F.col(c).asc_nulls_first() for c in (content_cols or df.columns) if c != order_col]
     return dedupe_by_key(df.where(F.col(key).isNotNull()), [key],
-                         [F.desc_nulls_last(order_col), F.desc(content)])
+                         [F.desc_nulls_last(order_col), *ties])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

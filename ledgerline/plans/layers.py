@@ -9,8 +9,8 @@ from ledgerline.functions.draws import int_draw
 from ledgerline.functions.fulfilment import fulfilment_dates
 from ledgerline.operators import layers as L
 from ledgerline.operators.ordinal import resample, with_file_position, with_ordinal
-from ledgerline.schemas import (CUSTOMER_SPLIT, WIDE_COLUMNS, WIDE_SCHEMA, struct_of,
-                                WIDE_FIELDS)
+from ledgerline.schemas import (CUSTOMER_SPLIT, GOLD_WIDE_RENAMES, WIDE_COLUMNS, WIDE_FIELDS,
+                                WIDE_SCHEMA, struct_of)
 from ledgerline.session import fresh_dir
 from ledgerline.sources.catalog import register_views
 from ledgerline.sources.csv import read_csv, write_csv, write_csv_indexed
@@ -186,3 +186,79 @@ def gold_order_table(spark: SparkSession, folder: str, target: str | None = None
 def gold_product_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Gold products from silver: one row per product id, written once as Parquet."""
     return _single_gold(spark, folder, target, "products", L.gold_products)
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+def _cols(names) -> str:
+    return ", ".join(f'"{c}"' for c in names)
+
+
+_WIDE_GOLD_SELECT = ", ".join(f'"{c}" AS "{GOLD_WIDE_RENAMES.get(c, c)}"' for c in WIDE_COLUMNS)
+_DOUBLE_COLUMNS = [n for n, t in WIDE_FIELDS if t.simpleString() == "double"]
+
+PARSE_SALE_DATES_SQL = """
+SELECT Transaction_ID, Date,
+  CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(Date, '%Y-%m-%d') AS DATE)
+       WHEN regexp_full_match(Date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(Date, '%m/%d/%Y') AS DATE)
+  END AS sale_date
+FROM retail_txn
+"""
+
+SHIFT_TO_2025_SQL = """
+SELECT order_id, order_date,
+  CASE WHEN order_date IS NOT NULL THEN
+    make_date(2025, month(order_date),
+              least(day(order_date), day(last_day(make_date(2025, month(order_date), 1)))))
+  END AS shifted_date
+FROM gold_retail
+"""
+
+BIRTH_YEARS_2025_SQL = """
+SELECT Customer_ID, Age, CAST(2025 - Age AS INTEGER) AS Birth_Year FROM gold_customers
+"""
+
+CUSTOMER_SPLIT_SQL = f"SELECT DISTINCT {_cols(CUSTOMER_SPLIT)} FROM bronze_txn"
+
+REINDEX_ROWS_SQL = """
+SELECT _c0, Transaction_ID, CAST(row_number() OVER (ORDER BY _c0) - 1 AS BIGINT) AS row_index
+FROM silver_txn
+"""
+
+SILVER_WIDE_SQL = f"""
+SELECT {_cols(WIDE_COLUMNS)} FROM bronze_txn
+WHERE {" AND ".join(f'"{c}" IS NOT NULL' for c in WIDE_COLUMNS)}
+  AND {" AND ".join(f'NOT isnan("{c}")' for c in _DOUBLE_COLUMNS)}
+"""
+
+GOLD_WIDE_SQL = f"""
+SELECT {_WIDE_GOLD_SELECT} FROM silver_txn
+WHERE Transaction_ID IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Transaction_ID ORDER BY _c0) = 1
+"""
+
+GOLD_CUSTOMER_TABLE_SQL = f"""
+WITH wide AS ({GOLD_WIDE_SQL})
+SELECT Customer_ID, customer_name, Email AS customer_email, Phone AS customer_phone, Address,
+       City, State, Zipcode, Country, Age, Gender, Income, Customer_Segment, Feedback, Ratings,
+       order_id, product_id
+FROM wide QUALIFY row_number() OVER (PARTITION BY Customer_ID ORDER BY order_id) = 1
+"""
+
+GOLD_ORDER_TABLE_SQL = f"""
+WITH wide AS ({GOLD_WIDE_SQL})
+SELECT order_id, order_date, ship_date, delivery_date, order_year, order_month, order_time,
+       order_total_purchases, order_amount AS price, order_total_amount,
+       Shipping_Method AS shipping_method, Payment_Method AS payment_method,
+       Order_Status AS order_status, product_id, Customer_ID
+FROM wide
+"""
+
+GOLD_PRODUCT_TABLE_SQL = f"""
+WITH wide AS ({GOLD_WIDE_SQL})
+SELECT product_id, product_name, Product_Category, Product_Brand, Product_Type, Customer_ID,
+       order_id
+FROM wide QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY order_id) = 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators import profiling as Q
 from ledgerline.operators.reports import avg_purchase_per_customer
 from ledgerline.operators.tables import distinct_rows
-from ledgerline.schemas import RAW_COLUMNS, WIDE_COLUMNS
+from ledgerline.schemas import RAW_COLUMNS, WIDE_COLUMNS, WIDE_FIELDS
 from ledgerline.sources.tables import read_table
 
 
@@ -56,3 +56,74 @@ def purchase_histogram(spark: SparkSession, folder: str, bins: int = 30) -> Data
 def purchase_density(spark: SparkSession, folder: str, grid: int = 200) -> DataFrame:
     """``x, density, scaled_count``: kernel density of the customers' mean purchase quantity."""
     return Q.density(_customer_means(spark, folder), "avg_purchase", grid)
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+_DOUBLES = {n for n, t in WIDE_FIELDS if t.simpleString() == "double"}
+
+
+def _missing(c: str) -> str:
+    return f'("{c}" IS NULL OR isnan("{c}"))' if c in _DOUBLES else f'"{c}" IS NULL'
+
+
+BRONZE_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {_missing(c)}) AS BIGINT) AS null_count
+FROM bronze_txn""" for c in WIDE_COLUMNS)
+
+BRONZE_DUPLICATE_ROWS_SQL = """
+SELECT t.n AS total_rows, d.n AS distinct_rows, t.n - d.n AS duplicate_rows
+FROM (SELECT CAST(COUNT(*) AS BIGINT) AS n FROM bronze_txn) t,
+     (SELECT CAST(COUNT(*) AS BIGINT) AS n FROM (SELECT DISTINCT * FROM bronze_txn)) d
+"""
+
+YEAR_VALUE_COUNTS_SQL = """
+SELECT Year, CAST(COUNT(*) AS BIGINT) AS rows FROM retail_txn WHERE Year IS NOT NULL
+GROUP BY Year ORDER BY rows DESC, Year
+"""
+
+DESCRIBE_SALE_DATES_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS n, AVG(d) AS mean_day, MIN(Date) AS min_date,
+       quantile_cont(d, 0.25) AS q25_day, quantile_cont(d, 0.5) AS q50_day,
+       quantile_cont(d, 0.75) AS q75_day, MAX(Date) AS max_date
+FROM (SELECT Date, CAST(Date - DATE '1970-01-01' AS DOUBLE) AS d FROM bronze_txn
+      WHERE Date IS NOT NULL)
+"""
+
+BRONZE_TABLE_INFO_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {i} AS position, '{n}' AS column_name, '{t.simpleString()}' AS data_type,
+       CAST(COUNT("{n}") AS BIGINT) AS non_null FROM bronze_txn"""
+    for i, (n, t) in enumerate(WIDE_FIELDS))
+
+_CUSTOMER_MEANS = """
+SELECT AVG(order_total_purchases) AS x FROM gold_orders GROUP BY Customer_ID
+HAVING AVG(order_total_purchases) IS NOT NULL
+"""
+
+PURCHASE_HISTOGRAM_SQL = f"""
+WITH v AS ({_CUSTOMER_MEANS}),
+r AS (SELECT CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+             CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi FROM v),
+e AS (SELECT b.range AS bin, r.lo + b.range * ((r.hi - r.lo) / 30) AS lower,
+             CASE WHEN b.range = 29 THEN r.hi ELSE r.lo + (b.range + 1) * ((r.hi - r.lo) / 30) END
+               AS upper
+      FROM range(30) b, r),
+placed AS (SELECT (SELECT COUNT(*) FROM range(1, 30) i, r
+                   WHERE r.lo + i.range * ((r.hi - r.lo) / 30) <= v.x) AS bin FROM v)
+SELECT CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper, CAST(COUNT(placed.bin) AS BIGINT) AS n
+FROM e LEFT JOIN placed ON placed.bin = e.bin
+GROUP BY e.bin, e.lower, e.upper ORDER BY e.bin
+"""
+
+PURCHASE_DENSITY_SQL = f"""
+WITH v AS ({_CUSTOMER_MEANS}),
+s AS (SELECT COUNT(*) AS n, stddev_samp(x) AS sd, MIN(x) AS lo, MAX(x) AS hi FROM v),
+g AS (SELECT s.lo + j.range * ((s.hi - s.lo) / 199) AS gx, s.n, s.sd * pow(s.n, -0.2) AS h,
+             s.lo, s.hi
+      FROM range(200) j, s WHERE s.n >= 2 AND s.sd > 0)
+SELECT g.gx AS x,
+       SUM(exp(-0.5 * pow((g.gx - v.x) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density,
+       SUM(exp(-0.5 * pow((g.gx - v.x) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi()))
+         * g.n * (g.hi - g.lo) / 30 AS scaled_count
+FROM g, v GROUP BY g.gx, g.n, g.h, g.lo, g.hi ORDER BY x
+"""

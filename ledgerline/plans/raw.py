@@ -63,3 +63,38 @@ def latest_txn_merge(spark: SparkSession, folder: str, target: str | None = None
     target = target or fresh_dir(spark, "latest_txn")
     merge_latest(spark, target, read_table(spark, folder, "retail_txn"))
     return read_state(spark, target).select(*RAW_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+_RAW_COLS = ", ".join(f'"{c}"' for c in RAW_COLUMNS)
+_ANY_SOURCE_NULL = " OR ".join(f'"{c}" IS NULL' for c in RAW_COLUMNS[:-1])
+_PARSED_DATE = """CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(Date, '%Y-%m-%d') AS DATE)
+       WHEN regexp_full_match(Date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+         THEN CAST(try_strptime(Date, '%m/%d/%Y') AS DATE) END"""
+
+RAW_ROW_VALIDATION_SQL = f"""
+SELECT {_RAW_COLS},
+  CASE WHEN {_ANY_SOURCE_NULL} THEN 'missing_value'
+       WHEN ({_PARSED_DATE}) IS NULL THEN 'bad_date'
+       WHEN Customer_Segment NOT IN ('Regular', 'Premium', 'New') THEN 'unknown_segment'
+  END AS reject_reason
+FROM retail_txn
+"""
+
+LATEST_TXN_SQL = f"""
+SELECT {_RAW_COLS} FROM retail_txn WHERE Transaction_ID IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY Transaction_ID
+  ORDER BY ingested_at DESC NULLS LAST, {", ".join(f'"{c}" ASC NULLS FIRST' for c in RAW_COLUMNS[:-1])}) = 1
+"""
+
+RAW_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {_RAW_COLS} FROM retail_txn"
+
+MONTHLY_STREAM_TOTALS_SQL = f"""
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, CAST(count(*) AS BIGINT) AS lines,
+       sum(Total_Purchases) AS quantity, sum(Total_Amount) AS amount
+FROM (SELECT {_PARSED_DATE} AS d, Total_Purchases, Total_Amount FROM retail_txn)
+WHERE d IS NOT NULL GROUP BY 1
+"""

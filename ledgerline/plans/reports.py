@@ -100,3 +100,96 @@ def segment_customer_orders(spark: SparkSession, folder: str, segment: str = "Re
 
 def foreign_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return J.foreign_order_rows(*_t(spark, folder, "gold_customers", "gold_products", "gold_orders"))
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+def _product_rollup_sql(attr: str, measure: str, out: str, order: str = "DESC") -> str:
+    return f"""
+SELECT p.{attr}, {measure} AS {out}
+FROM gold_orders o JOIN gold_products p ON o.product_id = p.product_id
+GROUP BY p.{attr} ORDER BY {out} {order}, p.{attr}
+"""
+
+
+def _customer_rollup_sql(attr: str, out: str) -> str:
+    return f"""
+SELECT c.{attr}, CAST(SUM(o.order_total_purchases) AS DOUBLE) AS {out}
+FROM gold_orders o JOIN gold_customers c ON o.Customer_ID = c.Customer_ID
+GROUP BY c.{attr} ORDER BY {out} DESC, c.{attr}
+"""
+
+
+REVENUE_BY_CATEGORY_SQL = _product_rollup_sql(
+    "Product_Category", "CAST(SUM(o.order_total_purchases) AS DOUBLE)", "total_revenue")
+MONEY_BY_CATEGORY_SQL = _product_rollup_sql(
+    "Product_Category", "SUM(o.order_total_amount)", "total_amount")
+ORDERS_BY_PRODUCT_TYPE_SQL = _product_rollup_sql(
+    "Product_Type", "CAST(COUNT(*) AS BIGINT)", "total_orders")
+SALES_BY_BRAND_SQL = _product_rollup_sql(
+    "Product_Brand", "CAST(SUM(o.order_total_purchases) AS DOUBLE)", "total_sales")
+AVG_PURCHASE_BY_PRODUCT_TYPE_SQL = _product_rollup_sql(
+    "Product_Type", "AVG(o.order_total_purchases)", "avg_purchase")
+REVENUE_BY_CITY_SQL = _customer_rollup_sql("City", "total_revenue")
+REVENUE_BY_SEGMENT_SQL = _customer_rollup_sql("Customer_Segment", "revenue")
+
+MONTHLY_SEASONALITY_SQL = """
+SELECT order_month, CAST(SUM(order_total_purchases) AS DOUBLE) AS total_sales
+FROM gold_orders GROUP BY order_month ORDER BY total_sales DESC, order_month
+"""
+
+PAYMENT_METHOD_USAGE_SQL = """
+SELECT payment_method, CAST(COUNT(*) AS BIGINT) AS payment_count
+FROM gold_orders GROUP BY payment_method ORDER BY payment_count DESC, payment_method
+"""
+
+AVG_PURCHASE_PER_CUSTOMER_SQL = """
+SELECT Customer_ID, AVG(order_total_purchases) AS avg_purchase FROM gold_orders GROUP BY Customer_ID
+"""
+
+TOP_CITIES_SQL = REVENUE_BY_CITY_SQL + " LIMIT 10"
+TOP_PRODUCT_TYPES_SQL = ORDERS_BY_PRODUCT_TYPE_SQL + " LIMIT 10"
+TOP_BRANDS_SQL = SALES_BY_BRAND_SQL + " LIMIT 10"
+TOP_CUSTOMERS_SQL = """
+SELECT Customer_ID, AVG(order_total_purchases) AS avg_purchase FROM gold_orders
+GROUP BY Customer_ID HAVING AVG(order_total_purchases) IS NOT NULL
+ORDER BY avg_purchase DESC, Customer_ID LIMIT 10
+"""
+
+CUSTOMERS_IN_USA_SQL = """
+SELECT Customer_ID, customer_name, State, Country, Age, Gender, Income, Customer_Segment
+FROM gold_customers WHERE Country = 'USA'
+"""
+
+ORDERS_WITH_PRODUCTS_SQL = """
+SELECT o.order_id, o.product_id, p.Product_Category, p.Product_Brand, p.Product_Type,
+       p.product_name, o.Customer_ID, o.order_total_purchases, o.order_total_amount
+FROM gold_orders o JOIN gold_products p ON o.product_id = p.product_id
+"""
+
+ORDERS_WITH_CUSTOMERS_SQL = """
+SELECT o.order_id, o.Customer_ID, c.City, c.State, c.Country, c.Customer_Segment,
+       o.order_date, o.order_total_purchases, o.order_total_amount
+FROM gold_orders o JOIN gold_customers c ON o.Customer_ID = c.Customer_ID
+"""
+
+_CUSTOMER_PRODUCT_ORDER_JOIN = """
+FROM gold_customers c
+JOIN gold_products p ON p.product_id = c.product_id
+JOIN gold_orders o ON o.order_id = p.order_id
+"""
+
+CUSTOMER_PRODUCT_ORDERS_SQL = f"""
+SELECT c.Customer_ID, c.City, c.Age, c.Gender, p.product_id, p.product_name, o.order_date,
+       o.order_total_purchases
+{_CUSTOMER_PRODUCT_ORDER_JOIN}
+"""
+
+REGULAR_CUSTOMER_ORDERS_SQL = CUSTOMER_PRODUCT_ORDERS_SQL + " WHERE c.Customer_Segment = 'Regular'"
+
+FOREIGN_ORDER_ROWS_SQL = f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS joined_rows,
+       CAST(COUNT(*) FILTER (WHERE o.Customer_ID IS DISTINCT FROM c.Customer_ID) AS BIGINT)
+         AS foreign_rows
+{_CUSTOMER_PRODUCT_ORDER_JOIN}
+"""

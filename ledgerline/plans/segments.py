@@ -60,3 +60,61 @@ def assign_nearest_centroid(spark: SparkSession, folder: str,
                             centres: list[list[float]] | None = None) -> DataFrame:
     """Nearest of the given centres (scaled units) for every customer."""
     return S.assign_nearest(scaled_customer_features(spark, folder), centres or EXAMPLE_CENTRES)
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+CUSTOMER_FEATURES_SQL = """
+SELECT Customer_ID,
+       CAST(SUM(order_total_amount) AS DOUBLE) AS Total_Amount_Spent,
+       CAST(COUNT(order_id) AS BIGINT) AS Total_Transactions,
+       AVG(order_amount) AS Average_Spend_Per_Transaction,
+       CAST(SUM(order_total_purchases) AS DOUBLE) AS Total_Quantity_Purchased,
+       AVG(Ratings) AS Average_Rating,
+       CAST(arg_min(Age, order_id) AS INTEGER) AS Customer_Age,
+       arg_min(Income, order_id) AS Income
+FROM gold_retail GROUP BY Customer_ID
+"""
+
+INCOME_ENCODING_SQL = """
+SELECT Income, CAST(COUNT(*) AS BIGINT) AS customers,
+       CAST(row_number() OVER (ORDER BY COUNT(*) DESC, Income) - 1 AS DOUBLE) AS Income_Encoded
+FROM gold_customers GROUP BY Income
+"""
+
+_FEATURE_LIST = ["Total_Amount_Spent", "Total_Transactions", "Average_Spend_Per_Transaction",
+                 "Total_Quantity_Purchased", "Average_Rating", "Customer_Age", "Income_Encoded"]
+
+SCALED_CUSTOMER_FEATURES_SQL = f"""
+WITH f AS ({CUSTOMER_FEATURES_SQL}),
+enc AS (SELECT Income,
+               CAST(row_number() OVER (ORDER BY COUNT(*) DESC, Income) - 1 AS DOUBLE)
+                 AS Income_Encoded
+        FROM f GROUP BY Income),
+x AS (SELECT f.Customer_ID, {", ".join(f"CAST(f.{c} AS DOUBLE) AS {c}" for c in _FEATURE_LIST[:-1])},
+             enc.Income_Encoded FROM f JOIN enc ON f.Income = enc.Income),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS sd_{c}" for c in _FEATURE_LIST)} FROM x)
+SELECT x.Customer_ID,
+       {", ".join(f"CASE WHEN s.sd_{c} = 0 THEN 0.0 ELSE x.{c} / s.sd_{c} END AS {c}"
+                  for c in _FEATURE_LIST)}
+FROM x, s
+"""
+
+
+def _nearest_sql(centres) -> str:
+    d2 = [" + ".join(f"pow({c} - {float(v)!r}, 2)" for c, v in zip(_FEATURE_LIST, centre))
+          for centre in centres]
+    picks = []
+    for i in range(len(centres)):
+        others = [f"d{i} <= d{j}" for j in range(i + 1, len(centres))]
+        picks.append(f"WHEN {' AND '.join(others) or 'TRUE'} THEN {i}")
+    return f"""
+WITH sc AS ({SCALED_CUSTOMER_FEATURES_SQL}),
+d AS (SELECT Customer_ID, {", ".join(f"{e} AS d{i}" for i, e in enumerate(d2))} FROM sc)
+SELECT Customer_ID, CAST(CASE {" ".join(picks)} END AS INTEGER) AS prediction,
+       sqrt(least({", ".join(f"d{i}" for i in range(len(centres)))})) AS distance
+FROM d
+"""
+
+
+ASSIGN_EXAMPLE_CENTRES_SQL = _nearest_sql(EXAMPLE_CENTRES)

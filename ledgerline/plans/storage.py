@@ -142,3 +142,16 @@ def gold_report_suite(spark: SparkSession, folder: str) -> DataFrame:
                          F.col(last).try_cast("double").alias("value"))
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
+
+
+# Reference SQL (DuckDB, over views named as the stored tables) ----------------
+
+GOLD_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", CAST(COUNT(*) AS BIGINT) AS rows_written FROM {t}"
+    for t in GOLD_TABLES)
+
+PUBLISHED_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM {t}"
+    for t in GOLD_TABLES)
+
+EXAMPLE_GOLD_2023_SQL = EXAMPLE_GOLD_SQL.replace(":from_year", "2023")
