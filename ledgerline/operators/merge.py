@@ -10,13 +10,18 @@ or splitting the input into batches differently, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.operators.tables import dedupe_by_key
 
 BUCKET = "_bucket"
 
 
+def _latest_order(df: DataFrame, order_col: str, content_cols: list[str] | None):
+    ties = [F.col(c).asc_nulls_first() for c in (content_cols or df.columns) if c != order_col]
+    return [F.desc_nulls_last(order_col), *ties]
+
+
 def latest_per_key(df: DataFrame, key: str, order_col: str,
                    content_cols: list[str] | None = None) -> DataFrame:
     """One row per non-null ``key``: the one with the greatest ``order_col``.
@@ -25,9 +30,8 @@ def latest_per_key(df: DataFrame, key: str, order_col: str,
     in order (all columns by default, nulls first), a total order that is
     the same however the rows are batched or partitioned.
     """
-    ties = [F.col(c).asc_nulls_first() for c in (content_cols or df.columns) if c != order_col]
     return dedupe_by_key(df.where(F.col(key).isNotNull()), [key],
-                         [F.desc_nulls_last(order_col), *ties])
+                         _latest_order(df, order_col, content_cols))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,20 +41,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  order_col: str, buckets: int = 64) -> None:
-    """Merge ``updates`` into the keyed state table at ``path`` (created if missing)."""
+                  order_col: str, buckets: int = 32) -> None:
+    """Merge ``updates`` into the keyed state table at ``path`` (created if missing).
+
+    ``buckets`` fixes the table's layout for its whole life; choose it so a
+    bucket holds on the order of a gigabyte.  One shuffle by bucket feeds
+    both the latest-row window (partitioned by bucket and key) and the
+    write, so each bucket folder gets one new file per merge.
+    """
     cols = updates.columns
-    fresh = latest_per_key(updates, key, order_col, cols).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    if not _exists(spark, path):
-        fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-    merged = latest_per_key(current.unionByName(fresh), key, order_col, cols)
+    fresh = updates.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
+    if _exists(spark, path):
+        touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+                   .select(*cols, BUCKET))
+        fresh = current.unionByName(fresh)
+    w = Window.partitionBy(BUCKET, key).orderBy(*_latest_order(fresh, order_col, cols))
+    merged = (fresh.repartition(buckets, BUCKET).withColumn("_keep", F.row_number().over(w))
+              .where("_keep = 1").drop("_keep"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
 

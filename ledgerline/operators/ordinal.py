@@ -1,13 +1,20 @@
-"""Dense row numbers over a large table, and exact-size resampling built on them."""
+"""Dense row numbers over a large table, and exact-size resampling.
+
+Both avoid a global sort in one task.  Rows are cut into buckets, each
+bucket is numbered by its own task, and a bucket's offset is the number
+of rows in the buckets before it; only one count per bucket (a bound set
+by the bucket count, not by the data) reaches the driver.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.functions.draws import int_draw
 
-# Rows per range bucket the ordinal pass aims for; each bucket is sorted by one task.
+# Rows per bucket the numbering aims for; each bucket is sorted by one task.
 ROWS_PER_BUCKET = 4_000_000
 
 
@@ -15,33 +22,50 @@ def _bucket_count(spark, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_BUCKET), 1)
 
 
-def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "row_index",
-                 rows: int | None = None) -> DataFrame:
+def bucketize(df: DataFrame, col, splits: list[float], out: str) -> DataFrame:
+    """``out`` = index of the split interval holding ``col`` (binary search, JVM-side)."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=col, outputCol=out,
+                      handleInvalid="keep").transform(df)
+
+
+def _offsets(counts: list[tuple]) -> list[tuple]:
+    out, running = [], 0
+    for bucket, n in sorted(counts):
+        out.append((bucket, running))
+        running += n
+    return out
+
+
+# Quantile grid found in the counting pass; finer cuts need a second pass.
+_GRID = 1024
+
+
+def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "row_index") -> DataFrame:
     """Add ``name`` = 0, 1, …, n−1 following ``order_cols`` (the first one numeric).
 
-    A global ``row_number()`` would sort the whole table in one task.
-    Instead the first order column is cut into range buckets at
-    approximate quantiles; each bucket is numbered by its own task, and a
-    bucket's offset is the number of rows in the buckets before it.  Only
-    the bucket boundaries and per-bucket counts (one number per bucket,
-    a bound set by the bucket count) reach the driver.
+    The first order column is cut into range buckets at approximate
+    quantiles, found in the same pass that counts the rows.
     """
     spark = df.sparkSession
-    first = order_cols[0]
-    rows = df.count() if rows is None else rows
-    buckets = _bucket_count(spark, rows)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(first, probs, 1.0 / (20 * buckets)) if probs and rows else []
+    key = F.col(order_cols[0]).cast("double")
+    grid = [i / _GRID for i in range(1, _GRID)]
+    probe = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(key, grid, 20 * _GRID).alias("q")).first()
+    buckets = _bucket_count(spark, probe["n"])
+    if buckets <= _GRID:
+        quantiles = probe["q"] or []
+        bounds = [quantiles[round(j * _GRID / buckets) - 1] for j in range(1, buckets)] \
+            if quantiles else []
+    else:
+        probs = [j / buckets for j in range(1, buckets)]
+        bounds = df.agg(F.percentile_approx(key, probs, 20 * buckets).alias("q")).first()["q"]
     splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_bucket",
-                          handleInvalid="keep").transform(
-        df.withColumn("_order_key", F.col(first).cast("double")))
-    counts = bucketed.groupBy("_bucket").count().collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_bucket"]):
-        offsets.append((row["_bucket"], running))
-        running += row["count"]
-    offset_df = spark.createDataFrame(offsets or [(0.0, 0)], "_bucket double, _offset long")
+    bucketed = bucketize(df.withColumn("_order_key", key), "_order_key", splits, "_bucket")
+    counts = [(r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect()]
+    offset_df = spark.createDataFrame(_offsets(counts) or [(0.0, 0)],
+                                      "_bucket double, _offset long")
     w = Window.partitionBy("_bucket").orderBy(*order_cols)
     return (bucketed.join(F.broadcast(offset_df), "_bucket")
             .withColumn(name, F.col("_offset") + F.row_number().over(w) - 1)
@@ -49,22 +73,44 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "row_index",
 
 
 def resample(df: DataFrame, factor: float = 1.4, seed: int = 1,
-             order_cols: list[str] | None = None, rows: int | None = None) -> DataFrame:
+             order_cols: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Draw exactly ``floor(m * factor)`` of the ``m`` rows, with replacement.
 
-    Draw ``i`` takes the row whose ordinal is a hash of ``i`` modulo ``m``,
-    so every row is equally likely on every draw and the result does not
-    depend on partitioning.  Output: ``draw_id`` then the drawn row's columns.
+    Rows are spread over hash buckets and counted (one pass).  The ``n``
+    draws are split among the buckets by a seeded multinomial with the
+    buckets' shares of the rows, and each draw then takes a row of its
+    bucket by a hash of the draw id, so every draw picks any row with equal
+    chance, independently of the others and of partitioning.  Output:
+    ``draw_id`` then the drawn row's columns.
     """
     spark = df.sparkSession
-    m = df.count() if rows is None else rows
+    order_cols = order_cols or [df.columns[0]]
+    nb = buckets or max(spark.sparkContext.defaultParallelism,
+                        int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hashed = df.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]),
+                                        F.lit(nb)).cast("int"))
+    counts = dict((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())
+    m = sum(counts.values())
     n = int(m * factor)
     if n == 0:
         return df.limit(0).select(F.lit(0).cast("bigint").alias("draw_id"), *df.columns)
-    indexed = with_ordinal(df, order_cols or [df.columns[0]], "_ordinal", rows=m)
-    draws = (spark.range(n).withColumnRenamed("id", "draw_id")
-             .withColumn("_ordinal", int_draw("draw", ["draw_id"], m, seed)))
-    return draws.join(indexed, "_ordinal").drop("_ordinal")
+    present = sorted(counts)
+    sizes = np.array([counts[b] for b in present], dtype=np.int64)
+    per_bucket = np.random.default_rng(seed).multinomial(n, sizes / sizes.sum())
+    starts = np.concatenate([[0], np.cumsum(per_bucket)])
+    active = [(int(b), int(lo), int(rows)) for b, lo, hi, rows in
+              zip(present, starts[:-1], starts[1:], sizes) if hi > lo]
+    plan = spark.createDataFrame([(float(i), b, rows) for i, (b, _, rows) in enumerate(active)],
+                                 "_slot double, _b int, _rows long")
+    splits = [float("-inf")] + [float(lo) for _, lo, _ in active[1:]] + [float("inf")]
+    draws = bucketize(spark.range(n).select(F.col("id").alias("draw_id"),
+                                            F.col("id").cast("double").alias("_d")),
+                      "_d", splits, "_slot")
+    draws = draws.join(F.broadcast(plan), "_slot").select(
+        "draw_id", "_b", int_draw("draw", ["draw_id"], F.col("_rows"), seed).alias("_local"))
+    w = Window.partitionBy("_b").orderBy(*order_cols)
+    numbered = hashed.withColumn("_local", F.row_number().over(w) - 1)
+    return draws.join(numbered, ["_b", "_local"]).drop("_b", "_local")
 
 
 def with_file_position(df: DataFrame, name: str = "_c0") -> DataFrame:
@@ -79,12 +125,8 @@ def with_file_position(df: DataFrame, name: str = "_c0") -> DataFrame:
     spark = df.sparkSession
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", 33)
-    counts = tagged.groupBy(part.alias("_pid")).count().collect()
-    offsets, running = [], 0
-    for row in sorted(counts, key=lambda r: r["_pid"]):
-        offsets.append((row["_pid"], running))
-        running += row["count"]
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid long, _offset long")
+    counts = [(r["_pid"], r["count"]) for r in tagged.groupBy(part.alias("_pid")).count().collect()]
+    offset_df = spark.createDataFrame(_offsets(counts) or [(0, 0)], "_pid long, _offset long")
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     return (tagged.withColumn("_pid", part).join(F.broadcast(offset_df), "_pid")
             .withColumn(name, F.col("_offset") + local)
