@@ -153,3 +153,15 @@ def approx_purchase_quantiles_by_type(orders: DataFrame, products: DataFrame,
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders"), q.alias("_q"))
             .select("Product_Type", "orders", F.col("_q")[0].alias("median_qty"),
                     F.col("_q")[1].alias("p90_qty")))
+
+
+def delivery_days_by_segment(retail: DataFrame) -> DataFrame:
+    """Per customer segment: orders and mean days from order to shipping and to delivery."""
+    ship = F.datediff("ship_date", "order_date")
+    deliver = F.datediff("delivery_date", "order_date")
+    return (retail.groupBy("Customer_Segment")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+                 F.avg(ship).alias("avg_days_to_ship"),
+                 F.avg(deliver).alias("avg_days_to_deliver"),
+                 F.max(deliver).cast("int").alias("max_days_to_deliver"))
+            .orderBy("Customer_Segment"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerline.operators import profiling as Q
 from ledgerline.operators.reports import avg_purchase_per_customer
 from ledgerline.operators.tables import distinct_rows
-from ledgerline.schemas import RAW_COLUMNS, WIDE_COLUMNS, WIDE_FIELDS
+from ledgerline.schemas import (CUSTOMER_SPLIT, ORDER_SPLIT, PRODUCT_SPLIT, RAW_COLUMNS,
+                                WIDE_COLUMNS, WIDE_FIELDS)
 from ledgerline.sources.tables import read_table
 
 
@@ -43,6 +44,19 @@ def raw_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_rows(read_table(spark, folder, "retail_txn"), RAW_COLUMNS)
 
 
+def silver_null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts per column of the wide table and each split, before and after cleaning.
+
+    ``table, stage, column_name, null_count``: the audit that silver
+    cleaning reports, computed from bronze without writing silver.
+    """
+    from ledgerline.operators.layers import entity_splits, silver_audit, silver_tables
+    bronze = read_table(spark, folder, "bronze_txn").select(*WIDE_COLUMNS)
+    before = {"wide": bronze, **entity_splits(bronze)}
+    nulls, _ = silver_audit(before, silver_tables(bronze, as_of_year=2025))
+    return nulls
+
+
 def _customer_means(spark, folder):
     means = avg_purchase_per_customer(read_table(spark, folder, "gold_orders"))
     return means.where(F.col("avg_purchase").isNotNull())
@@ -127,3 +141,24 @@ SELECT g.gx AS x,
          * g.n * (g.hi - g.lo) / 30 AS scaled_count
 FROM g, v GROUP BY g.gx, g.n, g.h, g.lo, g.hi ORDER BY x
 """
+
+_SPLIT_COLUMNS = {"wide": WIDE_COLUMNS, "customer": CUSTOMER_SPLIT, "order": ORDER_SPLIT,
+                  "product": PRODUCT_SPLIT}
+
+
+def _audit_sql(table: str, cols: list[str]) -> str:
+    source = "bronze_txn" if table == "wide" else \
+        f"(SELECT DISTINCT {', '.join(f'{chr(34)}{c}{chr(34)}' for c in cols)} FROM bronze_txn)"
+    complete = " AND ".join(f"NOT {_missing(c)}" for c in cols)
+    parts = []
+    for stage, where in (("before", "TRUE"), ("after", complete)):
+        for c in cols:
+            parts.append(f"SELECT '{table}' AS \"table\", '{stage}' AS stage, '{c}' AS column_name, "
+                         f"CAST(COUNT(*) FILTER (WHERE {_missing(c)}) AS BIGINT) AS null_count "
+                         f"FROM {source} WHERE {where}")
+    if table == "customer":
+        parts.append("SELECT 'customer', 'after', 'Birth_Year', CAST(0 AS BIGINT)")
+    return "\nUNION ALL\n".join(parts)
+
+
+SILVER_NULL_AUDIT_SQL = "\nUNION ALL\n".join(_audit_sql(t, c) for t, c in _SPLIT_COLUMNS.items())

@@ -98,6 +98,11 @@ def segment_customer_orders(spark: SparkSession, folder: str, segment: str = "Re
         *_t(spark, folder, "gold_customers", "gold_products", "gold_orders"), segment=segment)
 
 
+def delivery_days_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each customer segment waits for shipping and delivery, from gold transactions."""
+    return R.delivery_days_by_segment(*_t(spark, folder, "gold_retail"))
+
+
 def foreign_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return J.foreign_order_rows(*_t(spark, folder, "gold_customers", "gold_products", "gold_orders"))
 
@@ -193,3 +198,11 @@ SELECT CAST(COUNT(*) AS BIGINT) AS joined_rows,
          AS foreign_rows
 {_CUSTOMER_PRODUCT_ORDER_JOIN}
 """
+
+DELIVERY_DAYS_BY_SEGMENT_SQL = """
+SELECT Customer_Segment, CAST(COUNT(*) AS BIGINT) AS orders,
+       AVG(ship_date - order_date) AS avg_days_to_ship,
+       AVG(delivery_date - order_date) AS avg_days_to_deliver,
+       CAST(MAX(delivery_date - order_date) AS INTEGER) AS max_days_to_deliver
+FROM gold_retail GROUP BY Customer_Segment ORDER BY Customer_Segment
+"""

@@ -68,6 +68,9 @@ CASES = {
                                  segments.SCALED_CUSTOMER_FEATURES_SQL),
     "assign_nearest_centroid": (segments.assign_nearest_centroid,
                                 segments.ASSIGN_EXAMPLE_CENTRES_SQL),
+    "silver_null_audit": (profiles.silver_null_audit, profiles.SILVER_NULL_AUDIT_SQL),
+    "delivery_days_by_segment": (reports.delivery_days_by_segment,
+                                 reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
 }
 
 
