@@ -92,10 +92,14 @@ def birth_year(df: DataFrame, as_of_year: int | None = None) -> DataFrame:
     return df.withColumn("Birth_Year", (year - F.col("Age")).cast("int"))
 
 
-def silver_tables(bronze: DataFrame, as_of_year: int | None = None) -> dict[str, DataFrame]:
-    """Clean the wide table and each split on its own columns; customers gain ``Birth_Year``."""
+def silver_tables(bronze: DataFrame, as_of_year: int | None = None,
+                  splits: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Clean the wide table and each split on its own columns; customers gain ``Birth_Year``.
+
+    ``splits`` are the distinct splits of ``bronze`` when already computed.
+    """
     wide = bronze.select(*WIDE_COLUMNS)
-    splits = entity_splits(wide)
+    splits = splits or entity_splits(wide)
     return {"wide": clean(wide),
             "customer": birth_year(clean(splits["customer"]), as_of_year),
             "order": clean(splits["order"]),
@@ -103,17 +107,20 @@ def silver_tables(bronze: DataFrame, as_of_year: int | None = None) -> dict[str,
 
 
 def silver_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]):
-    """Null counts per column before and after cleaning, and duplicate counts, per table."""
+    """Null counts per column before and after cleaning, and duplicate counts after, per table.
+
+    Returns ``(nulls, duplicates)``: ``table, stage, column_name, null_count``
+    and ``table, total_rows, distinct_rows, duplicate_rows``.
+    """
     nulls = None
     dups = None
     for name in before:
         for stage, frames in (("before", before), ("after", after)):
             n = null_counts(frames[name]).select(F.lit(name).alias("table"),
                                                  F.lit(stage).alias("stage"), "*")
-            d = duplicate_count(frames[name]).select(F.lit(name).alias("table"),
-                                                     F.lit(stage).alias("stage"), "*")
             nulls = n if nulls is None else nulls.unionByName(n)
-            dups = d if dups is None else dups.unionByName(d)
+        d = duplicate_count(after[name]).select(F.lit(name).alias("table"), "*")
+        dups = d if dups is None else dups.unionByName(d)
     return nulls, dups
 
 

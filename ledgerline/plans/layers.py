@@ -102,20 +102,26 @@ def build_bronze(spark: SparkSession, folder: str, target: str | None = None,
 
 def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
                        as_of_year: int | None = None) -> DataFrame:
-    """Clean bronze into the four silver CSV tables and write the audit; returns silver wide."""
+    """Clean bronze into the four silver CSV tables and write the audit; returns silver wide.
+
+    The distinct splits are computed once and stored (``distinct_splits/``),
+    so their shuffles are not repeated for cleaning and for the audit.  The
+    after-cleaning audit reads the stored CSV tables, so it also checks the
+    round trip.
+    """
     bronze = bronze.select(*WIDE_COLUMNS)
-    before = {"wide": bronze, **L.entity_splits(bronze)}
-    after = L.silver_tables(bronze, as_of_year)
+    for name, split in L.entity_splits(bronze).items():
+        split.write.mode("overwrite").parquet(f"{target}/distinct_splits/{name}")
+    splits = {name: spark.read.parquet(f"{target}/distinct_splits/{name}")
+              for name in ("customer", "order", "product")}
+    after = L.silver_tables(bronze, as_of_year, splits)
     for name, df in after.items():
         write_csv(df, f"{target}/{name}")
-    stored_after = {"wide": read_csv(spark, f"{target}/wide", WIDE_SCHEMA)}
-    for name in ("customer", "order", "product"):
-        stored_after[name] = spark.read.options(header="true", multiLine="true", escape='"') \
-            .schema(after[name].schema).csv(f"{target}/{name}")
-    nulls, dups = L.silver_audit(before, stored_after)
+    stored = {name: read_csv(spark, f"{target}/{name}", after[name].schema) for name in after}
+    nulls, dups = L.silver_audit({"wide": bronze, **splits}, stored)
     nulls.write.mode("overwrite").parquet(f"{target}/audit_nulls")
     dups.write.mode("overwrite").parquet(f"{target}/audit_duplicates")
-    return stored_after["wide"]
+    return stored["wide"]
 
 
 def build_silver(spark: SparkSession, folder: str, target: str | None = None,

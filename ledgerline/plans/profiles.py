@@ -53,7 +53,8 @@ def silver_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerline.operators.layers import entity_splits, silver_audit, silver_tables
     bronze = read_table(spark, folder, "bronze_txn").select(*WIDE_COLUMNS)
     before = {"wide": bronze, **entity_splits(bronze)}
-    nulls, _ = silver_audit(before, silver_tables(bronze, as_of_year=2025))
+    cleaned = silver_tables(bronze, 2025, {k: v for k, v in before.items() if k != "wide"})
+    nulls, _ = silver_audit(before, cleaned)
     return nulls
 
 

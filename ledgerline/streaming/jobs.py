@@ -121,7 +121,11 @@ def latest_state_stream(spark: SparkSession, source: str, target: str, checkpoin
     replayed batch changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, target, batch, "Transaction_ID", "ingested_at")
+        batch = batch.persist()
+        try:
+            upsert_latest(spark, target, batch, "Transaction_ID", "ingested_at")
+        finally:
+            batch.unpersist()
 
     writer = (raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -138,7 +142,9 @@ def monthly_sales_stream(spark: SparkSession, source: str, target: str, checkpoi
     """Running totals per sale month; late lines update the month they belong to.
 
     The aggregate's state is one row per sale month, a size set by the
-    calendar.  Each batch rewrites that small table whole.
+    calendar.  Update mode emits only the months a batch changed, and each
+    of those month folders is replaced (a replayed batch writes the same
+    totals again).
     """
     totals = (raw_stream(spark, source, files_per_batch)
               .withColumn("month", month_start(parse_sale_date("Date")))
@@ -149,8 +155,15 @@ def monthly_sales_stream(spark: SparkSession, source: str, target: str, checkpoi
                    F.sum("Total_Amount").alias("amount")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*MONTHLY_COLUMNS).write.mode("overwrite").parquet(target)
+        (batch.select(*MONTHLY_COLUMNS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
 
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, once).start(), once)
+
+
+def read_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The monthly totals table: ``month, lines, quantity, amount``."""
+    return (spark.read.schema("lines bigint, quantity double, amount double, month date")
+            .parquet(target).select(*MONTHLY_COLUMNS))

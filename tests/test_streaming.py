@@ -66,7 +66,7 @@ def test_latest_state_holds_the_latest_arrival(spark, scratch):
 
 def test_monthly_totals_take_late_lines(spark, scratch):
     target = run_twice(spark, scratch, S.monthly_sales_stream)
-    got = {r.month: (r.lines, r.quantity) for r in spark.read.parquet(target).collect()}
+    got = {r.month: (r.lines, r.quantity) for r in S.read_monthly_totals(spark, target).collect()}
     assert got == {dt.date(2024, 3, 1): (5, 6.0), dt.date(2024, 1, 1): (1, 3.0)}
 
 
