@@ -32,3 +32,15 @@ def month_start(col: str | Column) -> Column:
     """First day of the date's calendar month."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def to_order_date(col: str | Column, data_type: str = "string") -> Column:
+    """An ISO date string or a timestamp as a date; malformed text is null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_to_date(c) if data_type == "string" else c.cast("date")
+
+
+def month_label(col: str | Column) -> Column:
+    """``yyyy-MM`` text of a date's month."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(c, "yyyy-MM")

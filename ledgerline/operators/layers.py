@@ -36,42 +36,73 @@ def parse_raw_dates(raw: DataFrame) -> DataFrame:
 
 def synthesize_year(df: DataFrame, source_year: int = 2024, target_year: int = 2025,
                     factor: float = 1.4, uplift: tuple[float, float] = (1.15, 1.25),
-                    seed: int = 1) -> DataFrame:
+                    seed: int = 1, fresh_ids: bool = False) -> DataFrame:
     """Rows of a synthetic year drawn from ``source_year`` rows, to append to ``df``.
 
     Exactly ``floor(m * factor)`` of the ``m`` source rows are drawn with
-    replacement and copied whole (ids too), with ``Year`` set to the target,
-    the date moved into it (29 February to the 28th) and ``Total_Amount``
-    multiplied by a per-draw factor in ``[low, high)``.
+    replacement and copied whole, with ``Year`` set to the target, the date
+    moved into it (29 February to the 28th) and ``Total_Amount`` multiplied
+    by a per-draw factor in ``[low, high)``.  The copies keep their source's
+    ``Transaction_ID`` unless ``fresh_ids``, which numbers them upward from
+    the largest id present.
     """
     source = df.where(F.col("Year") == F.lit(source_year))
     drawn = resample(source, factor, seed, order_cols=[ROW_KEY])
     low, high = uplift
     scale = F.lit(low) + F.lit(high - low) * uniform_draw("uplift", ["draw_id"], seed)
-    return (drawn.withColumns({
+    changes = {
         "Year": F.lit(target_year).cast("int"),
         "Date": shift_to_year("Date", target_year),
         "Total_Amount": F.col("Total_Amount") * scale,
         ROW_KEY: F.xxhash64(F.lit("synthetic"), F.lit(seed), F.col("draw_id")),
-    }).select(*df.columns))
+    }
+    if fresh_ids:
+        top = df.agg(F.max("Transaction_ID")).first()[0] or 0
+        changes["Transaction_ID"] = F.lit(top + 1) + F.col("draw_id")
+    return drawn.withColumns(changes).select(*df.columns)
 
 
-def enrich(df: DataFrame, seed: int = 1, date_col: str = "Date") -> DataFrame:
-    """Add ``Ship_Date``, ``Delivery_Date`` and ``Product_ID`` from the row key's draws."""
+def product_ids_by_name(df: DataFrame, name_col: str = "products") -> DataFrame:
+    """``_name, Product_ID``: one id in 10000–99999 per distinct name (null is a name too).
+
+    Names are numbered densely in the order of their hash, so ids are
+    distinct while there are at most 90,000 names.
+    """
+    from ledgerline.operators.ordinal import with_ordinal
+    names = (df.select(F.col(name_col).alias("_name")).distinct()
+             .withColumn("_h", F.xxhash64(F.col("_name"))))
+    numbered = with_ordinal(names, ["_h", "_name"], "_n")
+    return numbered.select("_name", (F.lit(10000) + F.pmod("_n", F.lit(90000)))
+                           .cast("bigint").alias("Product_ID"))
+
+
+def enrich(df: DataFrame, seed: int = 1, date_col: str = "Date", per: str = "row") -> DataFrame:
+    """Add ``Ship_Date``, ``Delivery_Date`` and ``Product_ID`` from the row key's draws.
+
+    ``per="row"`` draws a product id for every line, unrelated to the
+    product name; ``per="name"`` gives every product name one id.
+    """
+    from ledgerline.operators.joins import fits_broadcast
     pick = int_draw("delivery", [ROW_KEY], 2, seed)
     ship, delivery = fulfilment_dates(date_col, "Customer_Segment", pick)
+    out = df.withColumns({"Ship_Date": ship, "Delivery_Date": delivery})
+    if per == "name":
+        ids = product_ids_by_name(out)
+        side = F.broadcast(ids) if fits_broadcast(ids) else ids
+        return out.join(side, out["products"].eqNullSafe(side["_name"]), "inner").drop("_name")
     product = F.lit(10000) + int_draw("product", [ROW_KEY], 90000, seed)
-    return df.withColumns({"Ship_Date": ship, "Delivery_Date": delivery,
-                           "Product_ID": product.cast("bigint")})
+    return out.withColumn("Product_ID", product.cast("bigint"))
 
 
 def bronze_wide(raw: DataFrame, seed: int = 1, factor: float = 1.4, source_year: int = 2024,
-                target_year: int = 2025) -> DataFrame:
+                target_year: int = 2025, fresh_ids: bool = False,
+                per: str = "row") -> DataFrame:
     """Raw landing lines → the 33-column bronze wide table, synthetic year included."""
     keyed = with_row_key(raw.select(*RAW_COLUMNS))
     parsed = parse_raw_dates(keyed)
-    synthetic = synthesize_year(parsed, source_year, target_year, factor, seed=seed)
-    return enrich(parsed.unionByName(synthetic), seed).select(*WIDE_COLUMNS)
+    synthetic = synthesize_year(parsed, source_year, target_year, factor, seed=seed,
+                                fresh_ids=fresh_ids)
+    return enrich(parsed.unionByName(synthetic), seed, per=per).select(*WIDE_COLUMNS)
 
 
 def entity_splits(wide: DataFrame) -> dict[str, DataFrame]:

@@ -63,3 +63,49 @@ def top_k(df: DataFrame, measure: str, k: int, tie_break: list[str]) -> DataFram
     keeps its own top ``k`` and only those reach the final merge.
     """
     return df.orderBy(F.desc_nulls_last(measure), *[F.asc(c) for c in tie_break]).limit(k)
+
+
+def sort_by(df: DataFrame, measure: str, key: str, descending: bool = True) -> DataFrame:
+    """Report order: ``measure`` (descending by default, nulls last), then ``key`` to break ties."""
+    first = F.desc_nulls_last(measure) if descending else F.asc_nulls_last(measure)
+    return df.orderBy(first, F.asc(key))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; repeatable when ``order_by`` is given."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: ``rows``."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def group_sum(df: DataFrame, keys: list[str], col: str, name: str | None = None) -> DataFrame:
+    """Sum of ``col`` per group, nulls ignored (a null key forms its own group)."""
+    return df.groupBy(*keys).agg(F.sum(col).alias(name or f"sum_{col}"))
+
+
+def group_count(df: DataFrame, keys: list[str], col: str | None = None,
+                name: str = "count") -> DataFrame:
+    """Rows per group, or non-null values of ``col`` per group."""
+    counted = F.count(F.lit(1)) if col is None else F.count(col)
+    return df.groupBy(*keys).agg(counted.cast("bigint").alias(name))
+
+
+def group_avg(df: DataFrame, keys: list[str], col: str, name: str | None = None) -> DataFrame:
+    """Mean of ``col`` per group, nulls ignored."""
+    return df.groupBy(*keys).agg(F.avg(col).alias(name or f"avg_{col}"))
+
+
+def group_first(df: DataFrame, keys: list[str], col: str, order_by: str,
+                name: str | None = None) -> DataFrame:
+    """One value of ``col`` per group: the one at the smallest ``order_by``."""
+    return df.groupBy(*keys).agg(F.min_by(col, order_by).alias(name or col))
+
+
+def group_means(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Mean of every numeric column per group."""
+    numeric = [f.name for f in df.schema.fields
+               if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    return df.groupBy(*keys).agg(*[F.avg(c).alias(f"avg({c})") for c in numeric])

@@ -10,12 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerline.functions.dates import month_start
+from ledgerline.functions.dates import month_start, to_order_date
 
 
 def monthly_sales(retail: DataFrame, date_col: str = "order_date",
                   money_col: str = "order_total_amount") -> DataFrame:
-    """``order_month`` (first day), ``order_total_amount`` and ``Month_Index`` over months present."""
+    """``order_month`` (first day), ``order_total_amount`` and ``Month_Index`` over months present.
+
+    A text or timestamp date column is turned into a date first.
+    """
+    kind = retail.schema[date_col].dataType.simpleString()
+    if kind != "date":
+        retail = retail.withColumn(date_col, to_order_date(date_col, kind))
     months = (retail.where(F.col(date_col).isNotNull())
               .groupBy(month_start(date_col).alias("order_month"))
               .agg(F.sum(money_col).cast("double").alias("order_total_amount")))

@@ -42,11 +42,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multiline: bool = True) -> DataFrame:
-    """Read CSV written by :func:`write_csv` under a declared schema (no inference pass)."""
-    return (spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
-            .schema(schema).csv(path))
+    """Read CSV written by :func:`write_csv` under a declared schema.
+
+    Without ``schema`` the types are inferred, which costs an extra pass
+    over the files; declare one for large inputs.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multiline).lower())
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return reader.schema(schema).csv(path)
 
 
 def read_csv_strings(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -275,3 +275,36 @@ def test_create_once_and_staged_rewrite(spark, scratch):
         rewrite_in_place(spark, path, broken)
     assert spark.read.parquet(path).columns == ["order_id", "order_amount", "q"]
     assert spark.read.parquet(path).count() == 1
+
+
+def test_bronze_options_fresh_ids_and_one_id_per_name(spark):
+    from ledgerline.operators.layers import bronze_wide
+    from ledgerline.schemas import RAW_SCHEMA
+    # Made-up raw lines: two 2024 lines of one product, one without a product name.
+    base = {f.name: None for f in RAW_SCHEMA.fields}
+    rows = []
+    for txn, name in ((5, "Lamp"), (9, "Lamp"), (12, None)):
+        r = dict(base, Transaction_ID=txn, Year=2024, Date="3/1/2024", products=name,
+                 Customer_Segment="Regular", Total_Amount=10.0,
+                 ingested_at=dt.datetime(2024, 3, 2))
+        rows.append(tuple(r[f.name] for f in RAW_SCHEMA.fields))
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    wide = bronze_wide(raw, fresh_ids=True, per="name").collect()
+    assert len(wide) == 3 + int(3 * 1.4)
+    assert sorted(r.Transaction_ID for r in wide if r.Year == 2025) == [13, 14, 15, 16]
+    ids = {}
+    for r in wide:
+        ids.setdefault(r.products, set()).add(r.Product_ID)
+    assert all(len(v) == 1 for v in ids.values()) and len(ids) == 2
+    assert len({next(iter(v)) for v in ids.values()}) == 2
+
+
+def test_group_helpers(spark):
+    from ledgerline.operators.tables import group_first, group_means, preview, row_count
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 4.0), ("b", 3, None)],
+                               "k string, o int, v double")
+    assert row_count(df).first().rows == 3
+    assert {r.k: r.v for r in group_first(df, ["k"], "v", "o").collect()} == {"a": 2.0, "b": None}
+    means = {r.k: r["avg(v)"] for r in group_means(df, ["k"]).collect()}
+    assert means == {"a": 3.0, "b": None}
+    assert [r.o for r in preview(df, 2, ["o"]).collect()] == [1, 2]
