@@ -45,18 +45,33 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+# Buckets of a new state table when the caller does not choose.
+DEFAULT_BUCKETS = 32
+
+
+def _layout(spark: SparkSession, path: str) -> int | None:
+    marker = f"{path}/_layout"
+    if not _exists(spark, marker):
+        return None
+    return int(spark.read.json(marker).first()["buckets"])
+
+
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  order_col: str, buckets: int = 32) -> None:
+                  order_col: str, buckets: int | None = None) -> None:
     """Merge ``updates`` into the keyed state table at ``path`` (created if missing).
 
-    ``buckets`` fixes the table's layout for its whole life; choose it so a
-    bucket holds on the order of a gigabyte.  One shuffle by bucket feeds
-    both the latest-row window (partitioned by bucket and key) and the
-    write, so each bucket folder gets one new file per merge.
+    The bucket count is chosen when the table is created (``buckets``, or
+    a default) and recorded in the table's hidden ``_layout`` folder, so
+    every later merge hashes keys the same way; size it so a bucket holds
+    on the order of a gigabyte.  One shuffle by bucket feeds both the
+    latest-row window (partitioned by bucket and key) and the write, so
+    each touched bucket folder is replaced by one new file per merge.
     """
     cols = updates.columns
-    fresh = updates.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, buckets))
-    if _exists(spark, path):
+    stored = _layout(spark, path) if _exists(spark, path) else None
+    n = stored or buckets or DEFAULT_BUCKETS
+    fresh = updates.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, n))
+    if stored is not None:
         touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -64,10 +79,13 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
                    .select(*cols, BUCKET))
         fresh = current.unionByName(fresh)
     w = Window.partitionBy(BUCKET, key).orderBy(*_latest_order(fresh, order_col, cols))
-    merged = (fresh.repartition(buckets, BUCKET).withColumn("_keep", F.row_number().over(w))
+    merged = (fresh.repartition(n, BUCKET).withColumn("_keep", F.row_number().over(w))
               .where("_keep = 1").drop("_keep"))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    if stored is None:
+        spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite") \
+            .json(f"{path}/_layout")
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:

@@ -53,9 +53,15 @@ def raw_row_validation(spark: SparkSession, folder: str, target: str | None = No
     return read_validated(spark, target)
 
 
-def merge_latest(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
-    """Upsert raw lines into the current-state table keyed by ``Transaction_ID``."""
-    upsert_latest(spark, state_path, batch.select(*RAW_COLUMNS), "Transaction_ID", "ingested_at")
+def merge_latest(spark: SparkSession, state_path: str, batch: DataFrame,
+                 buckets: int | None = None) -> None:
+    """Upsert raw lines into the current-state table keyed by ``Transaction_ID``.
+
+    ``buckets`` sets the layout when the table is created; later merges
+    keep the recorded layout.
+    """
+    upsert_latest(spark, state_path, batch.select(*RAW_COLUMNS), "Transaction_ID", "ingested_at",
+                  buckets)
 
 
 def latest_txn_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

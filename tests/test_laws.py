@@ -71,8 +71,8 @@ def test_merge_is_idempotent_and_batch_free(spark, sf001, scratch):
     first, second = retail.where(t < cut), retail.where(t >= cut)
     whole, parts = f"{scratch}/whole", f"{scratch}/parts"
     raw.merge_latest(spark, whole, retail)
-    raw.merge_latest(spark, parts, first)
-    raw.merge_latest(spark, parts, second)
+    raw.merge_latest(spark, parts, first, buckets=8)
+    raw.merge_latest(spark, parts, second, buckets=64)
     raw.merge_latest(spark, parts, first)
 
     def rows(path):
