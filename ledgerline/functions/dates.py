@@ -7,15 +7,32 @@ from pyspark.sql import Column, functions as F
 from ledgerline.schemas import SALE_DATE_FORMATS
 
 
+# Text shape each sale-date pattern accepts: four-digit year, two-digit month and
+# day for the ISO form; one- or two-digit month and day for the US form.
+SALE_DATE_SHAPES = {
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "M/d/yyyy": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+}
+
+
 def parse_sale_date(col: str | Column, formats=SALE_DATE_FORMATS) -> Column:
     """Parse text to a date under a list of patterns; anything else is null.
 
-    Each pattern is tried strictly (``try_to_date`` resolves fields
-    strictly, so 2/30/2023 is null) and the first that parses wins, so a
-    row's result never depends on other rows.
+    A pattern is tried only on text of its shape, and strictly
+    (``try_to_date`` resolves fields strictly, so 2/30/2023 is null); the
+    first that parses wins, so a row's result never depends on other rows.
+    The shape test keeps the parser from failing, which is costly, on every
+    line written in the other form.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    parsed = None
+    for fmt in formats:
+        attempt = F.try_to_date(c, fmt)
+        shape = SALE_DATE_SHAPES.get(fmt)
+        if shape is not None:
+            attempt = F.when(c.rlike(shape), attempt)
+        parsed = attempt if parsed is None else F.coalesce(parsed, attempt)
+    return parsed
 
 
 def shift_to_year(col: str | Column, year: int) -> Column:
