@@ -3,9 +3,10 @@
 Every join here is an inner equi-join, so null keys never match.  A
 dimension is broadcast only after its size has been measured (row count
 times the width of the columns actually carried) and found under a
-budget; otherwise Spark plans a shuffle join and adaptive execution
-splits skewed partitions (such as one customer with a tenth of all
-orders) at run time.
+budget.  Otherwise the row-level customer join splits out the hot keys
+(one customer may hold a large share of all orders) and broadcasts only
+their customer rows; adaptive execution's skew-join splitting stays on as
+a second line of defence.
 """
 
 from __future__ import annotations
@@ -38,6 +39,37 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str | list[str],
     return fact.join(side, on, "inner")
 
 
+# A key holding at least this share of the fact rows is joined apart, by broadcast.
+HOT_KEY_SHARE = 0.001
+
+
+def skew_safe_lookup(fact: DataFrame, dim: DataFrame, on: str,
+                     budget: int = BROADCAST_BUDGET_BYTES,
+                     hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Inner join of a fact to a dimension that may be too large to broadcast.
+
+    A small dimension is broadcast.  Otherwise the fact's hot keys (each
+    holding at least ``hot_share`` of its rows, so at most ``1/hot_share``
+    of them) are found by one aggregate over the key column; their fact
+    rows are joined to a broadcast of just their dimension rows, and the
+    remaining rows go through an ordinary shuffle join, so no task receives
+    a hot key's rows whole.
+    """
+    if fits_broadcast(dim, budget):
+        return fact.join(F.broadcast(dim), on, "inner")
+    total = fact.count()
+    threshold = max(1, int(total * hot_share))
+    hot = [r[on] for r in fact.groupBy(on).count().where(F.col("count") >= threshold)
+           .where(F.col(on).isNotNull()).select(on).collect()]
+    if not hot:
+        return fact.join(dim, on, "inner")
+    is_hot = F.col(on).isin(hot)
+    hot_dim = dim.where(is_hot)
+    hot_side = F.broadcast(hot_dim) if fits_broadcast(hot_dim, budget) else hot_dim
+    return (fact.where(is_hot).join(hot_side, on, "inner")
+            .unionByName(fact.where(~is_hot).join(dim.where(~is_hot), on, "inner")))
+
+
 def orders_with_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with the category, brand, type and name of the product its id points to."""
     o = orders.select("order_id", "product_id", "Customer_ID", "order_total_purchases",
@@ -54,7 +86,7 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     o = orders.select("order_id", "Customer_ID", "order_date", "order_total_purchases",
                       "order_total_amount")
     c = customers.select("Customer_ID", "City", "State", "Country", "Customer_Segment")
-    return lookup(o, c, "Customer_ID").select(
+    return skew_safe_lookup(o, c, "Customer_ID").select(
         "order_id", "Customer_ID", "City", "State", "Country", "Customer_Segment",
         "order_date", "order_total_purchases", "order_total_amount")
 

@@ -65,12 +65,15 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
     every later merge hashes keys the same way; size it so a bucket holds
     on the order of a gigabyte.  One shuffle by bucket feeds both the
     latest-row window (partitioned by bucket and key) and the write, so
-    each touched bucket folder is replaced by one new file per merge.
+    each touched bucket folder is replaced by one new file per merge; it
+    carries at most one stored and one new row per key.
     """
     cols = updates.columns
     stored = _layout(spark, path) if _exists(spark, path) else None
     n = stored or buckets or DEFAULT_BUCKETS
-    fresh = updates.where(F.col(key).isNotNull()).withColumn(BUCKET, bucket_of(key, n))
+    # Reduce the batch to one row per key first: the partial limit runs
+    # map-side, so a key with a huge share of the batch costs one row per task.
+    fresh = latest_per_key(updates, key, order_col, cols).withColumn(BUCKET, bucket_of(key, n))
     if stored is not None:
         touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
         if not touched:

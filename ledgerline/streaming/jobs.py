@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import month_start, parse_sale_date
@@ -11,8 +13,8 @@ from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
 from ledgerline.operators.merge import upsert_latest
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
 
-# How far behind the newest arrival a re-delivered copy may come and still be recognised.
-REDELIVERY_WINDOW = "1 day"
+# Partition column of the landing table: the UTC day a line arrived.
+ARRIVAL_DAY = "arrival_day"
 
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,23 +39,62 @@ def _finish(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 # Landing --------------------------------------------------------------------
 
+def arrival_day() -> Column:
+    """UTC calendar day of ``ingested_at``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000)
+                                 .cast("int"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Append the batch's lines that are not already landed, each distinct line once.
+
+    ``distinct`` is a partial aggregate, so copies collapse map-side before
+    any shuffle, however many copies of one line arrive.  Exact copies
+    share ``ingested_at``, so lines already landed are looked for only in
+    the landing partitions of the batch's arrival days.  Replaying a batch
+    finds its own earlier output and appends nothing again.
+    """
+    fresh = batch.select(*RAW_COLUMNS).distinct().withColumn(ARRIVAL_DAY, arrival_day()).persist()
+    try:
+        days = [r[0] for r in fresh.select(ARRIVAL_DAY).distinct().collect()]
+        if not days:
+            return
+        if _exists(spark, target):
+            landed = (spark.read.parquet(target).where(F.col(ARRIVAL_DAY).isin(days))
+                      .select(*[F.col(c).alias(f"_l_{c}") for c in RAW_COLUMNS]))
+            same = reduce(lambda a, b: a & b,
+                          [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in RAW_COLUMNS])
+            fresh = fresh.join(landed, same, "left_anti")
+        fresh.write.mode("append").partitionBy(ARRIVAL_DAY).parquet(target)
+    finally:
+        fresh.unpersist()
+
+
 def land_raw(spark: SparkSession, source: str, target: str, checkpoint: str,
              files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
-    """Append distinct raw lines to the landing table at ``target``.
+    """Append distinct raw lines to the landing table at ``target`` as they arrive.
 
-    Exact copies share ``ingested_at``, so deduplicating on all columns
-    with a watermark on ``ingested_at`` recognises a re-delivery while
-    keeping operator state to one window of arrivals.  Spark's file sink
-    commits each batch once, so restarts neither lose nor repeat rows.
+    Progress (which files were taken in which batch) lives in
+    ``checkpoint``; a batch that is replayed after a stop appends nothing
+    twice, so restarts neither lose nor repeat lines.
     """
-    lines = (raw_stream(spark, source, files_per_batch)
-             .withWatermark("ingested_at", REDELIVERY_WINDOW)
-             .dropDuplicates(RAW_COLUMNS))
-    writer = (lines.writeStream.format("parquet").outputMode("append")
-              .option("path", target).option("checkpointLocation", checkpoint))
+    writer = (raw_stream(spark, source, files_per_batch).writeStream
+              .foreachBatch(lambda batch, batch_id: land_batch(spark, batch, target))
+              .option("checkpointLocation", checkpoint))
     return _finish(_trigger(writer, once).start(), once)
 
 
+def read_landing(spark: SparkSession, target: str) -> DataFrame:
+    """The landing table's lines, without its partition column."""
+    return spark.read.parquet(target).select(*RAW_COLUMNS)
+
+
 # Validation -----------------------------------------------------------------
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

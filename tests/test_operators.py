@@ -308,3 +308,19 @@ def test_group_helpers(spark):
     means = {r.k: r["avg(v)"] for r in group_means(df, ["k"]).collect()}
     assert means == {"a": 3.0, "b": None}
     assert [r.o for r in preview(df, 2, ["o"]).collect()] == [1, 2]
+
+
+def test_skew_safe_lookup_matches_a_plain_join(spark):
+    from ledgerline.operators.joins import skew_safe_lookup
+    # Made-up orders: customer 9 holds most of them; customer 5 has no profile.
+    orders = spark.range(3000).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 10 < 7, F.lit(9)).otherwise(F.col("id") % 7).alias("Customer_ID"))
+    orders = orders.unionByName(spark.createDataFrame([(5000, None)], "order_id long, Customer_ID long"))
+    customers = spark.range(7).where("id != 5").select(F.col("id").alias("Customer_ID"),
+                                                        (F.col("id") * 10).alias("City")) \
+        .unionByName(spark.createDataFrame([(9, 90)], "Customer_ID long, City long"))
+    plain = sorted(tuple(r) for r in orders.join(customers, "Customer_ID").collect())
+    split = sorted(tuple(r) for r in skew_safe_lookup(orders, customers, "Customer_ID",
+                                                      budget=0).collect())
+    assert split == plain and len(plain) > 2000

@@ -52,11 +52,22 @@ def run_twice(spark, scratch, start):
 
 def test_landing_keeps_distinct_lines_once(spark, scratch):
     target = run_twice(spark, scratch, S.land_raw)
-    rows = spark.read.parquet(target).select(*RAW_COLUMNS).collect()
+    rows = S.read_landing(spark, target).collect()
     assert len(rows) == 6
     assert sorted(r.Transaction_ID for r in rows) == [1, 2, 2, 3, 4, 5]
 
 
+def test_landing_collapses_a_hot_group_of_copies(spark, scratch):
+    # Made-up burst: one line re-delivered many times within and across batches.
+    source, target, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    land(spark, source, [BATCH_1[0]] * 500 + BATCH_1[1:])
+    S.land_raw(spark, source, target, ck)
+    land(spark, source, [BATCH_1[0]] * 300 + [line(6, "3/9/2024", 1.0, 40)])
+    S.land_raw(spark, source, target, ck)
+    assert sorted(r.Transaction_ID for r in S.read_landing(spark, target).collect()) == \
+        [1, 2, 3, 4, 6]
+
+
 def test_latest_state_holds_the_latest_arrival(spark, scratch):
     target = run_twice(spark, scratch, S.latest_state_stream)
     rows = {r.Transaction_ID: r for r in read_state(spark, target).collect()}
