@@ -13,8 +13,8 @@ from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
 from ledgerline.operators.merge import upsert_latest
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
 
-# Partition column of the landing table: the UTC day a line arrived.
-ARRIVAL_DAY = "arrival_day"
+# Partition column of the landing table: the UTC month a line arrived.
+ARRIVAL_MONTH = "arrival_month"
 
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,10 +39,10 @@ def _finish(query: StreamingQuery, once: bool) -> StreamingQuery:
 
 # Landing --------------------------------------------------------------------
 
-def arrival_day() -> Column:
-    """UTC calendar day of ``ingested_at``, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000)
-                                 .cast("int"))
+def arrival_month() -> Column:
+    """First day of the UTC month of ``ingested_at``, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingested_at") / 86_400_000_000).cast("int"))
+    return F.trunc(day, "month")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -57,21 +57,27 @@ def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     ``distinct`` is a partial aggregate, so copies collapse map-side before
     any shuffle, however many copies of one line arrive.  Exact copies
     share ``ingested_at``, so lines already landed are looked for only in
-    the landing partitions of the batch's arrival days.  Replaying a batch
-    finds its own earlier output and appends nothing again.
+    the landing partitions of the batch's arrival months and, within them,
+    only in files whose ``ingested_at`` range meets the batch's (the range
+    filter is pushed to the Parquet scan).  Replaying a batch finds its own
+    earlier output and appends nothing again.
     """
-    fresh = batch.select(*RAW_COLUMNS).distinct().withColumn(ARRIVAL_DAY, arrival_day()).persist()
+    fresh = (batch.select(*RAW_COLUMNS).distinct().withColumn(ARRIVAL_MONTH, arrival_month())
+             .persist())
     try:
-        days = [r[0] for r in fresh.select(ARRIVAL_DAY).distinct().collect()]
-        if not days:
+        span = fresh.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"),
+                         F.collect_set(ARRIVAL_MONTH).alias("months")).first()
+        if not span["months"]:
             return
         if _exists(spark, target):
-            landed = (spark.read.parquet(target).where(F.col(ARRIVAL_DAY).isin(days))
+            landed = (spark.read.parquet(target)
+                      .where(F.col(ARRIVAL_MONTH).isin(span["months"])
+                             & F.col("ingested_at").between(span["lo"], span["hi"]))
                       .select(*[F.col(c).alias(f"_l_{c}") for c in RAW_COLUMNS]))
             same = reduce(lambda a, b: a & b,
                           [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in RAW_COLUMNS])
             fresh = fresh.join(landed, same, "left_anti")
-        fresh.write.mode("append").partitionBy(ARRIVAL_DAY).parquet(target)
+        fresh.write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(target)
     finally:
         fresh.unpersist()
 
