@@ -33,11 +33,18 @@ def validate(raw: DataFrame) -> DataFrame:
 
 
 def write_validated(validated: DataFrame, target: str) -> None:
-    """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``."""
-    validated.where(F.col("reject_reason").isNull()).drop("reject_reason") \
-        .write.mode("append").parquet(f"{target}/clean")
-    validated.where(F.col("reject_reason").isNotNull()) \
-        .write.mode("append").parquet(f"{target}/quarantine")
+    """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``.
+
+    The checked lines are persisted for the two writes, so the rules run once.
+    """
+    validated = validated.persist()
+    try:
+        validated.where(F.col("reject_reason").isNull()).drop("reject_reason") \
+            .write.mode("append").parquet(f"{target}/clean")
+        validated.where(F.col("reject_reason").isNotNull()) \
+            .write.mode("append").parquet(f"{target}/quarantine")
+    finally:
+        validated.unpersist()
 
 
 def read_validated(spark: SparkSession, target: str) -> DataFrame:
