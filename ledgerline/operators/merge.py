@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerline.operators.tables import dedupe_by_key
+from ledgerline.sources.paths import path_exists
 
 BUCKET = "_bucket"
 
@@ -34,13 +35,6 @@ def latest_per_key(df: DataFrame, key: str, order_col: str,
                          _latest_order(df, order_col, content_cols))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
@@ -51,7 +45,7 @@ DEFAULT_BUCKETS = 32
 
 def _layout(spark: SparkSession, path: str) -> int | None:
     marker = f"{path}/_layout"
-    if not _exists(spark, marker):
+    if not path_exists(spark, marker):
         return None
     return int(spark.read.json(marker).first()["buckets"])
 
@@ -69,7 +63,7 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
     carries at most one stored and one new row per key.
     """
     cols = updates.columns
-    stored = _layout(spark, path) if _exists(spark, path) else None
+    stored = _layout(spark, path) if path_exists(spark, path) else None
     n = stored or buckets or DEFAULT_BUCKETS
     # Reduce the batch to one row per key first: the partial limit runs
     # map-side, so a key with a huge share of the batch costs one row per task.

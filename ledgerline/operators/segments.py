@@ -120,10 +120,11 @@ def cluster_profile(segments: DataFrame) -> DataFrame:
 
 
 def segment_customers(features: DataFrame, k: int = 4, seed: int = 1):
-    """Label every customer with a k-means cluster; returns ``(labelled, model)``.
+    """Label every customer with a k-means cluster; returns ``(labelled, model, scaled)``.
 
     The labelled frame holds the unscaled features, ``Income``,
-    ``Income_Encoded`` and ``prediction``.
+    ``Income_Encoded`` and ``prediction``.  ``scaled`` is the persisted
+    model input; the caller unpersists it once ``labelled`` is written.
     """
     scaled = stable_layout(scale_features(features)).persist()
     model = fit_kmeans(scaled, k=k, seed=seed)

@@ -13,10 +13,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators.merge import _exists
 from ledgerline.plans.layers import bronze_from_raw, gold_from_silver, silver_from_bronze
 from ledgerline.schemas import WIDE_SCHEMA
+from ledgerline.session import fresh_dir
 from ledgerline.sources.csv import read_csv
+from ledgerline.sources.paths import path_exists
 from ledgerline.sources.tables import read_table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -24,7 +25,7 @@ LAYERS = ("bronze", "silver", "gold")
 
 def _done(spark: SparkSession, target: str, layer: str) -> str | None:
     marker = f"{target}/_progress/{layer}"
-    if not _exists(spark, marker):
+    if not path_exists(spark, marker):
         return None
     return spark.read.json(marker).first()["attempt"]
 
@@ -44,7 +45,6 @@ def raw_to_gold_refresh(spark: SparkSession, folder: str, target: str | None = N
     (as an interrupted run would).  Returns the gold wide table, or the
     last layer built when stopped early.
     """
-    from ledgerline.session import fresh_dir
     target = target or fresh_dir(spark, "refresh")
     result = None
     for layer in LAYERS:

@@ -17,6 +17,13 @@ def _features(spark, folder):
     return S.customer_features(read_table(spark, folder, "gold_retail"))
 
 
+def _stored_features(spark, folder):
+    """Customer features written once, so each fit reads the small table, not the transactions."""
+    path = fresh_dir(spark, "customer_features")
+    _features(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     return _features(spark, folder)
 
@@ -27,12 +34,12 @@ def income_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaled_customer_features(spark: SparkSession, folder: str) -> DataFrame:
-    return S.scaled_columns(S.scale_features(_features(spark, folder)))
+    return S.scaled_columns(S.scale_features(_stored_features(spark, folder)))
 
 
 def fit_customer_kmeans(spark: SparkSession, folder: str, k: int = 4, seed: int = 1) -> DataFrame:
     """``cluster, customers`` and the k centres in scaled units."""
-    scaled = S.stable_layout(S.scale_features(_features(spark, folder))).persist()
+    scaled = S.stable_layout(S.scale_features(_stored_features(spark, folder))).persist()
     try:
         model = S.fit_kmeans(scaled, k=k, seed=seed)
         return S.cluster_centres(spark, model)
@@ -44,7 +51,7 @@ def segment_customers(spark: SparkSession, folder: str, target: str | None = Non
                       k: int = 4, seed: int = 1) -> DataFrame:
     """Labelled customer table, overwritten as Parquet at ``target`` and read back."""
     target = target or fresh_dir(spark, "segments")
-    labelled, _, scaled = S.segment_customers(_features(spark, folder), k=k, seed=seed)
+    labelled, _, scaled = S.segment_customers(_stored_features(spark, folder), k=k, seed=seed)
     try:
         overwrite_parquet(labelled, target)
     finally:

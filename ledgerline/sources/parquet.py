@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.paths import rename
+
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table that must not exist yet; an existing target fails and stays untouched."""
@@ -21,12 +23,6 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
 def rewrite_in_place(spark: SparkSession, path: str,
                      transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``transform`` to the Parquet table at ``path`` and store the result there.
@@ -43,11 +39,10 @@ def rewrite_in_place(spark: SparkSession, path: str,
     run_id = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}.staging-{run_id}"
     transform(spark.read.parquet(path)).write.mode("errorifexists").parquet(staging)
-    fs, target, jvm = _fs(spark, path)
-    aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run_id}")
-    if not fs.rename(target, aside):
+    aside = f"{path.rstrip('/')}.replaced-{run_id}"
+    if not rename(spark, path, aside):
         raise OSError(f"could not move {path} aside; staged table left at {staging}")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-        fs.rename(aside, target)
+    if not rename(spark, staging, path):
+        rename(spark, aside, path)
         raise OSError(f"could not move staged table into {path}; original restored")
     return spark.read.parquet(path)

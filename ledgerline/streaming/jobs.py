@@ -12,6 +12,7 @@ from ledgerline.functions.validation import reject_reason
 from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
 from ledgerline.operators.merge import upsert_latest
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
+from ledgerline.sources.paths import path_exists
 
 # Partition column of the landing table: the UTC month a line arrived.
 ARRIVAL_MONTH = "arrival_month"
@@ -45,12 +46,6 @@ def arrival_month() -> Column:
     return F.trunc(day, "month")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Append the batch's lines that are not already landed, each distinct line once.
 
@@ -69,7 +64,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
                          F.collect_set(ARRIVAL_MONTH).alias("months")).first()
         if not span["months"]:
             return
-        if _exists(spark, target):
+        if path_exists(spark, target):
             landed = (spark.read.parquet(target)
                       .where(F.col(ARRIVAL_MONTH).isin(span["months"])
                              & F.col("ingested_at").between(span["lo"], span["hi"]))
