@@ -16,13 +16,40 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per scan split and per shuffle partition.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` on ``cores`` cores.
+
+    Scan splits and shuffle partitions aim at ``PARTITION_BYTES`` each (so a
+    task's share fits executor memory and spills little), with at least two
+    waves of tasks per core; adaptive execution then coalesces partitions
+    that turn out small and splits skewed ones.
+    """
+    partitions = max(2 * cores, -(-input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * PARTITION_BYTES),
+    }
+
+
 def get_session(master: str | None = None, app_name: str = "ledgerline",
-                conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, or build one with the library defaults."""
+                conf: dict[str, str] | None = None, input_bytes: int | None = None,
+                cores: int | None = None) -> SparkSession:
+    """Return the active session, or build one with the library defaults.
+
+    Given ``input_bytes`` and ``cores``, partition sizes follow
+    :func:`sizing_conf`; explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sized = sizing_conf(input_bytes, cores) if input_bytes and cores else {}
+    for key, value in {**DEFAULT_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -324,3 +324,11 @@ def test_skew_safe_lookup_matches_a_plain_join(spark):
     split = sorted(tuple(r) for r in skew_safe_lookup(orders, customers, "Customer_ID",
                                                       budget=0).collect())
     assert split == plain and len(plain) > 2000
+
+
+def test_sizing_follows_input_volume():
+    from ledgerline.session import sizing_conf
+    small = sizing_conf(3 * 1024 ** 2, 8)
+    big = sizing_conf(100 * 1024 ** 4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
