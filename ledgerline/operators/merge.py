@@ -69,7 +69,8 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
     # map-side, so a key with a huge share of the batch costs one row per task.
     fresh = latest_per_key(updates, key, order_col, cols).withColumn(BUCKET, bucket_of(key, n))
     if stored is not None:
-        touched = [r[BUCKET] for r in fresh.select(BUCKET).distinct().collect()]
+        keys = updates.where(F.col(key).isNotNull()).select(bucket_of(key, n).alias(BUCKET))
+        touched = [r[BUCKET] for r in keys.distinct().collect()]
         if not touched:
             return
         current = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))

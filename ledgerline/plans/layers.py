@@ -82,18 +82,14 @@ def split_entities(spark: SparkSession, folder: str, target: str | None = None)
 def bronze_from_raw(spark: SparkSession, raw: DataFrame, target: str, seed: int = 1) -> DataFrame:
     """Build bronze from raw lines and write it as CSV (wide table plus three splits).
 
-    The wide table is persisted while it is written, so the three splits
-    reuse it instead of parsing the written CSV again; a lost cached block
-    is rebuilt from the (deterministic) plan.
+    The splits are cut from the stored wide table, so they describe exactly
+    what was written.
     """
-    wide = L.bronze_wide(raw, seed).persist()
-    try:
-        write_csv(wide, f"{target}/wide")
-        for name, split in L.entity_splits(wide).items():
-            write_csv(split, f"{target}/{name}")
-    finally:
-        wide.unpersist()
-    return read_csv(spark, f"{target}/wide", WIDE_SCHEMA)
+    write_csv(L.bronze_wide(raw, seed), f"{target}/wide")
+    stored = read_csv(spark, f"{target}/wide", WIDE_SCHEMA)
+    for name, split in L.entity_splits(stored).items():
+        write_csv(split, f"{target}/{name}")
+    return stored
 
 
 def build_bronze(spark: SparkSession, folder: str, target: str | None = None,

@@ -57,24 +57,21 @@ def land_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     filter is pushed to the Parquet scan).  Replaying a batch finds its own
     earlier output and appends nothing again.
     """
-    fresh = (batch.select(*RAW_COLUMNS).distinct().withColumn(ARRIVAL_MONTH, arrival_month())
-             .persist())
-    try:
-        span = fresh.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"),
-                         F.collect_set(ARRIVAL_MONTH).alias("months")).first()
-        if not span["months"]:
-            return
-        if path_exists(spark, target):
-            landed = (spark.read.parquet(target)
-                      .where(F.col(ARRIVAL_MONTH).isin(span["months"])
-                             & F.col("ingested_at").between(span["lo"], span["hi"]))
-                      .select(*[F.col(c).alias(f"_l_{c}") for c in RAW_COLUMNS]))
-            same = reduce(lambda a, b: a & b,
-                          [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in RAW_COLUMNS])
-            fresh = fresh.join(landed, same, "left_anti")
-        fresh.write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(target)
-    finally:
-        fresh.unpersist()
+    span = (batch.select("ingested_at", arrival_month().alias(ARRIVAL_MONTH))
+            .agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi"),
+                 F.collect_set(ARRIVAL_MONTH).alias("months")).first())
+    if not span["months"]:
+        return
+    fresh = batch.select(*RAW_COLUMNS).distinct().withColumn(ARRIVAL_MONTH, arrival_month())
+    if path_exists(spark, target):
+        landed = (spark.read.parquet(target)
+                  .where(F.col(ARRIVAL_MONTH).isin(span["months"])
+                         & F.col("ingested_at").between(span["lo"], span["hi"]))
+                  .select(*[F.col(c).alias(f"_l_{c}") for c in RAW_COLUMNS]))
+        same = reduce(lambda a, b: a & b,
+                      [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in RAW_COLUMNS])
+        fresh = fresh.join(landed, same, "left_anti")
+    fresh.write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(target)
 
 
 def land_raw(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -110,14 +107,10 @@ def validate_stream(spark: SparkSession, source: str, target: str, checkpoint: s
     checked = raw_stream(spark, source, files_per_batch).withColumn("reject_reason", reject_reason())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _write_batch(batch.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                         f"{target}/clean", batch_id)
-            _write_batch(batch.where(F.col("reject_reason").isNotNull()),
-                         f"{target}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        _write_batch(batch.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                     f"{target}/clean", batch_id)
+        _write_batch(batch.where(F.col("reject_reason").isNotNull()),
+                     f"{target}/quarantine", batch_id)
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, once).start(), once)
@@ -163,11 +156,7 @@ def latest_state_stream(spark: SparkSession, source: str, target: str, checkpoin
     replayed batch changes nothing.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            upsert_latest(spark, target, batch, "Transaction_ID", "ingested_at")
-        finally:
-            batch.unpersist()
+        upsert_latest(spark, target, batch, "Transaction_ID", "ingested_at")
 
     writer = (raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
