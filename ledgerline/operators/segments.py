@@ -74,9 +74,17 @@ def scaled_columns(scaled: DataFrame) -> DataFrame:
     return scaled.select("Customer_ID", *[arr[i].alias(name) for i, name in enumerate(FEATURES)])
 
 
+# Customers per partition of the k-means input.
+CUSTOMERS_PER_PARTITION = 500_000
+
+
 def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Fix partitioning and in-partition order so a seeded fit repeats exactly."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Fix partitioning and in-partition order so a seeded fit repeats exactly.
+
+    The partition count follows the number of customers, not session
+    settings, so the same data gives the same fit in any session.
+    """
+    n = partitions or max(1, -(-df.count() // CUSTOMERS_PER_PARTITION))
     return df.repartition(n, "Customer_ID").sortWithinPartitions("Customer_ID")
 
 
