@@ -165,3 +165,21 @@ def delivery_days_by_segment(retail: DataFrame) -> DataFrame:
                  F.avg(deliver).alias("avg_days_to_deliver"),
                  F.max(deliver).cast("int").alias("max_days_to_deliver"))
             .orderBy("Customer_Segment"))
+
+
+def order_status_breakdown(orders: DataFrame) -> DataFrame:
+    """Per order status: orders, quantity and money, most orders first."""
+    return _sorted(orders.groupBy("order_status")
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+                        F.sum(QTY).cast("double").alias("quantity"),
+                        F.sum(MONEY).cast("double").alias("amount")),
+                   "orders", "order_status")
+
+
+def rating_by_category(retail: DataFrame) -> DataFrame:
+    """Per product category of the transactions: orders, rated orders and mean rating."""
+    return _sorted(retail.groupBy("Product_Category")
+                   .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
+                        F.count("Ratings").cast("bigint").alias("rated_orders"),
+                        F.avg("Ratings").alias("avg_rating")),
+                   "avg_rating", "Product_Category")

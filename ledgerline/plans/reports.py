@@ -103,6 +103,16 @@ def delivery_days_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return R.delivery_days_by_segment(*_t(spark, folder, "gold_retail"))
 
 
+def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders, and how much quantity and money, sit in each order status."""
+    return R.order_status_breakdown(*_t(spark, folder, "gold_orders"))
+
+
+def rating_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean customer rating per product category, from gold transactions."""
+    return R.rating_by_category(*_t(spark, folder, "gold_retail"))
+
+
 def foreign_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return J.foreign_order_rows(*_t(spark, folder, "gold_customers", "gold_products", "gold_orders"))
 
@@ -206,3 +216,16 @@ SELECT Customer_Segment, CAST(COUNT(*) AS BIGINT) AS orders,
        CAST(MAX(delivery_date - order_date) AS INTEGER) AS max_days_to_deliver
 FROM gold_retail GROUP BY Customer_Segment ORDER BY Customer_Segment
 """
+
+ORDER_STATUS_BREAKDOWN_SQL = """
+SELECT order_status, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(SUM(order_total_purchases) AS DOUBLE) AS quantity,
+       SUM(order_total_amount) AS amount
+FROM gold_orders GROUP BY order_status ORDER BY orders DESC, order_status
+"""
+
+RATING_BY_CATEGORY_SQL = """
+SELECT Product_Category, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(COUNT(Ratings) AS BIGINT) AS rated_orders, AVG(Ratings) AS avg_rating
+FROM gold_retail GROUP BY Product_Category ORDER BY avg_rating DESC, Product_Category
+"""

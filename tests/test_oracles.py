@@ -71,6 +71,9 @@ CASES = {
     "silver_null_audit": (profiles.silver_null_audit, profiles.SILVER_NULL_AUDIT_SQL),
     "delivery_days_by_segment": (reports.delivery_days_by_segment,
                                  reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
+    "order_status_breakdown": (reports.order_status_breakdown,
+                               reports.ORDER_STATUS_BREAKDOWN_SQL),
+    "rating_by_category": (reports.rating_by_category, reports.RATING_BY_CATEGORY_SQL),
 }
 
 
