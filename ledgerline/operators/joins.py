@@ -91,6 +91,10 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "order_date", "order_total_purchases", "order_total_amount")
 
 
+def _width(df: DataFrame) -> int:
+    return sum(_TYPE_WIDTH.get(f.dataType.simpleString(), 32) for f in df.schema.fields) + 8
+
+
 def _customer_product_order_rows(customers: DataFrame, products: DataFrame,
                                  orders: DataFrame) -> DataFrame:
     c = customers.select("Customer_ID", "City", "Age", "Gender", "product_id")
@@ -98,9 +102,17 @@ def _customer_product_order_rows(customers: DataFrame, products: DataFrame,
     cp = lookup(c, p, "product_id")
     o = orders.select(F.col("order_id").alias("_p_order_id"), "order_date",
                       "order_total_purchases", F.col("Customer_ID").alias("_o_customer"))
-    # The customer-product side has at most one row per customer; adaptive
-    # execution broadcasts it when it turns out small, else both sides shuffle.
-    return cp.join(o, "_p_order_id", "inner")
+    # Only orders a product row points to can match.  Products are few, and
+    # order ids are unique, so those orders are at most as many as the
+    # product rows: filter the order scan against a broadcast of their ids
+    # (no shuffle of all orders), then broadcast the matching orders.
+    wanted = p.select("_p_order_id").where(F.col("_p_order_id").isNotNull()).distinct()
+    n = wanted.count()
+    if n * _width(wanted) > BROADCAST_BUDGET_BYTES:
+        return cp.join(o, "_p_order_id", "inner")
+    needed = o.join(F.broadcast(wanted), "_p_order_id", "left_semi")
+    side = F.broadcast(needed) if n * _width(needed) <= BROADCAST_BUDGET_BYTES else needed
+    return cp.join(side, "_p_order_id", "inner")
 
 
 CUSTOMER_PRODUCT_ORDER_COLUMNS = ["Customer_ID", "City", "Age", "Gender", "product_id",
