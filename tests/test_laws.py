@@ -205,3 +205,18 @@ def test_gold_tables_are_written_once(spark, sf001, scratch):
 def test_birth_year_uses_current_year_by_default(spark, sf001):
     row = layers.birth_years(spark, sf001).where("Age is not null").first()
     assert row.Birth_Year == dt.date.today().year - row.Age
+
+
+def test_silver_audit_agrees_with_direct_counts(spark, sf001, scratch):
+    from ledgerline.operators.profiling import duplicate_count
+    wide = layers.build_silver(spark, sf001, scratch, as_of_year=2025)
+    dups = {r.table: r for r in spark.read.parquet(f"{scratch}/audit_duplicates").collect()}
+    direct = duplicate_count(wide).first()
+    assert (dups["wide"].total_rows, dups["wide"].duplicate_rows) == \
+        (direct.total_rows, direct.duplicate_rows)
+    nulls = spark.read.parquet(f"{scratch}/audit_nulls")
+    assert nulls.where("stage = 'after' and null_count != 0").count() == 0
+    bronze = read_table(spark, sf001, "bronze_txn")
+    before = {r.column_name: r.null_count
+              for r in nulls.where("table = 'wide' and stage = 'before'").collect()}
+    assert before["Date"] == bronze.where("Date is null").count()
