@@ -332,3 +332,10 @@ def test_sizing_follows_input_volume():
     big = sizing_conf(100 * 1024 ** 4, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from ledgerline.__main__ import available_jobs, main
+    assert {"revenue_by_category", "build_gold", "raw_to_gold_refresh"} <= set(available_jobs())
+    main(["payment_method_usage", sf001, "--show", "2"])
+    assert "payment_count" in capsys.readouterr().out
