@@ -339,3 +339,16 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
     assert {"revenue_by_category", "build_gold", "raw_to_gold_refresh"} <= set(available_jobs())
     main(["payment_method_usage", sf001, "--show", "2"])
     assert "payment_count" in capsys.readouterr().out
+
+
+def test_csv_round_trip_and_inferred_read(spark, scratch):
+    from ledgerline.sources.csv import read_csv, write_csv
+    # Made-up rows with a quote, a comma, a line break, spaces and an accent in text.
+    df = spark.createDataFrame(
+        [(1, 'say "hi", then\nleave', 2.5, D(2024, 2, 29)), (2, "  Zoë  ", None, None)],
+        "id long, note string, amount double, day date")
+    write_csv(df, scratch)
+    back = read_csv(spark, scratch, df.schema).orderBy("id").collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("id").collect()]
+    inferred = read_csv(spark, scratch)
+    assert dict(inferred.dtypes)["id"] == "int" and dict(inferred.dtypes)["amount"] == "double"
