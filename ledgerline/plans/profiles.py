@@ -58,6 +58,21 @@ def silver_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     return nulls
 
 
+def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows repeating an earlier row in each cleaned silver table, computed from bronze.
+
+    ``table, total_rows, distinct_rows, duplicate_rows``: the audit's second
+    table.  The splits are distinct before cleaning, so only the wide table
+    can hold repeats; all four are counted.
+    """
+    from ledgerline.operators.layers import entity_splits, silver_audit, silver_tables
+    bronze = read_table(spark, folder, "bronze_txn").select(*WIDE_COLUMNS)
+    before = {"wide": bronze, **entity_splits(bronze)}
+    cleaned = silver_tables(bronze, 2025, {k: v for k, v in before.items() if k != "wide"})
+    _, dups = silver_audit(before, cleaned)
+    return dups
+
+
 def _customer_means(spark, folder):
     means = avg_purchase_per_customer(read_table(spark, folder, "gold_orders"))
     return means.where(F.col("avg_purchase").isNotNull())
@@ -163,3 +178,19 @@ def _audit_sql(table: str, cols: list[str]) -> str:
 
 
 SILVER_NULL_AUDIT_SQL = "\nUNION ALL\n".join(_audit_sql(t, c) for t, c in _SPLIT_COLUMNS.items())
+
+
+def _clean_sql(cols: list[str], distinct: bool) -> str:
+    complete = " AND ".join(f"NOT {_missing(c)}" for c in cols)
+    names = ", ".join(f'"{c}"' for c in cols)
+    source = f"(SELECT DISTINCT {names} FROM bronze_txn)" if distinct else "bronze_txn"
+    return f"SELECT {names} FROM {source} WHERE {complete}"
+
+
+SILVER_DUPLICATE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM ({_clean_sql(c, t != "wide")}))) AS BIGINT)
+         AS distinct_rows,
+       CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM ({_clean_sql(c, t != "wide")})))
+            AS BIGINT) AS duplicate_rows
+FROM ({_clean_sql(c, t != "wide")})""" for t, c in _SPLIT_COLUMNS.items())

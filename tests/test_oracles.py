@@ -69,6 +69,8 @@ CASES = {
     "assign_nearest_centroid": (segments.assign_nearest_centroid,
                                 segments.ASSIGN_EXAMPLE_CENTRES_SQL),
     "silver_null_audit": (profiles.silver_null_audit, profiles.SILVER_NULL_AUDIT_SQL),
+    "silver_duplicate_audit": (profiles.silver_duplicate_audit,
+                               profiles.SILVER_DUPLICATE_AUDIT_SQL),
     "delivery_days_by_segment": (reports.delivery_days_by_segment,
                                  reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
     "order_status_breakdown": (reports.order_status_breakdown,
