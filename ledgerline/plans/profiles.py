@@ -9,6 +9,7 @@ from ledgerline.operators.reports import avg_purchase_per_customer
 from ledgerline.operators.tables import distinct_rows
 from ledgerline.schemas import (CUSTOMER_SPLIT, ORDER_SPLIT, PRODUCT_SPLIT, RAW_COLUMNS,
                                 WIDE_COLUMNS, WIDE_FIELDS)
+from ledgerline.session import fresh_dir
 from ledgerline.sources.tables import read_table
 
 
@@ -74,8 +75,12 @@ def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _customer_means(spark, folder):
+    """Per-customer mean quantity, written once: the range pass and the binning
+    pass then read this small table instead of aggregating all orders twice."""
     means = avg_purchase_per_customer(read_table(spark, folder, "gold_orders"))
-    return means.where(F.col("avg_purchase").isNotNull())
+    path = fresh_dir(spark, "customer_means")
+    means.where(F.col("avg_purchase").isNotNull()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def purchase_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
