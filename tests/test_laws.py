@@ -220,3 +220,15 @@ def test_silver_audit_agrees_with_direct_counts(spark, sf001, scratch):
     before = {r.column_name: r.null_count
               for r in nulls.where("table = 'wide' and stage = 'before'").collect()}
     assert before["Date"] == bronze.where("Date is null").count()
+
+
+def test_report_suite_sql_equals_the_report_jobs(spark, sf001):
+    suite = storage.run_report_suite(spark, sf001)
+    for name in ("revenue_by_category", "monthly_seasonality", "payment_method_usage",
+                 "revenue_by_city", "orders_by_product_type", "revenue_by_segment",
+                 "sales_by_brand", "avg_purchase_per_customer", "avg_purchase_by_product_type",
+                 "customers_in_usa"):
+        job = getattr(reports, "customers_in_country" if name == "customers_in_usa" else name)
+        got = sorted(tuple(r) for r in suite[name].collect())
+        want = sorted(tuple(r) for r in job(spark, sf001).collect())
+        assert got == want, name
