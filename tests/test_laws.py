@@ -227,8 +227,10 @@ def test_report_suite_sql_equals_the_report_jobs(spark, sf001):
     for name in ("revenue_by_category", "monthly_seasonality", "payment_method_usage",
                  "revenue_by_city", "orders_by_product_type", "revenue_by_segment",
                  "sales_by_brand", "avg_purchase_per_customer", "avg_purchase_by_product_type",
-                 "customers_in_usa"):
-        job = getattr(reports, "customers_in_country" if name == "customers_in_usa" else name)
+                 "customers_in_usa", "regular_customer_orders"):
+        aliases = {"customers_in_usa": "customers_in_country",
+                   "regular_customer_orders": "segment_customer_orders"}
+        job = getattr(reports, aliases.get(name, name))
         got = sorted(tuple(r) for r in suite[name].collect())
         want = sorted(tuple(r) for r in job(spark, sf001).collect())
         assert got == want, name
