@@ -6,9 +6,12 @@ Every job takes ``(spark, folder)``, where ``folder`` holds
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, jaccard_join
+from ledgerline.llm import bpe, exact_dedup, jaccard_join, packing
 from ledgerline.sources.tables import read_table
 
 
@@ -20,3 +23,17 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by five-word shingle similarity of 0.8 or more."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of ids and decoded text of every document, with a word-end BPE."""
+    coded = bpe.encode_texts(read_table(spark, folder, "documents"),
+                             os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of at most 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, folder, "documents"))
