@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, jaccard_join, packing
+from ledgerline.llm import bpe, exact_dedup, jaccard_join, packing, quality
 from ledgerline.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces and their places in sequences of at most 1,024 tokens."""
     return packing.pack_documents(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether it is good enough to keep."""
+    return quality.score_documents(read_table(spark, folder, "documents"))
