@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import bpe, exact_dedup, jaccard_join, packing, quality
+from ledgerline.llm import (
+    bpe, chat_format, exact_dedup, jaccard_join, packing, ppm_scoring, quality, url_filter, vector_search)
 from ledgerline.sources.tables import read_table
 
 
@@ -42,3 +43,35 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, and whether it is good enough to keep."""
     return quality.score_documents(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return ppm_scoring.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+#: Hosts and path starts to allow or block; the longest that fits a URL decides.
+URL_RULES = (
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by the character models."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector id."""
+    return vector_search.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations in the chat template, as digests of what is read back from it."""
+    records = chat_format.conversation_records(turns)
+    return chat_format.read_back(chat_format.format_records(records, "conv_id", "record"), "conv_id")
