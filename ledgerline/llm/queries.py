@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe, chat_format, exact_dedup, jaccard_join, packing, ppm_scoring, quality, url_filter, vector_search)
+    bpe, chat_format, exact_dedup, html_extraction, jaccard_join, packing, ppm_scoring, quality, url_filter, vector_search)
 from ledgerline.sources.tables import read_table
 
 
@@ -75,3 +75,10 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Conversations in the chat template, as digests of what is read back from it."""
     records = chat_format.conversation_records(turns)
     return chat_format.read_back(chat_format.format_records(records, "conv_id", "record"), "conv_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL and main text."""
+    pages = read_table(spark, folder, "pages")
+    texts = html_extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+    return pages.select("page_id", "url").join(texts, "page_id")

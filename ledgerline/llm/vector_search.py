@@ -15,6 +15,7 @@ Equal vectors are indexed and searched once, however many rows hold them.
 from __future__ import annotations
 
 import heapq
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.work import Workspace
 
-TREES = 6
-LEAF_VECTORS = 100
-LEAVES_SEARCHED = 90
+TREES = 8
+LEAF_VECTORS = 2000
+#: Leaves a query sees, as a multiple of those of one tree.  Vectors without clusters need this
+#: much for a recall over 0.9; clustered ones far less.
+SEARCH_SHARE = 1.0
 SAMPLE_VECTORS = 1 << 16
 BLOCK_VECTORS = 4096
 
@@ -97,7 +100,7 @@ def nearest_leaves(forest: list[Tree], point: np.ndarray, wanted: int) -> list[t
 
 def _matrix(column) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
 def _with_length(vectors: np.ndarray, square: float) -> np.ndarray:
@@ -107,7 +110,7 @@ def _with_length(vectors: np.ndarray, square: float) -> np.ndarray:
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding", trees: int = TREES,
-                       leaves: int = LEAVES_SEARCHED, seed: int = 7) -> DataFrame:
+                       share: float = SEARCH_SHARE, seed: int = 7) -> DataFrame:
     """Each query row's ``k`` best other rows by inner product: ``query_id, rank, id_col, score``.
 
     ``is_query`` is a condition on ``id_col``.  Ranks start at 1, ties go to
@@ -119,7 +122,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     """
     work = Workspace(vectors.sparkSession, "nearest-neighbours")
     spark = vectors.sparkSession
-    vector = F.col(vector_col).cast("array<double>")
+    vector = F.col(vector_col)
+    kind = vectors.schema[vector_col].dataType.simpleString()
     whole = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.where(F.col(id_col).isNotNull() & whole & F.exists(vector, lambda x: x != 0))
             .select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks")))
@@ -134,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     asked = rows.groupBy("vector").agg(F.max("asks").alias("asks"))
     index = work.save(first.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                       .join(asked, "vector").withColumn("key", F.col("ids")[0]), "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     count, longest = index.agg(F.count("*"), F.max(square)).first()
     sample = _with_length(_matrix(index.orderBy(F.xxhash64("key")).limit(SAMPLE_VECTORS)
                                   .select("vector").toArrow().column(0)), longest)
@@ -142,6 +146,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     leaf_size = max(2, LEAF_VECTORS * len(sample) // count)
     forest = spark.sparkContext.broadcast([grow(sample, leaf_size, random) for _ in range(trees)])
 
+    leaves = math.ceil(share * max(len(t.cuts) + 1 for t in forest.value))
+
     def file(batches):
         for batch in batches:
             points = _with_length(_matrix(batch.column("vector")), longest)
@@ -159,13 +165,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
                                              names=["leaf", *batch.schema.names])
 
     members = work.save(index.select("key", "ids", "vector").mapInArrow(
-        file, "leaf long, key long, ids array<long>, vector array<double>"), "leaves")
+        file, f"leaf long, key long, ids array<long>, vector {kind}"), "leaves")
     blocks = work.save(members.groupBy("leaf").agg(
         F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks")), "blocks")
     block = F.pmod(F.xxhash64("key"), "blocks").cast("int")
     members = members.join(blocks, "leaf").withColumn("block", block).drop("blocks")
     queries = (index.where("asks").select("key", "vector").repartition("key")
-               .mapInArrow(search, "leaf long, key long, vector array<double>")
+               .mapInArrow(search, f"leaf long, key long, vector {kind}")
                .join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
     out = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
 
@@ -176,7 +182,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         keys = asking.column("key").to_pylist()
         found = []
         for start in range(0, len(keys), 1000):
-            scores = np.einsum("ij,kj->ik", _matrix(asking.column("vector").slice(start, 1000)), vectors_)
+            scores = _matrix(asking.column("vector").slice(start, 1000)) @ vectors_.T
             for key, row in zip(keys[start:start + 1000], scores):
                 least = np.partition(row, -k - 1)[-k - 1] if len(row) > k + 1 else -np.inf
                 near = [(-row[j], i) for j in np.flatnonzero(row >= least) for i in ids[j]]
