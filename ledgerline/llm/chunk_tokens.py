@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PARTS = 400_000
+CACHE_PARTS = 1_000_000
 _RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = re.compile(r"\s")
