@@ -18,7 +18,9 @@ reach the threshold always meet there, whatever the order.
 Lists are scanned in two steps.  First every document is compared with the
 list leader it shares most lists with, which joins large groups of near
 copies at a cost linear in their size.  Then all pairs of a list that are
-not yet connected are compared, so no connection is missed.
+not yet connected are compared, so no connection is missed.  Large sets list
+a few shingles beyond their prefix; similar sets then share that many more
+lists, and pairs that share fewer need no comparison.
 """
 
 from __future__ import annotations
@@ -41,6 +43,8 @@ WIDTH = 5
 #: A shingle is frequent from this many documents on, and from one part in 2**20 of all counted.
 FREQUENT_DOCS, FREQUENT_SHARE = 32, 1 << 20
 LARGEST_SMALL_SET = 64
+#: Large sets list this many shingles beyond their prefix, so that similar sets share as many more.
+SPARE_SHINGLES = 9
 
 
 def _prefix(size, percent: int):
@@ -118,38 +122,34 @@ def _in_order(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def list_entries(texts: DataFrame, width: int, percent: int, frequent: np.ndarray,
                  limit: int) -> DataFrame:
-    """``(key, id, size, place)``: odd keys are subsets of small sets, even keys single shingles."""
+    """``(key, id, size)``: odd keys are subsets of small sets, even keys single shingles."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("size", pa.int32()),
-                        ("place", pa.int32())])
+    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("size", pa.int32())])
     one = np.uint64(1)
 
     def keys(s):
         n = len(s)
         ordered = _in_order(s, shared.value)
-        out, places = [], []
+        out = []
         if 1 < n <= limit:
             head = ordered[:min(n, _prefix(n, percent) + 1)]
             a, b = np.triu_indices(len(head), 1)
             low, high = np.minimum(head[a], head[b]), np.maximum(head[a], head[b])
             out.append(mix(low * np.uint64(3) + high) | one)
-            places.append(np.zeros(len(a), np.int32))
         if n > 1 and n * 100 >= percent * (limit + 1):
-            m = _prefix(n, percent)
+            m = min(n, _prefix(n, percent) + SPARE_SHINGLES)
             out.append(ordered[:m] & ~one)
-            places.append(np.arange(m, dtype=np.int32))
-        return (np.concatenate(out), np.concatenate(places)) if out else (s[:0], np.zeros(0, np.int32))
+        return np.concatenate(out) if out else s[:0]
 
     def run(batches):
         for part in _sets(batches, width):
             out = [keys(s) for _, s in part]
-            counts = [len(k) for k, _ in out]
-            yield _columns((np.concatenate([k for k, _ in out]).view(np.int64),
+            counts = [len(k) for k in out]
+            yield _columns((np.concatenate(out).view(np.int64),
                             np.repeat([i for i, _ in part], counts),
-                            np.repeat([len(s) for _, s in part], counts),
-                            np.concatenate([p for _, p in out])), schema)
+                            np.repeat([len(s) for _, s in part], counts)), schema)
 
-    return texts.mapInArrow(run, "key long, id long, size int, place int")
+    return texts.mapInArrow(run, "key long, id long, size int")
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
@@ -181,6 +181,17 @@ def _sizes_fit(a: str, b: str, percent: int):
     return (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
+def _candidates(entries: DataFrame, percent: int, limit: int) -> DataFrame:
+    """``(a, b, shared)`` from ``(key, a, size_a, b, size_b)``: pairs meeting in as many lists as similar sets must."""
+    subset = F.col("key").bitwiseAND(F.lit(1)) == 1
+    larger = F.greatest("size_a", "size_b")
+    needed = F.when(larger <= limit, 1).otherwise(
+        F.least(F.lit(1 + SPARE_SHINGLES), F.ceil(larger * percent / 100)))
+    return (entries.where(_sizes_fit("size_a", "size_b", percent) & (subset == (larger <= limit)))
+            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
+            .where("shared >= needed").select("a", "b", "shared"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     width: int = WIDTH, percent: int = MIN_PERCENT) -> DataFrame:
     """Per row of ``docs``: ``id_col, n_shingles, component_id``.
@@ -220,26 +231,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("lead", F.min(F.struct("id", "size")).over(by_key))
         .where("entries > 1").drop("entries"), "lists")
 
-    nearest = (lists.where((F.col("id") != F.col("lead.id")) & _sizes_fit("size", "lead.size", percent))
-               .groupBy("id", F.col("lead.id").alias("leader")).count()
-               .groupBy("id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")))
-    links = _similar(singles, nearest.select(F.col("id").alias("a"), "b"), width, percent, work)
+    led = lists.where(F.col("id") != F.col("lead.id")).select(
+        "key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("lead.id").alias("b"),
+        F.col("lead.size").alias("size_b"))
+    nearest = _candidates(led, percent, limit).groupBy("a").agg(
+        F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
+    links = _similar(singles, nearest, width, percent, work)
     joined = work.save(components(links, work), "components")
 
     placed = lists.join(joined, "id", "left").select(
-        "key", "id", "size", "place", F.coalesce("component", "id").alias("component"))
+        "key", "id", "size", F.coalesce("component", "id").alias("component"))
     placed = placed.withColumn("lowest", F.min("component").over(by_key)).withColumn(
         "highest", F.max("component").over(by_key)).where("lowest < highest")
     placed = work.save(placed.drop("lowest", "highest"), "open-lists")
-    x, y = (placed.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "place", "component")))
-            for s in "xy")
-    reach = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
-    subset_key = F.col("key").bitwiseAND(F.lit(1)) == 1
-    rest = (x.join(y, "key")
-            .where((F.col("component_x") < F.col("component_y")) & _sizes_fit("size_x", "size_y", percent))
-            .where(subset_key | ((F.greatest("size_x", "size_y") > limit)
-                                 & ((100 + percent) * reach >= percent * (F.col("size_x") + F.col("size_y")))))
-            .select(F.col("id_x").alias("a"), F.col("id_y").alias("b")).distinct())
+    x, y = (placed.select("key", F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
+                          F.col("component").alias(f"component_{side}")) for side in "ab")
+    rest = _candidates(x.join(y, "key").where("component_a < component_b"), percent, limit).select("a", "b")
     links = links.unionByName(_similar(singles, rest, width, percent, work))
     joined = work.save(components(links, work), "components")
 
