@@ -42,18 +42,20 @@ def fit_trend(monthly: DataFrame) -> DataFrame:
         F.when(one, F.col("_mean")).otherwise(F.col("_a")).alias("intercept"))
 
 
-def _coefficients(monthly: DataFrame) -> tuple[float | None, float | None]:
-    row = fit_trend(monthly).first()
-    return row["slope"], row["intercept"]
-
-
 def trend_residuals(monthly: DataFrame) -> DataFrame:
-    """``order_month, order_total_amount, Predicted_Sales, Difference`` per month."""
-    slope, intercept = _coefficients(monthly)
-    predicted = (F.lit(intercept).cast("double")
-                 + F.lit(slope).cast("double") * F.col("Month_Index").cast("double"))
-    return (monthly.withColumn("Predicted_Sales", predicted)
-            .withColumn("Difference", F.col("order_total_amount") - F.col("Predicted_Sales"))
+    """``order_month, order_total_amount, Predicted_Sales, Difference`` per month.
+
+    The line is fitted by window aggregates over the months, so the sale
+    lines behind them are read once.
+    """
+    months = Window.partitionBy()
+    y, x = F.col("order_total_amount"), F.col("Month_Index").cast("double")
+    slope = F.when(F.count(F.lit(1)).over(months) == 1, F.lit(0.0)).otherwise(
+        F.covar_pop(y, x).over(months) / F.var_pop(x).over(months))
+    return (monthly.withColumn("_slope", slope)
+            .withColumn("_mean", F.avg(y).over(months)).withColumn("_middle", F.avg(x).over(months))
+            .withColumn("Predicted_Sales", F.col("_mean") + F.col("_slope") * (x - F.col("_middle")))
+            .withColumn("Difference", y - F.col("Predicted_Sales"))
             .select("order_month", "order_total_amount", "Predicted_Sales", "Difference")
             .orderBy("order_month"))
 

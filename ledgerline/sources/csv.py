@@ -24,8 +24,12 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Nulls are written as nothing and empty text as a pair of quotes.  The null
+# token is a text that cannot occur, so quoted empty text is read as it was.
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0001",
+    "emptyValue": "",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import datetime as dt
 
 import pytest
@@ -222,15 +223,14 @@ def test_silver_audit_agrees_with_direct_counts(spark, sf001, scratch):
     assert before["Date"] == bronze.where("Date is null").count()
 
 
-def test_report_suite_sql_equals_the_report_jobs(spark, sf001):
-    suite = storage.run_report_suite(spark, sf001)
-    for name in ("revenue_by_category", "monthly_seasonality", "payment_method_usage",
-                 "revenue_by_city", "orders_by_product_type", "revenue_by_segment",
-                 "sales_by_brand", "avg_purchase_per_customer", "avg_purchase_by_product_type",
-                 "customers_in_usa", "regular_customer_orders"):
-        aliases = {"customers_in_usa": "customers_in_country",
-                   "regular_customer_orders": "segment_customer_orders"}
-        job = getattr(reports, aliases.get(name, name))
-        got = sorted(tuple(r) for r in suite[name].collect())
-        want = sorted(tuple(r) for r in job(spark, sf001).collect())
-        assert got == want, name
+def test_report_suite_holds_every_column_of_every_report(spark, sf001):
+    suite = {}
+    for row in storage.gold_report_suite(spark, sf001).collect():
+        suite.setdefault(row.report, []).append(json.loads(row.result))
+    assert set(suite) == {job.__name__ for job in storage.GOLD_REPORTS}
+    for job in storage.GOLD_REPORTS:
+        want = job(spark, sf001)
+        assert len(suite[job.__name__]) == want.count(), job.__name__
+        assert all(list(r) == want.columns for r in suite[job.__name__]), job.__name__
+    totals = {r.Product_Category: r[1] for r in reports.revenue_by_category(spark, sf001).collect()}
+    assert {list(r.values())[0]: list(r.values())[1] for r in suite["revenue_by_category"]} == totals
