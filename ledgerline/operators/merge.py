@@ -1,21 +1,25 @@
 """Current-state tables: latest row per key, and an idempotent keyed upsert into Parquet.
 
-The state table is stored partitioned by a hash bucket of the key.  An
-upsert reads only the buckets its batch touches, keeps the latest row per
-key among the old and new rows, and replaces just those buckets (dynamic
-partition overwrite, staged by Spark before the old files are replaced).
-Keeping the latest is idempotent and order-free, so re-applying a batch,
-or splitting the input into batches differently, gives the same table.
+A state table is a few Parquet folders, each holding one row per key, and
+a list that names the folders now in force.  An upsert writes the latest
+rows of its batch as a new folder and then switches the list, which is one
+small file, so a stop at any point leaves the table as it was.  Readers
+take the latest row per key over the listed folders.  Keeping the latest
+is idempotent and order-free, so re-applying a batch, or splitting the
+input into batches differently, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import json
+import uuid
 
-from ledgerline.operators.tables import dedupe_by_key
-from ledgerline.sources.paths import path_exists
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
-BUCKET = "_bucket"
+from ledgerline.operators.tables import dedupe_by_key
+from ledgerline.sources.paths import (folder_bytes, list_names, path_exists, read_text,
+                                      write_text_atomically)
 
 
 def _latest_order(df: DataFrame, order_col: str, content_cols: list[str] | None):
@@ -35,57 +39,59 @@ def latest_per_key(df: DataFrame, key: str, order_col: str,
                          _latest_order(df, order_col, content_cols))
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
+def _state(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+    """Number and content of the newest list of ``path``; ``(0, None)`` for a new table."""
+    if not path_exists(spark, f"{path}/_lists"):
+        return 0, None
+    numbers = [int(n) for n in list_names(spark, f"{path}/_lists") if n.isdigit()]
+    if not numbers:
+        return 0, None
+    return max(numbers), json.loads(read_text(spark, f"{path}/_lists/{max(numbers):012d}"))
 
-# Buckets of a new state table when the caller does not choose.
-DEFAULT_BUCKETS = 32
 
-
-def _layout(spark: SparkSession, path: str) -> int | None:
-    marker = f"{path}/_layout"
-    if not path_exists(spark, marker):
-        return None
-    return int(spark.read.json(marker).first()["buckets"])
+def _read_parts(spark: SparkSession, path: str, state: dict, names: list[str]) -> DataFrame:
+    rows = spark.read.schema(StructType.fromJson(state["schema"])).parquet(
+        *[f"{path}/{name}" for name in names])
+    return rows if len(names) == 1 else latest_per_key(rows, state["key"], state["order"])
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  order_col: str, buckets: int | None = None) -> None:
+                  order_col: str) -> None:
     """Merge ``updates`` into the keyed state table at ``path`` (created if missing).
 
-    The bucket count is chosen when the table is created (``buckets``, or
-    a default) and recorded in the table's hidden ``_layout`` folder, so
-    every later merge hashes keys the same way; size it so a bucket holds
-    on the order of a gigabyte.  One shuffle by bucket feeds both the
-    latest-row window (partitioned by bucket and key) and the write, so
-    each touched bucket folder is replaced by one new file per merge; it
-    carries at most one stored and one new row per key.
+    The batch is reduced to its latest row per key (a partial limit runs
+    before the shuffle, so a key with a huge share of the batch costs one
+    row per task) and written as a new folder.  Folders no larger than the
+    newer ones together are then joined with them into one, so a table has
+    a number of folders that grows with the logarithm of its size, and a
+    row is rewritten that often instead of once per batch.
+
+    One job may merge into a table at a time.  Replaced folders stay until
+    the table's owner removes them, so running readers are not disturbed.
     """
-    cols = updates.columns
-    stored = _layout(spark, path) if path_exists(spark, path) else None
-    n = stored or buckets or DEFAULT_BUCKETS
-    # Reduce the batch to one row per key first: the partial limit runs
-    # map-side, so a key with a huge share of the batch costs one row per task.
-    fresh = latest_per_key(updates, key, order_col, cols).withColumn(BUCKET, bucket_of(key, n))
-    if stored is not None:
-        keys = updates.where(F.col(key).isNotNull()).select(bucket_of(key, n).alias(BUCKET))
-        touched = [r[BUCKET] for r in keys.distinct().collect()]
-        if not touched:
-            return
-        current = (spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-                   .select(*cols, BUCKET))
-        fresh = current.unionByName(fresh)
-    w = Window.partitionBy(BUCKET, key).orderBy(*_latest_order(fresh, order_col, cols))
-    merged = (fresh.repartition(n, BUCKET).withColumn("_keep", F.row_number().over(w))
-              .where("_keep = 1").drop("_keep"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    if stored is None:
-        spark.createDataFrame([(n,)], "buckets int").coalesce(1).write.mode("overwrite") \
-            .json(f"{path}/_layout")
+    number, state = _state(spark, path)
+    state = state or {"key": key, "order": order_col, "parts": [],
+                      "schema": updates.schema.jsonValue()}
+
+    def write(df: DataFrame) -> list:
+        name = f"part-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        return [name, folder_bytes(spark, f"{path}/{name}")]
+
+    columns = StructType.fromJson(state["schema"]).fieldNames()
+    older = list(state["parts"])
+    newest = [write(latest_per_key(updates.select(*columns), key, order_col))]
+    while older and older[-1][1] <= sum(size for _, size in newest):
+        newest.insert(0, older.pop())
+    if len(newest) > 1:
+        newest = [write(_read_parts(spark, path, state, [name for name, _ in newest]))]
+    write_text_atomically(spark, f"{path}/_lists/{number + 1:012d}",
+                          json.dumps({**state, "parts": older + newest}))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
-    """The state table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """The state table: the latest row of every key merged so far."""
+    _, state = _state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"no state table at {path}")
+    return _read_parts(spark, path, state, [name for name, _ in state["parts"]])
