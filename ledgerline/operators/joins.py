@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, functions as F
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
 
 
-# Bytes per value assumed when sizing a side (Spark's own defaults for these types).
-_TYPE_WIDTH = {"bigint": 8, "int": 4, "double": 8, "date": 4, "timestamp": 8,
-               "boolean": 1, "string": 20}
+# Bytes a row and each of its values take beside the text itself.
+_ROW_BYTES, _VALUE_BYTES = 16, 16
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Row count times the assumed width of the frame's columns."""
-    width = sum(_TYPE_WIDTH.get(f.dataType.simpleString(), 32) for f in df.schema.fields) + 8
-    return df.count() * width
+    """Size of the frame's rows: a fixed width per value, plus the measured length of all text."""
+    text = [F.coalesce(F.sum(F.octet_length(f.name)), F.lit(0)) for f in df.schema.fields
+            if f.dataType.simpleString() == "string"]
+    size = df.agg(F.count(F.lit(1)).alias("rows"), sum(text, F.lit(0)).alias("text")).first()
+    return size["rows"] * _width(df) + size["text"]
 
 
 def fits_broadcast(df: DataFrame, budget: int = BROADCAST_BUDGET_BYTES) -> bool:
@@ -92,7 +93,8 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _width(df: DataFrame) -> int:
-    return sum(_TYPE_WIDTH.get(f.dataType.simpleString(), 32) for f in df.schema.fields) + 8
+    """Bytes of a row without text columns."""
+    return _ROW_BYTES + _VALUE_BYTES * len(df.columns)
 
 
 def _customer_product_order_rows(customers: DataFrame, products: DataFrame,

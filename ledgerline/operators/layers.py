@@ -29,6 +29,16 @@ def with_row_key(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.withColumn(ROW_KEY, F.xxhash64(*[F.col(c) for c in cols]))
 
 
+def with_stored_row_key(df: DataFrame) -> DataFrame:
+    """A 64-bit key per row of a Parquet scan, from its file and its place in the file.
+
+    Copies of a line get keys of their own, so they draw independently and
+    spread over tasks.
+    """
+    return df.select(*df.columns, F.xxhash64("_metadata.file_path", "_metadata.row_index")
+                     .alias(ROW_KEY))
+
+
 def parse_raw_dates(raw: DataFrame) -> DataFrame:
     """The source columns with ``Date`` parsed strictly to a date."""
     return raw.select(*[parse_sale_date("Date").alias("Date") if c == "Date" else F.col(c)
@@ -48,7 +58,7 @@ def synthesize_year(df: DataFrame, source_year: int = 2024, target_year: int = 2
     the largest id present.
     """
     source = df.where(F.col("Year") == F.lit(source_year))
-    drawn = resample(source, factor, seed, order_cols=[ROW_KEY])
+    drawn = resample(source, factor, seed, order_cols=[ROW_KEY, "Transaction_ID"])
     low, high = uplift
     scale = F.lit(low) + F.lit(high - low) * uniform_draw("uplift", ["draw_id"], seed)
     changes = {
@@ -66,15 +76,16 @@ def synthesize_year(df: DataFrame, source_year: int = 2024, target_year: int = 2
 def product_ids_by_name(df: DataFrame, name_col: str = "products") -> DataFrame:
     """``_name, Product_ID``: one id in 10000–99999 per distinct name (null is a name too).
 
-    Names are numbered densely in the order of their hash, so ids are
-    distinct while there are at most 90,000 names.
+    Names are numbered densely in the order of their hash.  There are 90,000
+    such ids; more names than that fail the job.
     """
     from ledgerline.operators.ordinal import with_ordinal
     names = (df.select(F.col(name_col).alias("_name")).distinct()
              .withColumn("_h", F.xxhash64(F.col("_name"))))
     numbered = with_ordinal(names, ["_h", "_name"], "_n")
-    return numbered.select("_name", (F.lit(10000) + F.pmod("_n", F.lit(90000)))
-                           .cast("bigint").alias("Product_ID"))
+    taken = F.when(F.col("_n") < 90000, F.col("_n") + 10000).otherwise(
+        F.raise_error(F.lit("more than 90,000 product names for five-digit product ids")))
+    return numbered.select("_name", taken.cast("bigint").alias("Product_ID"))
 
 
 def enrich(df: DataFrame, seed: int = 1, date_col: str = "Date", per: str = "row") -> DataFrame:
@@ -98,8 +109,12 @@ def enrich(df: DataFrame, seed: int = 1, date_col: str = "Date", per: str = "row
 def bronze_wide(raw: DataFrame, seed: int = 1, factor: float = 1.4, source_year: int = 2024,
                 target_year: int = 2025, fresh_ids: bool = False,
                 per: str = "row") -> DataFrame:
-    """Raw landing lines → the 33-column bronze wide table, synthetic year included."""
-    keyed = with_row_key(raw.select(*RAW_COLUMNS))
+    """Raw landing lines → the 33-column bronze wide table, synthetic year included.
+
+    Lines keyed by :func:`with_stored_row_key` draw one by one; without a key,
+    copies of a line share their draws.
+    """
+    keyed = raw if ROW_KEY in raw.columns else with_row_key(raw.select(*RAW_COLUMNS))
     parsed = parse_raw_dates(keyed)
     synthetic = synthesize_year(parsed, source_year, target_year, factor, seed=seed,
                                 fresh_ids=fresh_ids)

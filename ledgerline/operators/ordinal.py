@@ -8,7 +8,6 @@ by the bucket count, not by the data) reaches the driver.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -73,61 +72,39 @@ def with_ordinal(df: DataFrame, order_cols: list[str], name: str = "row_index")
 
 
 def resample(df: DataFrame, factor: float = 1.4, seed: int = 1,
-             order_cols: list[str] | None = None, buckets: int | None = None) -> DataFrame:
+             order_cols: list[str] | None = None) -> DataFrame:
     """Draw exactly ``floor(m * factor)`` of the ``m`` rows, with replacement.
 
-    Rows are spread over hash buckets and counted (one pass).  The ``n``
-    draws are split among the buckets by a seeded multinomial with the
-    buckets' shares of the rows, and each draw then takes a row of its
-    bucket by a hash of the draw id, so every draw picks any row with equal
-    chance, independently of the others and of partitioning.  Output:
-    ``draw_id`` then the drawn row's columns.
+    The rows are numbered 0 to m-1 in the order of ``order_cols`` (the
+    first column by default; together they should tell rows apart), and
+    each draw takes the row whose number is a hash of the draw id.  So
+    every draw picks any row with equal chance, independently of the
+    others, and neither partitioning nor session settings change a draw.
+    Output: ``draw_id`` then the drawn row's columns.
     """
-    spark = df.sparkSession
-    order_cols = order_cols or [df.columns[0]]
-    nb = buckets or max(spark.sparkContext.defaultParallelism,
-                        int(spark.conf.get("spark.sql.shuffle.partitions")))
-    hashed = df.withColumn("_b", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]),
-                                        F.lit(nb)).cast("int"))
-    counts = dict((r["_b"], r["count"]) for r in hashed.groupBy("_b").count().collect())
-    m = sum(counts.values())
+    m = df.count()
     n = int(m * factor)
     if n == 0:
         return df.limit(0).select(F.lit(0).cast("bigint").alias("draw_id"), *df.columns)
-    present = sorted(counts)
-    sizes = np.array([counts[b] for b in present], dtype=np.int64)
-    per_bucket = np.random.default_rng(seed).multinomial(n, sizes / sizes.sum())
-    starts = np.concatenate([[0], np.cumsum(per_bucket)])
-    active = [(int(b), int(lo), int(rows)) for b, lo, hi, rows in
-              zip(present, starts[:-1], starts[1:], sizes) if hi > lo]
-    plan = spark.createDataFrame([(float(i), b, rows) for i, (b, _, rows) in enumerate(active)],
-                                 "_slot double, _b int, _rows long")
-    splits = [float("-inf")] + [float(lo) for _, lo, _ in active[1:]] + [float("inf")]
-    draws = bucketize(spark.range(n).select(F.col("id").alias("draw_id"),
-                                            F.col("id").cast("double").alias("_d")),
-                      "_d", splits, "_slot")
-    draws = draws.join(F.broadcast(plan), "_slot").select(
-        "draw_id", "_b", int_draw("draw", ["draw_id"], F.col("_rows"), seed).alias("_local"))
-    w = Window.partitionBy("_b").orderBy(*order_cols)
-    numbered = hashed.withColumn("_local", F.row_number().over(w) - 1)
-    return draws.join(numbered, ["_b", "_local"]).drop("_b", "_local")
+    draws = df.sparkSession.range(n).select(
+        F.col("id").alias("draw_id"), int_draw("draw", ["id"], m, seed).alias("_row"))
+    numbered = with_ordinal(df, order_cols or [df.columns[0]], "_row")
+    return draws.join(numbered, "_row").drop("_row")
 
 
 def with_file_position(df: DataFrame, name: str = "_c0") -> DataFrame:
-    """Add ``name`` = each row's zero-based position in stored (scan) order.
+    """Add ``name`` = each row's zero-based position in a stored Parquet table.
 
-    Must be applied directly to a file scan, whose partitions and row
-    order are the same on every evaluation.  Positions come from
-    ``monotonically_increasing_id`` (partition index and row within the
-    partition) and a per-partition offset: only one count per input
-    partition reaches the driver, and no row is sorted or shuffled.
+    Files follow one another in the order of their paths.  Must be applied
+    directly to a Parquet scan, whose rows know their file and their place in
+    it.  One row count per file (Spark's driver lists the files anyway) gives
+    the offsets; no row is sorted or shuffled.
     """
-    spark = df.sparkSession
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright("_mid", 33)
-    counts = [(r["_pid"], r["count"]) for r in tagged.groupBy(part.alias("_pid")).count().collect()]
-    offset_df = spark.createDataFrame(_offsets(counts) or [(0, 0)], "_pid long, _offset long")
-    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return (tagged.withColumn("_pid", part).join(F.broadcast(offset_df), "_pid")
-            .withColumn(name, F.col("_offset") + local)
-            .select(name, *df.columns))
+    cols = df.columns
+    tagged = df.select(*cols, F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_place"))
+    counts = [(r["_file"], r["count"]) for r in tagged.groupBy("_file").count().collect()]
+    offsets = df.sparkSession.createDataFrame(_offsets(counts) or [("", 0)],
+                                              "_file string, _offset long")
+    return (tagged.join(F.broadcast(offsets), "_file")
+            .select((F.col("_offset") + F.col("_place")).alias(name), *cols))

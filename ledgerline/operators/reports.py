@@ -70,10 +70,11 @@ def sales_by_brand(orders: DataFrame, products: DataFrame, measure: str = QTY) -
                    "total_sales", "Product_Brand")
 
 
-def avg_purchase_by_product_type(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """``Product_Type, avg_purchase`` = mean quantity per joined order, highest first."""
+def avg_purchase_by_product_type(orders: DataFrame, products: DataFrame,
+                                 measure: str = QTY) -> DataFrame:
+    """``Product_Type, avg_purchase`` = mean ``measure`` per joined order, highest first."""
     return _sorted(_product_rollup(orders, products, "Product_Type",
-                                   F.avg(QTY).alias("avg_purchase")),
+                                   F.avg(measure).alias("avg_purchase")),
                    "avg_purchase", "Product_Type")
 
 
@@ -103,13 +104,14 @@ def revenue_by_segment(orders: DataFrame, customers: DataFrame, measure: str = Q
                    "revenue", "Customer_Segment")
 
 
-def avg_purchase_per_customer(orders: DataFrame) -> DataFrame:
-    """``Customer_ID, avg_purchase`` = mean quantity of the customer's orders (no order implied)."""
-    return orders.groupBy("Customer_ID").agg(F.avg(QTY).alias("avg_purchase"))
+def avg_purchase_per_customer(orders: DataFrame, measure: str = QTY) -> DataFrame:
+    """``Customer_ID, avg_purchase`` = mean ``measure`` of the customer's orders (no order implied)."""
+    return orders.groupBy("Customer_ID").agg(F.avg(measure).alias("avg_purchase"))
 
 
-def top_cities(orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(_customer_rollup(orders, customers, "City", QTY, "total_revenue"),
+def top_cities(orders: DataFrame, customers: DataFrame, k: int = 10,
+               measure: str = QTY) -> DataFrame:
+    return top_k(_customer_rollup(orders, customers, "City", measure, "total_revenue"),
                  "total_revenue", k, ["City"])
 
 
@@ -117,13 +119,14 @@ def top_product_types(orders: DataFrame, products: DataFrame, k: int = 10) -> Da
     return top_k(orders_by_product_type(orders, products), "total_orders", k, ["Product_Type"])
 
 
-def top_brands(orders: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(sales_by_brand(orders, products), "total_sales", k, ["Product_Brand"])
+def top_brands(orders: DataFrame, products: DataFrame, k: int = 10,
+               measure: str = QTY) -> DataFrame:
+    return top_k(sales_by_brand(orders, products, measure), "total_sales", k, ["Product_Brand"])
 
 
-def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest mean quantity per order (null means left out)."""
-    means = avg_purchase_per_customer(orders).where(F.col("avg_purchase").isNotNull())
+def top_customers(orders: DataFrame, k: int = 10, measure: str = QTY) -> DataFrame:
+    """The ``k`` customers with the highest mean ``measure`` per order (null means left out)."""
+    means = avg_purchase_per_customer(orders, measure).where(F.col("avg_purchase").isNotNull())
     return top_k(means, "avg_purchase", k, ["Customer_ID"])
 
 

@@ -15,7 +15,7 @@ from ledgerline.session import fresh_dir
 from ledgerline.sources.catalog import register_views
 from ledgerline.sources.csv import read_csv, write_csv, write_csv_indexed
 from ledgerline.sources.parquet import write_new_parquet
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_gold, read_table, table_path
 
 SILVER_INDEXED_SCHEMA = struct_of([("_c0", WIDE_SCHEMA["Transaction_ID"].dataType)] + WIDE_FIELDS)
 
@@ -30,7 +30,7 @@ def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def fulfilment_dates_job(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
     """``Transaction_ID, sale_date, ship_date, delivery_date`` for every raw line."""
-    raw = L.with_row_key(read_table(spark, folder, "retail_txn"))
+    raw = L.with_stored_row_key(read_table(spark, folder, "retail_txn"))
     sale = parse_sale_date("Date")
     ship, delivery = fulfilment_dates(sale, F.col("Customer_Segment"),
                                       int_draw("delivery", [L.ROW_KEY], 2, seed))
@@ -80,13 +80,15 @@ def split_entities(spark: SparkSession, folder: str, target: str | None = None)
 # Bronze ----------------------------------------------------------------------
 
 def bronze_from_raw(spark: SparkSession, raw: DataFrame, target: str, seed: int = 1) -> DataFrame:
-    """Build bronze from raw lines and write it as CSV (wide table plus three splits).
+    """Build bronze from a stored raw table: ``bronze_txn.parquet``, and CSV of it and its splits.
 
-    The splits are cut from the stored wide table, so they describe exactly
-    what was written.
+    Everything after the first write reads the Parquet table, so the splits
+    describe exactly what was written and no CSV is parsed again.
     """
-    write_csv(L.bronze_wide(raw, seed), f"{target}/wide")
-    stored = read_csv(spark, f"{target}/wide", WIDE_SCHEMA)
+    L.bronze_wide(L.with_stored_row_key(raw), seed).write.mode("overwrite").parquet(
+        table_path(target, "bronze_txn"))
+    stored = read_table(spark, target, "bronze_txn")
+    write_csv(stored, f"{target}/wide")
     for name, split in L.entity_splits(stored).items():
         write_csv(split, f"{target}/{name}")
     return stored
@@ -103,12 +105,12 @@ def build_bronze(spark: SparkSession, folder: str, target: str | None = None,
 
 def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
                        as_of_year: int | None = None) -> DataFrame:
-    """Clean bronze into the four silver CSV tables and write the audit; returns silver wide.
+    """Clean bronze into the four silver tables and write the audit; returns silver wide.
 
-    The distinct splits are computed once and stored (``distinct_splits/``),
-    so their shuffles are not repeated for cleaning and for the audit.  The
-    after-cleaning audit reads the stored CSV tables, so it also checks the
-    round trip.
+    Each table is stored as Parquet (the wide one as ``silver_txn.parquet``)
+    and exported as CSV.  The distinct splits are computed once and stored
+    (``distinct_splits/``), so their shuffles are not repeated for cleaning
+    and for the audit.
     """
     bronze = bronze.select(*WIDE_COLUMNS)
     for name, split in L.entity_splits(bronze).items():
@@ -116,9 +118,12 @@ def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
     splits = {name: spark.read.parquet(f"{target}/distinct_splits/{name}")
               for name in ("customer", "order", "product")}
     after = L.silver_tables(bronze, as_of_year, splits)
+    stored = {}
     for name, df in after.items():
-        write_csv(df, f"{target}/{name}")
-    stored = {name: read_csv(spark, f"{target}/{name}", after[name].schema) for name in after}
+        table = "silver_txn" if name == "wide" else f"silver_{name}"
+        df.write.mode("overwrite").parquet(table_path(target, table))
+        stored[name] = read_table(spark, target, table)
+        write_csv(stored[name], f"{target}/{name}")
     nulls, dups = L.silver_audit({"wide": bronze, **splits}, stored)
     nulls.write.mode("overwrite").parquet(f"{target}/audit_nulls")
     dups.write.mode("overwrite").parquet(f"{target}/audit_duplicates")
@@ -149,28 +154,27 @@ def gold_from_silver(spark: SparkSession, silver: DataFrame, target: str,
                      export: bool = True) -> dict[str, DataFrame]:
     """Write the gold wide table once, derive the other three from what was written.
 
-    Parquet writes fail if a target exists.  Also exports CSV copies and
-    registers the four tables as views.
+    The tables carry the names that the report jobs read, so those run on
+    ``target``.  Parquet writes fail if a target exists.  Also exports CSV
+    copies and registers the four tables as views.
     """
-    write_new_parquet(L.gold_transactions(silver), f"{target}/retail")
-    wide = spark.read.parquet(f"{target}/retail")
-    write_new_parquet(L.gold_orders(wide), f"{target}/orders")
-    write_new_parquet(L.gold_customers(wide), f"{target}/customers")
-    write_new_parquet(L.gold_products(wide), f"{target}/products")
-    tables = {name: spark.read.parquet(f"{target}/{name}")
-              for name in ("retail", "orders", "customers", "products")}
+    write_new_parquet(L.gold_transactions(silver), table_path(target, "gold_retail"))
+    wide = read_table(spark, target, "gold_retail")
+    write_new_parquet(L.gold_orders(wide), table_path(target, "gold_orders"))
+    write_new_parquet(L.gold_customers(wide), table_path(target, "gold_customers"))
+    write_new_parquet(L.gold_products(wide), table_path(target, "gold_products"))
+    tables = read_gold(spark, target)
     if export:
         for name, df in tables.items():
             write_csv(df, f"{target}/csv/{name}")
-    register_views({"df_retail_cleaned": tables["retail"], "df_orders": tables["orders"],
-                    "df_customers": tables["customers"], "df_products": tables["products"]})
+    register_views(tables)
     return tables
 
 
 def build_gold(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Silver → gold Parquet tables, CSV exports and views; returns the gold wide table."""
     target = target or fresh_dir(spark, "gold")
-    return gold_from_silver(spark, read_table(spark, folder, "silver_txn"), target)["retail"]
+    return gold_from_silver(spark, read_table(spark, folder, "silver_txn"), target)["gold_retail"]
 
 
 def _single_gold(spark, folder, target, name, derive):

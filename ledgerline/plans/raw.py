@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.validation import reject_reason
 from ledgerline.operators.merge import read_state, upsert_latest
@@ -32,36 +33,42 @@ def validate(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, reject_reason().alias("reject_reason"))
 
 
-def write_validated(validated: DataFrame, target: str) -> None:
-    """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``."""
-    validated.where(F.col("reject_reason").isNull()).drop("reject_reason") \
-        .write.mode("append").parquet(f"{target}/clean")
-    validated.where(F.col("reject_reason").isNotNull()) \
-        .write.mode("append").parquet(f"{target}/quarantine")
+def write_validated(validated: DataFrame, target: str, batch_id: int = 0) -> None:
+    """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``.
+
+    Each batch owns one partition of both tables; running it again replaces
+    its own lines only.
+    """
+    passed = F.col("reject_reason").isNull()
+    for df, name in ((validated.where(passed).drop("reject_reason"), "clean"),
+                     (validated.where(~passed), "quarantine")):
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{target}/{name}"))
 
 
 def read_validated(spark: SparkSession, target: str) -> DataFrame:
-    clean = spark.read.parquet(f"{target}/clean").withColumn(
-        "reject_reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{target}/quarantine"))
+    """All validated lines of ``target`` with their ``reject_reason``; either table may be empty."""
+    clean = (spark.read.schema(RAW_SCHEMA).parquet(f"{target}/clean").select(*RAW_COLUMNS)
+             .withColumn("reject_reason", F.lit(None).cast("string")))
+    reasoned = StructType([*RAW_SCHEMA.fields, StructField("reject_reason", StringType())])
+    bad = spark.read.schema(reasoned).parquet(f"{target}/quarantine")
+    return clean.unionByName(bad.select(*RAW_COLUMNS, "reject_reason"))
 
 
 def raw_row_validation(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Validate the raw landing table into clean and quarantine tables; returns both, reasoned."""
+    """Validate the raw landing table into clean and quarantine tables; returns both, reasoned.
+
+    Validating into the same ``target`` again replaces the earlier lines.
+    """
     target = target or fresh_dir(spark, "validation")
     write_validated(validate(read_table(spark, folder, "retail_txn")), target)
     return read_validated(spark, target)
 
 
-def merge_latest(spark: SparkSession, state_path: str, batch: DataFrame,
-                 buckets: int | None = None) -> None:
-    """Upsert raw lines into the current-state table keyed by ``Transaction_ID``.
-
-    ``buckets`` sets the layout when the table is created; later merges
-    keep the recorded layout.
-    """
-    upsert_latest(spark, state_path, batch.select(*RAW_COLUMNS), "Transaction_ID", "ingested_at",
-                  buckets)
+def merge_latest(spark: SparkSession, state_path: str, batch: DataFrame) -> None:
+    """Upsert raw lines into the current-state table keyed by ``Transaction_ID``."""
+    upsert_latest(spark, state_path, batch.select(*RAW_COLUMNS), "Transaction_ID", "ingested_at")
 
 
 def latest_txn_merge(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

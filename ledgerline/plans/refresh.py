@@ -14,13 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.layers import bronze_from_raw, gold_from_silver, silver_from_bronze
-from ledgerline.schemas import WIDE_SCHEMA
+from ledgerline.plans.raw import ingest_raw_csv
+from ledgerline.plans.segments import segment_customers
+from ledgerline.plans.storage import gold_report_suite
+from ledgerline.plans.trend import monthly_sales_trend
 from ledgerline.session import fresh_dir
-from ledgerline.sources.csv import read_csv
+from ledgerline.sources.parquet import write_new_parquet
 from ledgerline.sources.paths import path_exists
-from ledgerline.sources.tables import read_table
+from ledgerline.sources.tables import read_table, table_path
 
-LAYERS = ("bronze", "silver", "gold")
+# Each layer and its wide table.
+LAYERS = {"bronze": "bronze_txn", "silver": "silver_txn", "gold": "gold_retail"}
 
 
 def _done(spark: SparkSession, target: str, layer: str) -> str | None:
@@ -54,16 +58,37 @@ def raw_to_gold_refresh(spark: SparkSession, folder: str, target: str | None = N
             if layer == "bronze":
                 bronze_from_raw(spark, read_table(spark, folder, "retail_txn"), attempt, seed)
             elif layer == "silver":
-                bronze = read_csv(spark, f"{_done(spark, target, 'bronze')}/wide", WIDE_SCHEMA)
+                bronze = read_table(spark, _done(spark, target, "bronze"), "bronze_txn")
                 silver_from_bronze(spark, bronze, attempt, as_of_year)
             else:
-                silver = read_csv(spark, f"{_done(spark, target, 'silver')}/wide", WIDE_SCHEMA)
+                silver = read_table(spark, _done(spark, target, "silver"), "silver_txn")
                 gold_from_silver(spark, silver, attempt)
             _mark(spark, target, layer, attempt)
-        if layer == "gold":
-            result = spark.read.parquet(f"{attempt}/retail")
-        else:
-            result = read_csv(spark, f"{attempt}/wide", WIDE_SCHEMA)
+        result = read_table(spark, attempt, LAYERS[layer])
         if stop_after == layer:
             break
     return result
+
+
+def gold_folder(spark: SparkSession, target: str) -> str:
+    """The folder of the gold tables that a refresh of ``target`` completed."""
+    folder = _done(spark, target, "gold")
+    if folder is None:
+        raise FileNotFoundError(f"no completed gold layer under {target}")
+    return folder
+
+
+def raw_csv_to_reports(spark: SparkSession, csv_path: str, target: str | None = None,
+                       as_of_year: int | None = None) -> DataFrame:
+    """Raw CSV files → all layers, sales trend and customer segments → the report suite.
+
+    Everything is written under ``target`` (a fresh folder by default), which
+    must not hold an earlier run; every report reads the gold tables of this run.
+    """
+    target = target or fresh_dir(spark, "reports")
+    write_new_parquet(ingest_raw_csv(spark, csv_path), table_path(target, "retail_txn"))
+    raw_to_gold_refresh(spark, target, target, as_of_year)
+    gold = gold_folder(spark, target)
+    write_new_parquet(monthly_sales_trend(spark, gold), f"{target}/monthly_sales_trend")
+    write_new_parquet(segment_customers(spark, gold), f"{target}/customer_segments")
+    return gold_report_suite(spark, gold)

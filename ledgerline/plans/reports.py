@@ -12,8 +12,8 @@ def _t(spark, folder, *names):
     return [read_table(spark, folder, n) for n in names]
 
 
-def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_category(*_t(spark, folder, "gold_orders", "gold_products"))
+def revenue_by_category(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.revenue_by_category(*_t(spark, folder, "gold_orders", "gold_products"), measure=measure)
 
 
 def money_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,48 +24,55 @@ def orders_by_product_type(spark: SparkSession, folder: str) -> DataFrame:
     return R.orders_by_product_type(*_t(spark, folder, "gold_orders", "gold_products"))
 
 
-def sales_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sales_by_brand(*_t(spark, folder, "gold_orders", "gold_products"))
+def sales_by_brand(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.sales_by_brand(*_t(spark, folder, "gold_orders", "gold_products"), measure=measure)
 
 
-def avg_purchase_by_product_type(spark: SparkSession, folder: str) -> DataFrame:
-    return R.avg_purchase_by_product_type(*_t(spark, folder, "gold_orders", "gold_products"))
+def avg_purchase_by_product_type(spark: SparkSession, folder: str,
+                                 measure: str = R.QTY) -> DataFrame:
+    return R.avg_purchase_by_product_type(*_t(spark, folder, "gold_orders", "gold_products"), measure=measure)
 
 
-def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_seasonality(*_t(spark, folder, "gold_orders"))
+def monthly_seasonality(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.monthly_seasonality(*_t(spark, folder, "gold_orders"), measure=measure)
 
 
 def payment_method_usage(spark: SparkSession, folder: str) -> DataFrame:
     return R.payment_method_usage(*_t(spark, folder, "gold_orders"))
 
 
-def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_city(*_t(spark, folder, "gold_orders", "gold_customers"))
+def revenue_by_city(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.revenue_by_city(*_t(spark, folder, "gold_orders", "gold_customers"), measure=measure)
 
 
-def revenue_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_segment(*_t(spark, folder, "gold_orders", "gold_customers"))
+def revenue_by_segment(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.revenue_by_segment(*_t(spark, folder, "gold_orders", "gold_customers"), measure=measure)
 
 
-def avg_purchase_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return R.avg_purchase_per_customer(*_t(spark, folder, "gold_orders"))
+def avg_purchase_per_customer(spark: SparkSession, folder: str, measure: str = R.QTY) -> DataFrame:
+    return R.avg_purchase_per_customer(*_t(spark, folder, "gold_orders"), measure=measure)
 
 
-def top_cities(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return R.top_cities(*_t(spark, folder, "gold_orders", "gold_customers"), k=k)
+def top_cities(spark: SparkSession, folder: str, k: int = 10,
+               measure: str = R.QTY) -> DataFrame:
+    return R.top_cities(*_t(spark, folder, "gold_orders", "gold_customers"), k=k,
+                        measure=measure)
 
 
 def top_product_types(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return R.top_product_types(*_t(spark, folder, "gold_orders", "gold_products"), k=k)
 
 
-def top_brands(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return R.top_brands(*_t(spark, folder, "gold_orders", "gold_products"), k=k)
+def top_brands(spark: SparkSession, folder: str, k: int = 10,
+               measure: str = R.QTY) -> DataFrame:
+    return R.top_brands(*_t(spark, folder, "gold_orders", "gold_products"), k=k,
+                        measure=measure)
 
 
-def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return R.top_customers(*_t(spark, folder, "gold_orders"), k=k)
+def top_customers(spark: SparkSession, folder: str, k: int = 10,
+                  measure: str = R.QTY) -> DataFrame:
+    return R.top_customers(*_t(spark, folder, "gold_orders"), k=k,
+                           measure=measure)
 
 
 def customers_in_country(spark: SparkSession, folder: str, country: str = "USA") -> DataFrame:

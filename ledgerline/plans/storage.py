@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from ledgerline.plans import reports
 from ledgerline.session import fresh_dir
@@ -90,20 +91,39 @@ GOLD_REPORTS = (
     reports.avg_purchase_by_product_type,
 )
 
+# Reports of a few rows (one per category, city, month name and the like) with a fixed order.
+SORTED_REPORTS = tuple(r for r in GOLD_REPORTS if r not in (
+    reports.customers_in_country, reports.segment_customer_orders,
+    reports.avg_purchase_per_customer))
+
+SUITE_COLUMNS = (
+    "report", "position", "Customer_ID", "customer_name", "City", "State", "Country", "Age",
+    "Gender", "Income", "Customer_Segment", "product_id", "product_name", "order_date",
+    "order_total_purchases", "Product_Category", "Product_Type", "Product_Brand", "order_month",
+    "payment_method", "total_revenue", "total_sales", "revenue", "avg_purchase",
+    "payment_count", "total_orders",
+)
+
 
 def gold_report_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the eleven gold reports as ``report, result``, with the gold views registered.
+    """Every row of the eleven gold reports, with the gold views registered.
 
-    ``result`` holds all columns of the report's row as JSON.
+    ``report`` names the report and ``position`` is the row's place in a
+    sorted report (null where a report has no order); then come the columns
+    of all reports, null where a report lacks one.
     """
     register_views(read_gold(spark, folder))
-    stacked = None
+    parts = []
     for report in GOLD_REPORTS:
         part = report(spark, folder)
-        part = part.select(F.lit(report.__name__).alias("report"),
-                           F.to_json(F.struct(*part.columns), {"ignoreNullFields": "false"}).alias("result"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    return stacked
+        place = F.lit(None).cast("bigint")
+        if report in SORTED_REPORTS:
+            measure, key = part.columns[-1], part.columns[0]
+            place = F.row_number().over(
+                Window.orderBy(F.desc_nulls_last(measure), F.asc(key))).cast("bigint")
+        parts.append(part.select(F.lit(report.__name__).alias("report"), place.alias("position"), "*"))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.select(*SUITE_COLUMNS)
 
 
 # Reference SQL (DuckDB, over views named as the stored tables) ----------------

@@ -16,12 +16,14 @@ def file_manifest(spark: SparkSession, name: str, path: str) -> DataFrame:
     """
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                .option("recursiveFileLookup", "true").load(path)
-               .select(F.col("path").alias("_path"), F.col("length").alias("file_size")))
+               .select(F.col("_metadata.file_path").alias("_path"),
+                       F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_size").alias("file_size")))
     counts = (spark.read.parquet(path).select(F.col("_metadata.file_path").alias("_path"))
               .groupBy("_path").agg(F.count(F.lit(1)).alias("rows")))
     return (listing.join(counts, "_path", "left")
             .select(F.lit(name).alias("table"),
-                    F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+                    "file_name",
                     F.col("file_size").cast("bigint"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 

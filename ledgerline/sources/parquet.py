@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.paths import rename
+from ledgerline.sources.paths import list_names, path_exists, rename
 
 
 def write_new_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -23,6 +24,16 @@ def overwrite_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def restore_replaced(spark: SparkSession, path: str) -> None:
+    """Move the old table back to ``path`` if a rewrite stopped between its two renames."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if path_exists(spark, path) or not path_exists(spark, parent or "."):
+        return
+    aside = [n for n in list_names(spark, parent or ".") if n.startswith(f"{name}.replaced-")]
+    if aside:
+        rename(spark, f"{parent}/{max(aside)}" if parent else max(aside), path)
+
+
 def rewrite_in_place(spark: SparkSession, path: str,
                      transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``transform`` to the Parquet table at ``path`` and store the result there.
@@ -33,10 +44,13 @@ def rewrite_in_place(spark: SparkSession, path: str,
     ``path``; only then is the old table moved aside to
     ``<path>.replaced-<id>`` and the staged one moved in.  If the
     transformation or the write fails, ``path`` is untouched.  The moved-
-    aside copy is kept for the owner to remove.  On object stores a
+    aside copy is kept for the owner to remove.  A run that finds no table at
+    ``path`` first restores the newest copy, so a rewrite that was stopped
+    between the two moves can simply be run again.  On object stores a
     rename is a copy, not an atomic step.
     """
-    run_id = uuid.uuid4().hex[:12]
+    restore_replaced(spark, path)
+    run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
     staging = f"{path.rstrip('/')}.staging-{run_id}"
     transform(spark.read.parquet(path)).write.mode("errorifexists").parquet(staging)
     aside = f"{path.rstrip('/')}.replaced-{run_id}"

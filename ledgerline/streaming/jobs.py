@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import month_start, parse_sale_date
 from ledgerline.functions.validation import reject_reason
-from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
+from ledgerline.operators.layers import ROW_KEY, enrich, with_stored_row_key
 from ledgerline.operators.merge import upsert_latest
+from ledgerline.plans.raw import write_validated
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.sources.paths import path_exists
 
@@ -20,10 +21,14 @@ ARRIVAL_MONTH = "arrival_month"
 
 def raw_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw landing files under ``source`` as a stream, under the declared raw schema."""
+    return _landing_files(spark, source, files_per_batch).select(*RAW_COLUMNS)
+
+
+def _landing_files(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source).select(*RAW_COLUMNS)
+    return reader.parquet(source)
 
 
 def _trigger(writer, once: bool):
@@ -95,34 +100,18 @@ def read_landing(spark: SparkSession, target: str) -> DataFrame:
 
 # Validation -----------------------------------------------------------------
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    # Each batch owns one partition; a replayed batch replaces its own output.
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
 def validate_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                     files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
     """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``."""
     checked = raw_stream(spark, source, files_per_batch).withColumn("reject_reason", reject_reason())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                     f"{target}/clean", batch_id)
-        _write_batch(batch.where(F.col("reject_reason").isNotNull()),
-                     f"{target}/quarantine", batch_id)
+        write_validated(batch, target, batch_id)
 
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, once).start(), once)
 
 
-def read_validated_stream(spark: SparkSession, target: str) -> DataFrame:
-    clean = (spark.read.schema(RAW_SCHEMA).parquet(f"{target}/clean").select(*RAW_COLUMNS)
-             .withColumn("reject_reason", F.lit(None).cast("string")))
-    bad = spark.read.parquet(f"{target}/quarantine").select(*RAW_COLUMNS, "reject_reason")
-    return clean.unionByName(bad)
-
-
 # Bronze enrichment ------------------------------------------------------------
 
 ENRICHED_COLUMNS = ["Transaction_ID", "ingested_at", "sale_date", "Ship_Date", "Delivery_Date",
@@ -134,10 +123,10 @@ def enrich_stream(spark: SparkSession, source: str, target: str, checkpoint: str
                   seed: int = 1) -> StreamingQuery:
     """Append each arriving line with its sale date, fulfilment dates and product id.
 
-    The draws hash the line's content, so a replayed batch writes the
+    The draws hash the line's place in its file, so a replayed batch writes the
     same values; the file sink commits each batch once.
     """
-    lines = with_row_key(raw_stream(spark, source, files_per_batch), RAW_COLUMNS)
+    lines = with_stored_row_key(_landing_files(spark, source, files_per_batch))
     enriched = enrich(lines.withColumn("sale_date", parse_sale_date("Date")), seed,
                       date_col="sale_date").drop(ROW_KEY)
     writer = (enriched.select(*ENRICHED_COLUMNS).writeStream.format("parquet")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import datetime as dt
 
 import pytest
@@ -13,7 +12,10 @@ from ledgerline.operators.layers import clean
 from ledgerline.operators.merge import read_state
 from ledgerline.plans import layers, profiles, raw, refresh, reports, segments, storage
 from ledgerline.schemas import RAW_COLUMNS, WIDE_COLUMNS
+from ledgerline.sources.csv import write_csv
+from ledgerline.sources.manifest import file_manifest
 from ledgerline.sources.tables import read_table
+from tests.frames import compare
 
 
 def test_report_totals_equal_order_totals(spark, sf001):
@@ -72,8 +74,8 @@ def test_merge_is_idempotent_and_batch_free(spark, sf001, scratch):
     first, second = retail.where(t < cut), retail.where(t >= cut)
     whole, parts = f"{scratch}/whole", f"{scratch}/parts"
     raw.merge_latest(spark, whole, retail)
-    raw.merge_latest(spark, parts, first, buckets=8)
-    raw.merge_latest(spark, parts, second, buckets=64)
+    raw.merge_latest(spark, parts, first)
+    raw.merge_latest(spark, parts, second)
     raw.merge_latest(spark, parts, first)
 
     def rows(path):
@@ -82,6 +84,73 @@ def test_merge_is_idempotent_and_batch_free(spark, sf001, scratch):
     assert rows(whole) == rows(parts)
 
 
+def test_merge_takes_null_keys_and_survives_a_stop_before_the_switch(spark, sf001, scratch):
+    retail = read_table(spark, sf001, "retail_txn")
+    raw.merge_latest(spark, scratch, retail.withColumn("Transaction_ID", F.lit(None).cast("bigint")))
+    assert read_state(spark, scratch).count() == 0
+    raw.merge_latest(spark, scratch, retail)
+    keys = retail.where("Transaction_ID is not null").select("Transaction_ID").distinct().count()
+    # What a merge leaves behind when it stops after its write.
+    retail.limit(5).write.parquet(f"{scratch}/part-unlisted")
+    assert read_state(spark, scratch).count() == keys
+    raw.merge_latest(spark, scratch, retail.limit(5))
+    assert read_state(spark, scratch).count() == keys
+
+
+def test_validation_of_clean_lines_only_and_again(spark, sf001, scratch):
+    folder = f"{scratch}/in put"
+    clean_lines = raw.validate(read_table(spark, sf001, "retail_txn")).where("reject_reason is null")
+    clean_lines.drop("reject_reason").write.parquet(f"{folder}/retail_txn.parquet")
+    for _ in range(2):
+        out = raw.raw_row_validation(spark, folder, f"{scratch}/out")
+        assert out.count() == clean_lines.count()
+
+
+def test_manifest_counts_rows_under_a_path_with_a_space(spark, scratch):
+    path = f"{scratch}/a table"
+    spark.range(100).repartition(3).write.parquet(path)
+    assert file_manifest(spark, "t", path).agg(F.sum("rows")).first()[0] == 100
+
+
+def test_copies_of_a_line_draw_their_own_lags(spark, sf001, scratch):
+    line = (read_table(spark, sf001, "retail_txn")
+            .where("Customer_Segment = 'Regular' and Date = '1/5/2024'").limit(1))
+    line = line if line.count() else read_table(spark, sf001, "retail_txn").where(
+        "Customer_Segment = 'Regular' and Date rlike '^[0-9]+/[0-9]+/2024$' and Year = 2024").limit(1)
+    line.crossJoin(spark.range(1000)).drop("id").write.parquet(f"{scratch}/retail_txn.parquet")
+    out = layers.fulfilment_dates_job(spark, scratch)
+    share = out.where("datediff(delivery_date, ship_date) = 2").count() / 1000
+    assert 0.4 < share < 0.6
+
+
+def test_export_positions_follow_file_order(spark, sf001, scratch):
+    bronze = read_table(spark, sf001, "bronze_txn").where("Transaction_ID is not null")
+    path = f"{scratch}/bronze_txn.parquet"
+    for name, rows in (("a", 10), ("b", 300), ("c", 2000)):
+        bronze.limit(rows).withColumn("part", F.lit(name)).coalesce(1).write.mode("append") \
+            .partitionBy("part").parquet(path)
+    out = layers.silver_csv_export_indexed(spark, scratch)
+    want = []
+    for name in "abc":
+        want += spark.read.parquet(f"{path}/part={name}").select(*WIDE_COLUMNS).collect()
+    got = out.collect()
+    assert len(got) == len({r[0] for r in got}) > 0
+    assert all(want[r[0]].Transaction_ID == r.Transaction_ID for r in got)
+
+
+def test_raw_csv_reaches_the_reports(spark, sf001, scratch):
+    write_csv(read_table(spark, sf001, "retail_txn"), f"{scratch}/csv")
+    suite = refresh.raw_csv_to_reports(spark, f"{scratch}/csv", f"{scratch}/out", as_of_year=2025)
+    gold = refresh.gold_folder(spark, f"{scratch}/out")
+    orders = read_table(spark, gold, "gold_orders").count()
+    sums = {r.report: r for r in suite.groupBy("report").agg(
+        F.sum("payment_count").alias("payments"), F.sum("total_revenue").alias("revenue"),
+        F.sum("total_sales").alias("sales"), F.sum("total_orders").alias("orders")).collect()}
+    assert sums["payment_method_usage"].payments == sums["orders_by_product_type"].orders == orders > 0
+    assert sums["revenue_by_category"].revenue == sums["revenue_by_city"].revenue \
+        == sums["monthly_seasonality"].sales
+
+
 def test_manifest_rows_add_up(spark, sf001):
     man = storage.layer_manifest(spark, sf001)
     for r in man.groupBy("table").agg(F.sum("rows").alias("rows")).collect():
@@ -226,11 +295,12 @@ def test_silver_audit_agrees_with_direct_counts(spark, sf001, scratch):
 def test_report_suite_holds_every_column_of_every_report(spark, sf001):
     suite = {}
     for row in storage.gold_report_suite(spark, sf001).collect():
-        suite.setdefault(row.report, []).append(json.loads(row.result))
+        suite.setdefault(row.report, []).append(row)
     assert set(suite) == {job.__name__ for job in storage.GOLD_REPORTS}
     for job in storage.GOLD_REPORTS:
         want = job(spark, sf001)
-        assert len(suite[job.__name__]) == want.count(), job.__name__
-        assert all(list(r) == want.columns for r in suite[job.__name__]), job.__name__
-    totals = {r.Product_Category: r[1] for r in reports.revenue_by_category(spark, sf001).collect()}
-    assert {list(r.values())[0]: list(r.values())[1] for r in suite["revenue_by_category"]} == totals
+        got = [tuple(row[c] for c in want.columns) for row in suite[job.__name__]]
+        assert compare(got, [tuple(r) for r in want.collect()]) == [], job.__name__
+    ranked = sorted(suite["revenue_by_category"], key=lambda r: r.position)
+    assert [r.position for r in ranked] == list(range(1, len(ranked) + 1))
+    assert [r.total_revenue for r in ranked] == sorted((r.total_revenue for r in ranked), reverse=True)

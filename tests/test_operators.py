@@ -86,6 +86,19 @@ def test_resample_share_never_drawn(spark):
     assert abs((m - drawn) / m - math.exp(-1.4)) < 0.02
 
 
+def test_resample_reaches_any_row_under_any_settings(spark):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    draws = []
+    for partitions in ("8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        draws.append({r.draw_id: r.k for r in resample(df.repartition(5), 1.4).collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert draws[0] == draws[1]
+    early = [draws[0][i] for i in range(1000)]
+    assert min(early) < 100 and max(early) > 4900 and abs(sum(early) / 1000 - 2500) < 200
+
+
 def test_ordinal_is_dense_and_ordered(spark):
     df = spark.range(5000).select((F.col("id") * 7 % 5003).alias("k")).repartition(7)
     rows = with_ordinal(df, ["k"], "i").collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerline.operators.merge import read_state
-from ledgerline.plans.raw import validate
+from ledgerline.plans.raw import read_validated, validate
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.streaming import jobs as S
 
@@ -84,7 +84,7 @@ def test_monthly_totals_take_late_lines(spark, scratch):
 def test_validation_matches_the_batch_rules(spark, scratch):
     target = run_twice(spark, scratch, S.validate_stream)
     streamed = sorted((r.Transaction_ID, r.Order_Status, r.reject_reason)
-                      for r in S.read_validated_stream(spark, target).collect())
+                      for r in read_validated(spark, target).collect())
     batch = validate(spark.createDataFrame(BATCH_1 + BATCH_2, RAW_SCHEMA))
     want = sorted((r.Transaction_ID, r.Order_Status, r.reject_reason) for r in batch.collect())
     assert streamed == want
