@@ -275,18 +275,20 @@ def train(pages: DataFrame, work: Workspace, training_pages: int = TRAINING_PAGE
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
-                 training_pages: int = TRAINING_PAGES) -> DataFrame:
-    """Per row: ``id_col, text``, the page's main text.
+                 training_pages: int = TRAINING_PAGES, url_col: str | None = None) -> DataFrame:
+    """Per row: ``id_col``, ``url_col`` if given, and ``text``, the page's main text.
 
     White space inside a block is one space, blocks are joined in page order
     by a line break.  A null or empty page, or one without main text, has an
     empty text.  Ids may be null or repeat; other columns are not read.
     """
     work = Workspace(pages.sparkSession, "html-extraction")
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
-    schema = pa.schema([("id", pa.int64()), ("text", pa.string())])
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(html_col), F.lit("")).alias("html"),
+                        (F.col(url_col) if url_col else F.lit(None)).cast("string").alias("url"))
+    schema = pa.schema([("id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+    names = [F.col("id").alias(id_col)] + ([F.col("url").alias(url_col)] if url_col else [])
     if rows.where(F.length("html") > 0).isEmpty():
-        return rows.select(F.col("id").alias(id_col), F.lit("").alias("text"))
+        return rows.select(*names, F.lit("").alias("text"))
     booster = pages.sparkSession.sparkContext.broadcast(train(rows.select("html"), work, training_pages))
 
     def run(batches):
@@ -298,6 +300,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
                 ends = np.cumsum([len(nodes) for nodes, _ in parsed])[:-1]
                 found = [blocks(nodes, texts, decode(nodes, part))
                          for (nodes, texts), part in zip(parsed, np.split(odds, ends))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], schema=schema)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2).cast(pa.string()),
+                                                  pa.array(found, pa.string())], schema=schema)
 
-    return rows.mapInArrow(run, "id long, text string").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, "id long, url string, text string").select(*names, "text")

@@ -79,6 +79,5 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL and main text."""
-    pages = read_table(spark, folder, "pages")
-    texts = html_extraction.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
-    return pages.select("page_id", "url").join(texts, "page_id")
+    texts = html_extraction.extract_text(read_table(spark, folder, "pages"), url_col="url")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
