@@ -30,6 +30,8 @@ LEAF_VECTORS = 2000
 #: Leaves a query sees, as a multiple of those of one tree.  Vectors without clusters need this
 #: much for a recall over 0.9; clustered ones far less.
 SEARCH_SHARE = 1.0
+#: A query sees at least so many leaves: trees of few leaves lead it less well to the near ones.
+LEAST_LEAVES = 16
 SAMPLE_VECTORS = 1 << 16
 BLOCK_VECTORS = 4096
 
@@ -146,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     leaf_size = max(2, LEAF_VECTORS * len(sample) // count)
     forest = spark.sparkContext.broadcast([grow(sample, leaf_size, random) for _ in range(trees)])
 
-    leaves = math.ceil(share * max(len(t.cuts) + 1 for t in forest.value))
+    leaves = max(LEAST_LEAVES, math.ceil(share * max(len(t.cuts) + 1 for t in forest.value)))
 
     def file(batches):
         for batch in batches:

@@ -155,6 +155,17 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
         assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == want
 
 
+@pytest.mark.parametrize("n", [3000, 6000, 12000])
+def test_neighbours_of_unclustered_vectors_are_found(spark, n):
+    vectors = np.random.default_rng(5).normal(size=(n, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    step = n // 100
+    found = {(r.query_id, r.vec_id) for r in vector_search.nearest_neighbours(df, F.col("vec_id") % step == 0).collect()}
+    want = {(q, int(i)) for q in range(0, n, step)
+            for i in [i for i in np.argsort(-(vectors @ vectors[q]))[:21] if i != q][:20]}
+    assert len(found & want) >= 0.95 * len(want)
+
+
 def test_labellers_reject_junk(spark):
     good = [(i, sentence(i, 60).capitalize() + ".") for i in range(200)]
     junk = [(200 + i, " ".join(f"{w.upper()}!!" for w in sentence(i, 60).split())) for i in range(20)]
