@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.work import Workspace, broadcast_if_small
+from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 8
@@ -75,11 +75,12 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another, larger id also carries.
+    """``docs`` with one row of each text, of the largest id.
 
-    All columns stay as they are; rows with a null id stay too.
+    Rows may share an id or have none; all columns stay as they are.
     """
     work = Workspace(docs.sparkSession, "exact-dedup-drop")
-    dropped = work.save(copy_groups(docs, id_col, text_col).where("NOT kept")
-                        .select(F.col(id_col)).distinct(), "dropped")
-    return docs.join(broadcast_if_small(dropped, dropped.count(), 40), id_col, "left_anti")
+    keyed = work.with_row_key(docs)
+    rows = keyed.select(F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row")).alias("id"), text_col)
+    dropped = work.save(copy_groups(rows, "id", text_col).where("NOT kept").select(F.col("id.row").alias(ROW)), "dropped")
+    return without_rows(keyed, dropped)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.words import mix, shingle_sets
-from ledgerline.llm.work import Workspace, broadcast_if_small
+from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
 
 MIN_PERCENT = 80
 WIDTH = 5
@@ -257,9 +257,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          width: int = WIDTH, percent: int = MIN_PERCENT) -> DataFrame:
-    """``docs`` with one document, the one of the smallest id, of each group of near duplicates."""
+    """``docs`` with one row, of the smallest id, of each group of near duplicates.
+
+    Rows may share an id; one without an id stays only if its whole group has none.
+    """
     work = Workspace(docs.sparkSession, "near-duplicates-drop")
-    dropped = work.save(near_duplicates(docs, id_col, text_col, width, percent)
-                        .where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(),
-                        "dropped")
-    return docs.join(broadcast_if_small(dropped, dropped.count(), 40), id_col, "left_anti")
+    keyed = work.with_row_key(docs)
+    groups = work.save(near_duplicates(keyed, ROW, text_col, width, percent).select(ROW, "component_id"), "groups")
+    shared = groups.where(F.col(ROW) != F.col("component_id")).select("component_id").distinct()
+    shared = work.save(shared, "shared")
+    members = work.save(
+        groups.join(broadcast_if_small(shared, shared.count(), 40), "component_id", "left_semi")
+        .join(keyed.select(ROW, F.col(id_col).alias("id")), ROW), "members")
+    first = F.struct(F.col("id").isNull(), "id", ROW)
+    stays = work.save(members.groupBy("component_id").agg(F.min(first)[ROW].alias(ROW)).select(ROW), "stays")
+    dropped = work.save(members.select(ROW).join(broadcast_if_small(stays, stays.count(), 40), ROW, "left_anti"), "dropped")
+    return without_rows(keyed, dropped)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, chunks, mix
-from ledgerline.llm.work import Workspace, broadcast_if_small
+from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
 
 #: Trait, then the shares up to which it is good and from which it is bad.
 LABELLERS = (
@@ -229,9 +229,12 @@ def _scores(texts: DataFrame, weights: np.ndarray, intercept: float, posterior:
     return texts.mapInArrow(run, "id long, score double, label_posterior double, kept boolean")
 
 
-def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that the scorer rejects; rows with a null id stay."""
+def keep_good(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows that the scorer rejects.
+
+    Every row is judged by its own text, whatever its id.
+    """
     work = Workspace(docs.sparkSession, "quality-filter")
-    rejected = work.save(score_documents(docs, id_col, text_col, **options)
-                         .where("NOT kept").select(id_col).distinct(), "rejected")
-    return docs.join(broadcast_if_small(rejected, rejected.count(), 40), id_col, "left_anti")
+    keyed = work.with_row_key(docs)
+    rejected = work.save(score_documents(keyed, ROW, text_col, **options).where("NOT kept").select(ROW), "rejected")
+    return without_rows(keyed, rejected)

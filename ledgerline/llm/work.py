@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import fresh_dir
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+ROW = "_row_key"
 
 
 class Workspace:
@@ -28,6 +29,15 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def with_row_key(self, df: DataFrame) -> DataFrame:
+        """``df``, written with a number of its own for every row in column ``ROW``."""
+        return self.save(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` without its row keys and without the rows whose keys the written table ``dropped`` holds."""
+    return keyed.join(broadcast_if_small(dropped, dropped.count(), 40), ROW, "left_anti").drop(ROW)
+
 
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int,
                        limit: int = BROADCAST_BYTES) -> DataFrame:

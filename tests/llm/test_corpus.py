@@ -45,6 +45,27 @@ def test_exact_copies_share_the_largest_id(docs):
     assert exact_dedup.copy_groups(docs.limit(0)).count() == 0
 
 
+def test_rows_are_kept_or_dropped_by_themselves(spark):
+    base, other = sentence(1, 120), sentence(7, 120)
+    junk = " ".join(f"{w.upper()}!!" for w in sentence(3, 60).split())
+    clean = [(100 + i, sentence(100 + i, 60).capitalize() + ".") for i in range(100)]
+    spoilt = [(300 + i, " ".join(f"{w.upper()}!!" for w in sentence(i, 60).split())) for i in range(20)]
+
+    def table(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    repeated = [(1, base), (1, base), (1, other), (2, base), (2, base), (None, base), (None, "x"), (None, "x")]
+    want = sorted([(1, other), (2, base), (None, "x")], key=str)
+    assert left(exact_dedup.drop_copies(table(repeated))) == want
+    near = [(5, base + " more"), (5, base + " more"), (4, base), (4, other), (None, base), (None, other), (None, "x"), (None, "x")]
+    assert left(jaccard_join.drop_near_duplicates(table(near))) == sorted([(4, base), (4, other), (None, "x")], key=str)
+    mixed = [(1, clean[0][1]), (1, junk), (None, junk), (None, clean[1][1])]
+    assert left(quality.keep_good(table(clean + spoilt + mixed))) == sorted([*clean, mixed[0], mixed[3]], key=str)
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {}
     for r in docs.collect():
