@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_model import END, train
+from ledgerline.llm.byte_model import END, CodeValues, code_logs, common_sums, count_codes
 from ledgerline.llm.words import LOWER
 from ledgerline.llm.work import Workspace
 
@@ -71,7 +71,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text_col).cast("binary").alias("body"))
     training = rows.where("NOT held_out").select("body")
-    model = spark.sparkContext.broadcast(train(training, _bodies, work))
+    codes = work.save(count_codes(rows.select("body", F.col("held_out").cast("int").alias("kind")), _bodies), "codes")
+    values = CodeValues(work.save(code_logs(codes), "logs"))
+    common_codes = values.common
     vocabulary = work.save(word_counts(training), "vocabulary")
     total, size = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     least = total / COMMON_SHARE
@@ -79,7 +81,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         bytes(r["word"]): math.log10(r["count"] + 1) for r in vocabulary.where(F.col("count") >= least).collect()})
     schema = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("held_out", pa.bool_()),
                         ("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common_logs", pa.float64()),
-                        ("n_bytes", pa.int64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary()))])
+                        ("n_bytes", pa.int64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary())),
+                        ("codes", pa.list_(pa.int64()))])
 
     def run(batches):
         row, known = TaskContext.get().partitionId() << 40, common.value
@@ -91,23 +94,25 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 rare = [[w for w in words if w not in known] for words in split]
                 logs = [math.fsum([known[w] for w in words if w in known]) for words in split]
                 sizes = list(map(len, split))
+                score, codes = common_sums(common_codes.value, bodies)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(row, row + len(split)), pa.int64()), batch.column(0), batch.column(1),
                      pa.array(sizes, pa.int64()), pa.array([n - len(r) for n, r in zip(sizes, rare)], pa.int64()),
                      pa.array(logs, pa.float64()), pa.array([len(b) + 1 for b in bodies], pa.int64()),
-                     pa.array(model.value.score(bodies)), pa.array(rare, schema[8].type)], schema=schema)
+                     pa.array(score), pa.array(rare, schema[8].type), codes], schema=schema)
                 row += len(split)
 
     scored = work.save(rows.select("id", "held_out", "body").mapInArrow(
         run, "row long, id long, held_out boolean, n_tokens long, n_common long, common_logs double, "
-             "n_bytes long, score double, rare array<binary>"), "scored")
+             "n_bytes long, score double, rare array<binary>, codes array<long>"), "scored")
     rest = (scored.select("row", F.explode("rare").alias("word"))
             .join(vocabulary.where(F.col("count") < least), "word")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs")))
     unseen = math.log10(total + size + 1)
-    return scored.drop("rare").join(rest, "row", "left").select(
+    score = F.col("score") + F.coalesce("rest", F.lit(0.0))
+    return scored.drop("rare", "codes").join(rest, "row", "left").join(values.rest(scored), "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("common_logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * unseen).alias("base_score"),
-        "score", (-F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
+        score.alias("score"), (-score / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))

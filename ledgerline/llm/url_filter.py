@@ -13,10 +13,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.byte_model import train
+from ledgerline.llm.byte_model import CodeValues, code_logs, common_sums, count_codes
 from ledgerline.llm.work import Workspace
 
 #: Words whose presence in a host name marks a URL as rejected when the models are trained.
@@ -88,22 +89,28 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     body = F.concat_ws("", "host", "path").cast("binary")
     rows = rows.withColumn("accepted", accepted).withColumn("body", body).withColumn(
         "calibrates", F.crc32(body) % CALIBRATION_SHARE == 0)
-    spark = pages.sparkSession
-    accepted, rejected = (
-        spark.sparkContext.broadcast(train(
-            rows.where((F.col("accepted") == kind) & ~F.col("calibrates")).select("body"), _urls, work))
-        for kind in (True, False))
-    schema = pa.schema([("ratio", pa.float64())])
+    kind = F.when(F.col("calibrates"), 2).when(F.col("accepted"), 0).otherwise(1)
+    codes = work.save(count_codes(rows.select("body", kind.alias("kind")), _urls, 2), "codes")
+    values = CodeValues(work.save(code_logs(codes, (1, -1)), "logs"))
+    common = values.common
+    added = [pa.field("row", pa.int64()), pa.field("sum", pa.float64()), pa.field("size", pa.int64()),
+             pa.field("codes", pa.list_(pa.int64()))]
 
     def run(batches):
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             urls = _urls(batch.column(batch.schema.get_field_index("body")).to_pylist())
-            ratio = (accepted.value.score(urls) - rejected.value.score(urls)) / np.array([len(u) + 1 for u in urls])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ratio)],
-                                             schema=batch.schema.append(schema[0]))
+            sums, others = common_sums(common.value, urls)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(range(row, row + len(urls)), pa.int64()), pa.array(sums),
+                 pa.array([len(u) + 1 for u in urls], pa.int64()), others], schema=pa.schema([*batch.schema, *added]))
+            row += len(urls)
 
+    rows = rows.drop("url")
     fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    scored = work.save(rows.drop("url").mapInArrow(run, fields.replace("url string, ", "") + ", ratio double"), "scored")
+    summed = work.save(rows.mapInArrow(run, fields + ", row long, sum double, size long, codes array<long>"), "summed")
+    ratio = (F.col("sum") + F.coalesce("rest", F.lit(0.0))) / F.col("size")
+    scored = work.save(summed.drop("codes").join(values.rest(summed), "row", "left").withColumn("ratio", ratio), "scored")
     bin_ = F.greatest(F.lit(0), F.least(F.lit(BINS), F.floor(F.col("ratio") * (BINS / 4) + BINS / 2))).cast("int")
     sums = (scored.where("calibrates").groupBy(bin_.alias("bin"), "accepted").count())
     cut = _cut([tuple(r) for r in sums.collect()])

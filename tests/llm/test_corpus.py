@@ -123,15 +123,40 @@ def test_model_scores_beat_nothing_known_and_count_tokens(docs):
     assert got[13].bits_per_byte < 3 and all(r.score < 0 for r in got.values())
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    random = np.random.default_rng(11)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    words = ["".join(random.choice(letters, 6)) for _ in range(3000)]
+    rare = " ".join("".join(random.choice(letters, 9)) for _ in range(40))  # made up for the test
+    rows = [(i, " ".join(random.choice(words, 3000))) for i in range(300)] + [(1000, rare), (1001, rare), (1002, rare)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in ppm_scoring.score_documents(df, F.col("doc_id") == 1002).collect()}
+    assert got[1002].bits_per_byte < 1
+
+
+def test_scores_do_not_depend_on_which_codes_are_joined(docs, monkeypatch):
+    from ledgerline.llm import byte_model
+
+    def scores():
+        return {r.doc_id: r.score for r in ppm_scoring.score_documents(docs, F.col("doc_id") % 3 == 0).collect()}
+
+    looked_up = scores()
+    monkeypatch.setattr(byte_model, "COMMON_CODES", 50)
+    assert scores() == pytest.approx(looked_up)
+
+
 def test_byte_probabilities_sum_to_one(docs, spark):
-    from ledgerline.llm.byte_model import train
+    from ledgerline.llm.byte_model import code_logs, count_codes
     from ledgerline.llm.work import Workspace
 
-    texts = docs.select(F.col("text").cast("binary"))
-    model = train(texts, ppm_scoring._bodies, Workspace(spark, "test"))
-    for context in (b"the qu", b"zzzzzz", b"\n\n\n\n\n\n"):
-        codes = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs((10 ** model.log_probability(codes)).sum() - 1) < 1e-3
+    texts = docs.select(F.col("text").cast("binary"), F.lit(0).alias("kind"))
+    codes = [[int.from_bytes(context + bytes([b]), "big") for b in range(256)]
+             for context in (b"the qu", b"zzzzzz", b"\n\n\n\n\n\n")]
+    asked = spark.createDataFrame([(c, 1, 0) for some in codes for c in some], "code long, uses long, known_0 long")
+    counted = Workspace(spark, "test").save(count_codes(texts, ppm_scoring._bodies).unionByName(asked), "codes")
+    logs = {r["code"]: r["log"] for r in code_logs(counted).collect()}
+    for some in codes:
+        assert abs(sum(10 ** logs[c] for c in some) - 1) < 1e-3
 
 
 def test_chat_layouts_reach_the_same_turns(spark):
