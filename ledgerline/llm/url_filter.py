@@ -4,7 +4,8 @@ Rules name a host and the start of a path; the longest that fits decides.
 URLs that no rule fits are judged by two smoothed variable-order Markov
 models, one of accepted and one of rejected URLs: the difference of their
 log-likelihoods per byte is compared with a cut calibrated on URLs that the
-models did not learn from.
+models did not learn from.  The models read the whole URL, query and fragment
+included.
 """
 
 from __future__ import annotations
@@ -86,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     for w in unwanted:
         word = word | F.col("host").contains(w)
     accepted = ~word & F.coalesce(F.col("decided") == "allow", F.lit(True))
-    body = F.concat_ws("", "host", "path").cast("binary")
+    body = F.coalesce("url", F.lit("")).cast("binary")
     rows = rows.withColumn("accepted", accepted).withColumn("body", body).withColumn(
         "calibrates", F.crc32(body) % CALIBRATION_SHARE == 0)
     kind = F.when(F.col("calibrates"), 2).when(F.col("accepted"), 0).otherwise(1)
@@ -110,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     fields = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     summed = work.save(rows.mapInArrow(run, fields + ", row long, sum double, size long, codes array<long>"), "summed")
     ratio = (F.col("sum") + F.coalesce("rest", F.lit(0.0))) / F.col("size")
-    scored = work.save(summed.drop("codes").join(values.rest(summed), "row", "left").withColumn("ratio", ratio), "scored")
+    scored = work.save(summed.drop("codes", "body").join(values.rest(summed), "row", "left").withColumn("ratio", ratio), "scored")
     bin_ = F.greatest(F.lit(0), F.least(F.lit(BINS), F.floor(F.col("ratio") * (BINS / 4) + BINS / 2))).cast("int")
     sums = (scored.where("calibrates").groupBy(bin_.alias("bin"), "accepted").count())
     cut = _cut([tuple(r) for r in sums.collect()])

@@ -188,6 +188,16 @@ def test_longest_rule_decides(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
+def test_the_whole_url_is_judged(spark):
+    urls = [f"https://{host}{i}.example/p?{query}" for i in range(100)  # made up for the test
+            for host, query in (("site", "page=next"), ("casino", "bonus=free"))]
+    urls += ["https://new.example/p?page=next", "https://new.example/p?bonus=free", "new.example?page=next",
+             "new.example?bonus=free"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {urls[r.page_id]: r.ratio for r in url_filter.judge_urls(pages, ()).collect()}
+    assert got[urls[-4]] > got[urls[-3]] and got[urls[-2]] > got[urls[-1]]
+
+
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(300, 8)).round(2)
