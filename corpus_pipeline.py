@@ -34,8 +34,8 @@ def near_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
-    return pack_documents(docs)
+    """The pieces of all documents, their token ids and their places in training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -107,6 +107,14 @@ def test_packing_keeps_every_token_once(docs):
     assert max(ends.values()) <= 1024
 
 
+def test_packed_sequences_can_be_read_from_the_result(spark, docs):
+    from corpus_pipeline import packing_stage
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    (piece,) = packing_stage(spark, docs.where("doc_id = 9"), "").collect()
+    assert library.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist()) == "a b c d"
+
+
 def test_a_packing_plan_respects_every_capacity():
     counts = {700: 3, 300: 5, 100: 40, 24: 9}
     fillings = packing.plan(counts, documents=4, attention=600_000, weights=(1.0, 0.2, 0.5))
