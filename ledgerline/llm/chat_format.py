@@ -2,7 +2,8 @@
 
 A record is a JSON object.  The hash of its nested field paths is its schema
 fingerprint, and that selects the declarative mapping which lists where
-roles and texts are found.  The canonical turns are written between control
+roles and texts are found; with fields that no mapping names, the mapping
+that reads most of the record is taken.  The canonical turns are written between control
 strings; the same strings inside a text are escaped, so that the formatted
 text can be read back exactly.
 """
@@ -85,6 +86,17 @@ def layout_index(layouts: Iterable[Layout]) -> dict[str, Layout]:
     return index
 
 
+def widest_layout(paths: set[str], layouts: Iterable[Layout]) -> Layout | None:
+    """The layout that reads most of ``paths``, among those whose fields are all there and hold plain values."""
+    def fits(layout):
+        named = layout.paths()
+        inner = tuple(path + mark for path in named for mark in ".[")
+        plain_turns = layout.each and f"{layout.each[0]}[]" in paths
+        return named - set(layout.optional) <= paths and not plain_turns and not any(p.startswith(inner) for p in paths)
+
+    return max(filter(fits, layouts), key=lambda layout: len(layout.paths() & paths), default=None)
+
+
 def canonical_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
     """``(role, text)`` per turn; neighbouring top-level texts of one role are joined by a blank line."""
     names, turns = dict(layout.roles), []
@@ -159,8 +171,9 @@ def format_records(records: DataFrame, id_col: str, record_col: str,
             record = None
         if not isinstance(record, dict):
             return None, None, None, None
-        key = fingerprint(field_paths(record))
-        layout = index.get(key)
+        paths = set(field_paths(record))
+        key = fingerprint(paths)
+        layout = index.get(key) or widest_layout(paths, layouts)
         if layout is None:
             return None, key, None, None
         formatted, found = write_turns(canonical_turns(record, layout))

@@ -184,6 +184,18 @@ def test_chat_layouts_reach_the_same_turns(spark):
     assert [got[i].layout for i in (4, 5, 6)] == [None] * 3
 
 
+def test_further_fields_leave_the_chat_layout_as_it_is(spark):
+    import json
+    turns = [{"role": "user", "content": "a", "weight": 1}, {"role": "assistant", "content": "b"}]  # made up
+    records = [{"messages": turns, "source": "x", "prompt": "a"}, {"id": 7, "prompt": "a", "completion": "b"},
+               {"id": 7, "conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]},
+               {"messages": [*turns, "c"]}, {"messages": [*turns, {"role": "user", "content": [{"type": "x"}]}]}]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "id long, record string")
+    got = {r.id: r for r in chat_format.format_records(df, "id", "record").collect()}
+    assert [got[i].layout for i in range(5)] == ["messages", "prompt_completion", "conversations", None, None]
+    assert all(chat_format.read_turns(got[i].formatted) == [("user", "a"), ("assistant", "b")] for i in range(3))
+
+
 def test_longest_rule_decides(spark):
     pages = spark.createDataFrame([(1, "http://a.Example.org/en/12?x"), (2, "https://example.org/en/2"), (3, None),
                                    (4, "notexample.org/"), (5, "http://org"), (6, "http://spam.example.net/en")],
