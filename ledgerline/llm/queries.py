@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    bpe, chat_format, exact_dedup, html_extraction, jaccard_join, packing, ppm_scoring, quality, url_filter, vector_search)
+    bpe, chat_format, exact_dedup, html_extraction, jaccard_join, language_id, packing, ppm_scoring, quality, url_filter,
+    vector_search)
 from ledgerline.sources.tables import read_table
 
 
@@ -81,3 +82,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's URL and main text."""
     texts = html_extraction.extract_text(read_table(spark, folder, "pages"), url_col="url")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language_id.identify_languages(read_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
