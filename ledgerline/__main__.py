@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerline.plans import layers, profiles, raw, refresh, reports, segments, storage, trend
+from ledgerline.plans import insights, layers, profiles, raw, refresh, reports, segments, storage, trend
 from ledgerline.session import get_session
 
-MODULES = (layers, profiles, raw, refresh, reports, segments, storage, trend)
+MODULES = (insights, layers, profiles, raw, refresh, reports, segments, storage, trend)
 
 
 def available_jobs() -> dict:

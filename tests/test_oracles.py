@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from ledgerline.plans import layers, profiles, raw, reports, segments, storage, trend
+from ledgerline.plans import insights, layers, profiles, raw, reports, segments, storage, trend
 from tests.frames import compare, duck_rows, duckdb_views, spark_rows
 
 CASES = {
@@ -75,6 +75,14 @@ CASES = {
                                  reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
     "order_status_breakdown": (reports.order_status_breakdown,
                                reports.ORDER_STATUS_BREAKDOWN_SQL),
+    "products_bought_together": (insights.products_bought_together,
+                                 insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_cohort_retention": (insights.customer_cohort_retention,
+                                  insights.CUSTOMER_COHORT_RETENTION_SQL),
+    "forecast_category_sales": (insights.forecast_category_sales,
+                                insights.FORECAST_CATEGORY_SALES_SQL),
+    "gold_consistency_check": (insights.gold_consistency_check,
+                               insights.GOLD_CONSISTENCY_CHECK_SQL),
     "rating_by_category": (reports.rating_by_category, reports.RATING_BY_CATEGORY_SQL),
 }
 
