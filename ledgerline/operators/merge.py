@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +24,8 @@ from ledgerline.sources.paths import (folder_bytes, list_names, path_exists, rea
 
 
 def _latest_order(df: DataFrame, order_col: str, content_cols: list[str] | None):
-    ties = [F.col(c).asc_nulls_first() for c in (content_cols or df.columns) if c != order_col]
+    ties = [F.col(c).asc_nulls_first() for c in (df.columns if content_cols is None else content_cols)
+            if c != order_col]
     return [F.desc_nulls_last(order_col), *ties]
 
 
@@ -33,13 +35,14 @@ def latest_per_key(df: DataFrame, key: str, order_col: str,
 
     Rows tied on ``order_col`` are ranked by their ``content_cols`` values
     in order (all columns by default, nulls first), a total order that is
-    the same however the rows are batched or partitioned.
+    the same however the rows are batched or partitioned.  Where ``order_col``
+    itself tells rows apart, ``content_cols`` may be empty.
     """
     return dedupe_by_key(df.where(F.col(key).isNotNull()), [key],
                          _latest_order(df, order_col, content_cols))
 
 
-def _state(spark: SparkSession, path: str) -> tuple[int, dict | None]:
+def newest_list(spark: SparkSession, path: str) -> tuple[int, dict | None]:
     """Number and content of the newest list of ``path``; ``(0, None)`` for a new table."""
     if not path_exists(spark, f"{path}/_lists"):
         return 0, None
@@ -49,10 +52,54 @@ def _state(spark: SparkSession, path: str) -> tuple[int, dict | None]:
     return max(numbers), json.loads(read_text(spark, f"{path}/_lists/{max(numbers):012d}"))
 
 
-def _read_parts(spark: SparkSession, path: str, state: dict, names: list[str]) -> DataFrame:
-    rows = spark.read.schema(StructType.fromJson(state["schema"])).parquet(
-        *[f"{path}/{name}" for name in names])
-    return rows if len(names) == 1 else latest_per_key(rows, state["key"], state["order"])
+def write_list(spark: SparkSession, path: str, number: int, content: dict) -> None:
+    """Put list ``number`` in force: from now on readers find the folders that it names."""
+    write_text_atomically(spark, f"{path}/_lists/{number:012d}", json.dumps(content))
+
+
+def new_state(key: str, order_col: str, schema: StructType,
+              content_cols: list[str] | None = None) -> dict:
+    """What a list says of a table without rows."""
+    return {"key": key, "order": order_col, "content": content_cols, "parts": [],
+            "schema": schema.jsonValue()}
+
+
+def read_versions(spark: SparkSession, path: str, state: dict) -> DataFrame:
+    """All stored rows of a table: of every key the latest, and older ones from other folders."""
+    schema = StructType.fromJson(state["schema"])
+    if not state["parts"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/{name}" for name, _ in state["parts"]])
+
+
+def read_latest(spark: SparkSession, path: str, state: dict,
+                only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The latest row of every key; ``only`` may keep some keys before rows are compared."""
+    rows = only(read_versions(spark, path, state))
+    return rows if len(state["parts"]) < 2 else latest_per_key(
+        rows, state["key"], state["order"], state.get("content"))
+
+
+def write_part(spark: SparkSession, path: str, df: DataFrame) -> list:
+    """Name and size of a new folder of ``path`` holding ``df``, which has one row per key."""
+    name = f"part-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return [name, folder_bytes(spark, f"{path}/{name}")]
+
+
+def with_part(spark: SparkSession, path: str, state: dict, part: list) -> dict:
+    """The table with a new folder's rows merged in.
+
+    Folders no larger than the newer ones together are joined with them into
+    one, so a table has a number of folders that grows with the logarithm of
+    its size, and a row is rewritten that often instead of once per batch.
+    """
+    older, newest = list(state["parts"]), [part]
+    while older and older[-1][1] <= sum(size for _, size in newest):
+        newest.insert(0, older.pop())
+    if len(newest) > 1:
+        newest = [write_part(spark, path, read_latest(spark, path, {**state, "parts": newest}))]
+    return {**state, "parts": older + newest}
 
 
 def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
@@ -61,37 +108,21 @@ def upsert_latest(spark: SparkSession, path: str, updates: DataFrame, key: str,
 
     The batch is reduced to its latest row per key (a partial limit runs
     before the shuffle, so a key with a huge share of the batch costs one
-    row per task) and written as a new folder.  Folders no larger than the
-    newer ones together are then joined with them into one, so a table has
-    a number of folders that grows with the logarithm of its size, and a
-    row is rewritten that often instead of once per batch.
+    row per task) and written as a new folder.
 
     One job may merge into a table at a time.  Replaced folders stay until
     the table's owner removes them, so running readers are not disturbed.
     """
-    number, state = _state(spark, path)
-    state = state or {"key": key, "order": order_col, "parts": [],
-                      "schema": updates.schema.jsonValue()}
-
-    def write(df: DataFrame) -> list:
-        name = f"part-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        return [name, folder_bytes(spark, f"{path}/{name}")]
-
+    number, state = newest_list(spark, path)
+    state = state or new_state(key, order_col, updates.schema)
     columns = StructType.fromJson(state["schema"]).fieldNames()
-    older = list(state["parts"])
-    newest = [write(latest_per_key(updates.select(*columns), key, order_col))]
-    while older and older[-1][1] <= sum(size for _, size in newest):
-        newest.insert(0, older.pop())
-    if len(newest) > 1:
-        newest = [write(_read_parts(spark, path, state, [name for name, _ in newest]))]
-    write_text_atomically(spark, f"{path}/_lists/{number + 1:012d}",
-                          json.dumps({**state, "parts": older + newest}))
+    part = write_part(spark, path, latest_per_key(updates.select(*columns), key, order_col))
+    write_list(spark, path, number + 1, with_part(spark, path, state, part))
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
     """The state table: the latest row of every key merged so far."""
-    _, state = _state(spark, path)
+    _, state = newest_list(spark, path)
     if state is None:
         raise FileNotFoundError(f"no state table at {path}")
-    return _read_parts(spark, path, state, [name for name, _ in state["parts"]])
+    return read_latest(spark, path, state)

@@ -33,6 +33,12 @@ def validate(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, reject_reason().alias("reject_reason"))
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's own partition of the table at ``path``, replacing what it wrote there before."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def write_validated(validated: DataFrame, target: str, batch_id: int = 0) -> None:
     """Passing lines to ``<target>/clean``, failing ones with their reason to ``<target>/quarantine``.
 
@@ -40,11 +46,8 @@ def write_validated(validated: DataFrame, target: str, batch_id: int = 0) -> Non
     its own lines only.
     """
     passed = F.col("reject_reason").isNull()
-    for df, name in ((validated.where(passed).drop("reject_reason"), "clean"),
-                     (validated.where(~passed), "quarantine")):
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{target}/{name}"))
+    write_batch(validated.where(passed).drop("reject_reason"), f"{target}/clean", batch_id)
+    write_batch(validated.where(~passed), f"{target}/quarantine", batch_id)
 
 
 def read_validated(spark: SparkSession, target: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The raw-line streams: landing, validation, bronze enrichment, latest state, monthly totals."""
+"""The raw-line streams: landing, validation, bronze enrichment, latest state, gold tables, monthly totals."""
 
 from __future__ import annotations
 
@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.dates import month_start, parse_sale_date
 from ledgerline.functions.validation import reject_reason
+from ledgerline.operators.current_gold import gold_lines, refresh_gold
 from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
 from ledgerline.operators.merge import upsert_latest
-from ledgerline.plans.raw import write_validated
+from ledgerline.plans.raw import write_batch, write_validated
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ledgerline.sources.paths import path_exists
 
@@ -148,6 +149,28 @@ def latest_state_stream(spark: SparkSession, source: str, target: str, checkpoin
     return _finish(_trigger(writer, once).start(), once)
 
 
+# Gold tables ----------------------------------------------------------------------
+
+def gold_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                files_per_batch: int | None = None, once: bool = True) -> StreamingQuery:
+    """Keep the gold order, customer and product tables under ``<target>/gold`` current.
+
+    Read them with :func:`ledgerline.operators.current_gold.read_current_gold`.
+    Lines that fail validation go to ``<target>/quarantine`` with their reason
+    and change nothing else.  Both writes may be repeated, so a batch that is
+    replayed after a stop leaves the same tables.
+    """
+    checked = raw_stream(spark, source, files_per_batch).withColumn("reject_reason", reject_reason())
+    passed = F.col("reject_reason").isNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(~passed), f"{target}/quarantine", batch_id)
+        refresh_gold(spark, f"{target}/gold", gold_lines(batch.where(passed)))
+
+    writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, once).start(), once)
+
+
 # Monthly totals -----------------------------------------------------------------
 
 MONTHLY_COLUMNS = ["month", "lines", "quantity", "amount"]
