@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from ledgerline.functions.dates import parse_sale_date, shift_to_year
 from ledgerline.functions.draws import int_draw, uniform_draw
@@ -33,9 +33,9 @@ def with_stored_row_key(df: DataFrame) -> DataFrame:
     """A 64-bit key per row of a Parquet scan, from its file and its place in the file.
 
     Copies of a line get keys of their own, so they draw independently and
-    spread over tasks.
+    spread over tasks.  A table copied to another folder keeps its keys.
     """
-    return df.select(*df.columns, F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    return df.select(*df.columns, F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
                      .alias(ROW_KEY))
 
 
@@ -203,6 +203,22 @@ def silver_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]):
     return nulls, dups
 
 
+def counting_nulls(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` and an observation of its rows (``rows``) and of the nulls in each column, by position.
+
+    The counts are taken by whatever job writes the rows, so they cost no pass of their own.
+    """
+    seen = Observation()
+    nulls = [F.count_if(is_missing(df, c)).alias(f"nulls{i}") for i, c in enumerate(df.columns)]
+    return df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls), seen
+
+
+def still_distinct(before: DataFrame, after: DataFrame) -> bool:
+    """Whether cleaning distinct rows left them distinct: no column was dropped or cast."""
+    types = {f.name: f.dataType for f in after.schema}
+    return all(types.get(f.name) == f.dataType for f in before.schema)
+
+
 def gold_transactions(silver: DataFrame) -> DataFrame:
     """One row per non-null ``Transaction_ID`` (the first by file position), gold names.
 

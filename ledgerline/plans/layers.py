@@ -108,25 +108,32 @@ def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
     """Clean bronze into the four silver tables and write the audit; returns silver wide.
 
     Each table is stored as Parquet (the wide one as ``silver_txn.parquet``)
-    and exported as CSV.  The distinct splits are computed once and stored
-    (``distinct_splits/``), so their shuffles are not repeated for cleaning
-    and for the audit.
+    and exported as CSV.  Rows and nulls, before and after cleaning, are
+    counted while the tables are written.  The distinct splits stay distinct
+    unless cleaning casts a column, so as a rule only the wide table is read
+    again to count repeated rows.
     """
-    bronze = bronze.select(*WIDE_COLUMNS)
-    for name, split in L.entity_splits(bronze).items():
-        split.write.mode("overwrite").parquet(f"{target}/distinct_splits/{name}")
-    splits = {name: spark.read.parquet(f"{target}/distinct_splits/{name}")
-              for name in ("customer", "order", "product")}
-    after = L.silver_tables(bronze, as_of_year, splits)
-    stored = {}
+    before, counts = {}, {}
+    for name, df in {"wide": bronze.select(*WIDE_COLUMNS), **L.entity_splits(bronze)}.items():
+        before[name], counts[name, "before"] = L.counting_nulls(df)
+    after = L.silver_tables(before["wide"], as_of_year, {n: before[n] for n in before if n != "wide"})
+    null_rows, duplicate_rows, stored = [], [], {}
     for name, df in after.items():
         table = "silver_txn" if name == "wide" else f"silver_{name}"
-        df.write.mode("overwrite").parquet(table_path(target, table))
+        counted, counts[name, "after"] = L.counting_nulls(df)
+        counted.write.mode("overwrite").parquet(table_path(target, table))
         stored[name] = read_table(spark, target, table)
         write_csv(stored[name], f"{target}/{name}")
-    nulls, dups = L.silver_audit({"wide": bronze, **splits}, stored)
-    nulls.write.mode("overwrite").parquet(f"{target}/audit_nulls")
-    dups.write.mode("overwrite").parquet(f"{target}/audit_duplicates")
+        for stage, columns in (("before", before[name].columns), ("after", df.columns)):
+            seen = counts[name, stage].get
+            null_rows += [(name, stage, c, seen.get(f"nulls{i}", 0)) for i, c in enumerate(columns)]
+        rows = seen.get("rows", 0)
+        distinct = rows if name != "wide" and L.still_distinct(before[name], df) else stored[name].distinct().count()
+        duplicate_rows.append((name, rows, distinct, rows - distinct))
+    spark.createDataFrame(null_rows, "table string, stage string, column_name string, null_count bigint"
+                          ).write.mode("overwrite").parquet(f"{target}/audit_nulls")
+    spark.createDataFrame(duplicate_rows, "table string, total_rows bigint, distinct_rows bigint, duplicate_rows bigint"
+                          ).write.mode("overwrite").parquet(f"{target}/audit_duplicates")
     return stored["wide"]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.dates import month_start, parse_sale_date
 from ledgerline.functions.validation import reject_reason
 from ledgerline.operators.current_gold import gold_lines, refresh_gold
-from ledgerline.operators.layers import ROW_KEY, enrich, with_row_key
+from ledgerline.operators.layers import ROW_KEY, enrich, with_stored_row_key
 from ledgerline.operators.merge import upsert_latest
 from ledgerline.plans.raw import write_batch, write_validated
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -120,10 +120,11 @@ def enrich_stream(spark: SparkSession, source: str, target: str, checkpoint: str
                   seed: int = 1) -> StreamingQuery:
     """Append each arriving line with its sale date, fulfilment dates and product id.
 
-    The draws hash the line's content, so a replayed batch writes the
-    same values; the file sink commits each batch once.
+    The draws hash the line's place in its landing file, so copies of a line
+    draw one by one, and a replayed batch writes the same values; the file sink
+    commits each batch once.
     """
-    lines = with_row_key(raw_stream(spark, source, files_per_batch), RAW_COLUMNS)
+    lines = with_stored_row_key(raw_stream(spark, source, files_per_batch))
     enriched = enrich(lines.withColumn("sale_date", parse_sale_date("Date")), seed,
                       date_col="sale_date").drop(ROW_KEY)
     writer = (enriched.select(*ENRICHED_COLUMNS).writeStream.format("parquet")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerline.operators.merge import read_state
 from ledgerline.plans.raw import read_validated, validate
 from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
@@ -105,3 +107,19 @@ def test_enrichment_is_stable_across_replays(spark, scratch):
     assert wholesale[0].Ship_Date is None and wholesale[0].sale_date == dt.date(2024, 3, 3)
     first = [r for r in rows if r.Transaction_ID == 1][0]
     assert first.Ship_Date == dt.date(2024, 3, 5)
+
+
+def test_copies_of_a_line_draw_their_own_lags(spark, sf001, scratch):
+    line = spark.read.parquet(f"{sf001}/retail_txn.parquet").where(
+        "Customer_Segment = 'Regular' AND Date LIKE '____-__-__'").limit(1)
+    copies = line.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(200)))).drop("copy")
+    copies.coalesce(1).write.parquet(f"{scratch}/landing")
+    out = []
+    for run in "ab":
+        S.enrich_stream(spark, f"{scratch}/landing", f"{scratch}/{run}", f"{scratch}/checkpoint-{run}")
+        out.append(sorted(map(tuple, spark.read.parquet(f"{scratch}/{run}").select(
+            "Delivery_Date", "Product_ID").collect())))
+    assert out[0] == out[1] and len(out[0]) == 200
+    days = [day for day, _ in out[0]]
+    assert len(set(days)) == 2 and all(60 < days.count(day) < 140 for day in set(days))
+    assert len({product for _, product in out[0]}) > 190
