@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
+from ledgerline.llm.work import Workspace, broadcast_if_small, temporary_tables, without_rows
 
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 8
@@ -77,10 +77,12 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, of the largest id.
 
-    Rows may share an id or have none; all columns stay as they are.
+    Rows may share an id or have none; all columns stay as they are.  A null
+    text counts as empty; an empty table stays empty.
     """
     work = Workspace(docs.sparkSession, "exact-dedup-drop")
-    keyed = work.with_row_key(docs)
-    rows = keyed.select(F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row")).alias("id"), text_col)
-    dropped = work.save(copy_groups(rows, "id", text_col).where("NOT kept").select(F.col("id.row").alias(ROW)), "dropped")
-    return without_rows(keyed, dropped)
+    keyed, key = work.with_row_key(docs)
+    rows = keyed.select(F.struct(F.col(id_col).alias("id"), F.col(key).alias("row")).alias("id"), F.col(text_col).alias("text"))
+    with temporary_tables():
+        dropped = work.save(copy_groups(rows, "id", "text").where("NOT kept").select(F.col("id.row").alias(key)), "dropped")
+    return without_rows(keyed, key, dropped)

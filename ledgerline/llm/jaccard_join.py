@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.words import mix, shingle_sets
-from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
+from ledgerline.llm.work import Workspace, broadcast_if_small, temporary_tables, without_rows
 
 MIN_PERCENT = 80
 WIDTH = 5
@@ -380,16 +380,18 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row, of the smallest id, of each group of near duplicates.
 
     Rows may share an id; one without an id stays only if its whole group has none.
+    Null and blank texts all stay; an empty table stays empty.
     """
     work = Workspace(docs.sparkSession, "near-duplicates-drop")
-    keyed = work.with_row_key(docs)
-    groups = work.save(near_duplicates(keyed, ROW, text_col, width, percent).select(ROW, "component_id"), "groups")
-    shared = groups.where(F.col(ROW) != F.col("component_id")).select("component_id").distinct()
-    shared = work.save(shared, "shared")
+    keyed, key = work.with_row_key(docs)
+    with temporary_tables():
+        found = near_duplicates(keyed, key, text_col, width, percent).where(F.col("n_shingles") > 0)
+        groups = work.save(found.select(key, "component_id"), "groups")
+    shared = work.save(groups.groupBy("component_id").count().where("count > 1").select("component_id"), "shared")
     members = work.save(
         groups.join(broadcast_if_small(shared, shared.count(), 40), "component_id", "left_semi")
-        .join(keyed.select(ROW, F.col(id_col).alias("id")), ROW), "members")
-    first = F.struct(F.col("id").isNull(), "id", ROW)
-    stays = work.save(members.groupBy("component_id").agg(F.min(first)[ROW].alias(ROW)).select(ROW), "stays")
-    dropped = work.save(members.select(ROW).join(broadcast_if_small(stays, stays.count(), 40), ROW, "left_anti"), "dropped")
-    return without_rows(keyed, dropped)
+        .join(keyed.select(key, F.col(id_col).alias("id")), key), "members")
+    first = F.struct(F.col("id").isNull(), F.col("id"), F.col(key))
+    stays = work.save(members.groupBy("component_id").agg(F.min(first)[key].alias(key)).select(key), "stays")
+    dropped = work.save(members.select(key).join(broadcast_if_small(stays, stays.count(), 40), key, "left_anti"), "dropped")
+    return without_rows(keyed, key, dropped)

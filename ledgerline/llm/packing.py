@@ -8,7 +8,8 @@ the longest piece left; then, of the lengths that fit every residual
 capacity, the one with the largest weighted dot product of demand and
 residual joins it, until none fits.  The same filling is repeated as often
 as the counts allow.  Pieces then find their place by their rank among
-pieces of their length.
+pieces of their length: each task numbers its own while it cuts them, and
+the tasks before it give the offset, so no piece is moved or sorted.
 """
 
 from __future__ import annotations
@@ -18,30 +19,34 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunk_tokens import chunk_tokenizer
-from ledgerline.llm.work import Workspace
+from ledgerline.llm.work import Workspace, broadcast_if_small
 
 SEQUENCE_TOKENS = 1024
-RANK_BUCKETS = 64
+#: What a residual token, document and unit of attention cost count for in choosing the next piece.
+WEIGHTS = (1.0, 1.0, 1.0)
 
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str, text_col: str,
                     tokens: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
-    """``id, piece, start, length, ids_crc32`` (and ``ids``): documents cut to sequence length.
+    """``id, piece, start, length, ids_crc32, task, place`` (and ``ids``): documents cut to sequence length.
 
     A longer document is cut into whole sequences from its end, so only its
-    first piece may be shorter.
+    first piece may be shorter.  ``place`` numbers the pieces of one length
+    within a ``task``; write the result before using it twice.
     """
     fields = [("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-              ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * with_ids
+              ("ids_crc32", pa.int64()), ("task", pa.int32()), ("place", pa.int64())] + [("ids", pa.binary())] * with_ids
     schema = pa.schema(fields)
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         tokenizer = chunk_tokenizer(tokenizer_file)
+        task, taken = TaskContext.get().partitionId(), [0] * (tokens + 1)
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
@@ -52,17 +57,18 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: s
                     cuts = [0, *range((n - 1) % tokens + 1, n + 1, tokens)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         part = ids[4 * a:4 * b]
-                        rows.append((i, piece, a, b - a, zlib.crc32(part), part)[:len(fields)])
+                        rows.append((i, piece, a, b - a, zlib.crc32(part), task, taken[b - a], part)[:len(fields)])
+                        taken[b - a] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body"))
-            .mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long"
+            .mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long, task int, place long"
                         + ", ids binary" * with_ids))
 
 
 def plan(counts: dict[int, int], tokens: int = SEQUENCE_TOKENS, documents: int | None = None,
-         attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+         attention: int | None = None, weights: tuple[float, float, float] = WEIGHTS
          ) -> list[tuple[dict[int, int], int]]:
     """Fillings ``({length: pieces}, sequences)`` that use up ``counts`` pieces of each length."""
     lengths = np.array(sorted(counts), np.int64)
@@ -107,7 +113,7 @@ def _slots(fillings) -> list[tuple[int, int, int, int, int, int]]:
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2,
                    id_col: str = "doc_id", text_col: str = "text", tokens: int = SEQUENCE_TOKENS,
                    documents: int | None = None, attention: int | None = None,
-                   weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+                   weights: tuple[float, float, float] = WEIGHTS,
                    with_ids: bool = False) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
@@ -123,22 +129,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     work = Workspace(docs.sparkSession, "packing")
     pieces = work.save(
-        document_pieces(docs, tokenizer_file, end_id, id_col, text_col, tokens, with_ids)
-        .withColumn("bucket", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(RANK_BUCKETS)).cast("int")),
-        "pieces")
-    counts = pieces.groupBy("length", "bucket").count().collect()
-    totals, before = {}, []
-    for r in sorted(counts):
-        before.append((r["length"], r["bucket"], totals.get(r["length"], 0)))
-        totals[r["length"]] = totals.get(r["length"], 0) + r["count"]
-    slots = _slots(plan(totals, tokens, documents, attention, weights))
-    spark = docs.sparkSession
-    before = spark.createDataFrame(before, "length long, bucket int, before long")
-    slots = spark.createDataFrame(
-        slots, "length long, first long, end long, each long, first_sequence long, first_offset long")
-    in_bucket = Window.partitionBy("length", "bucket").orderBy("id", "piece", "start")
-    ranked = (pieces.withColumn("place", F.row_number().over(in_bucket) - 1)
-              .join(F.broadcast(before), ["length", "bucket"])
+        document_pieces(docs, tokenizer_file, end_id, id_col, text_col, tokens, with_ids), "pieces")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    before = work.save(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "counts")
+    totals = {r["length"]: r["n"] for r in before.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    slots = docs.sparkSession.createDataFrame(
+        _slots(plan(totals, tokens, documents, attention, weights)),
+        "length long, first long, end long, each long, first_sequence long, first_offset long")
+    ranked = (pieces.join(broadcast_if_small(before.drop("n"), before.count(), 60), ["length", "task"])
               .withColumn("rank", F.col("before") + F.col("place")))
     step = F.col("rank") - F.col("first")
     return (ranked.join(F.broadcast(slots), "length").where("rank >= first AND rank < end")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, chunks, mix
-from ledgerline.llm.work import ROW, Workspace, broadcast_if_small, without_rows
+from ledgerline.llm.work import Workspace, broadcast_if_small, temporary_tables, without_rows
 
 #: Trait, then the shares up to which it is good and from which it is bad.
 LABELLERS = (
@@ -232,9 +232,11 @@ def _scores(texts: DataFrame, weights: np.ndarray, intercept: float, posterior:
 def keep_good(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """``docs`` without the rows that the scorer rejects.
 
-    Every row is judged by its own text, whatever its id.
+    Every row is judged by its own text, whatever its id; repeated rows stay or
+    go together.  A null, empty or blank text stays; an empty table stays empty.
     """
     work = Workspace(docs.sparkSession, "quality-filter")
-    keyed = work.with_row_key(docs)
-    rejected = work.save(score_documents(keyed, ROW, text_col, **options).where("NOT kept").select(ROW), "rejected")
-    return without_rows(keyed, rejected)
+    keyed, key = work.with_row_key(docs)
+    with temporary_tables():
+        rejected = work.save(score_documents(keyed, key, text_col, **options).where("NOT kept").select(key), "rejected")
+    return without_rows(keyed, key, rejected)

@@ -1,14 +1,22 @@
-"""Intermediate tables in the cluster's shared folder, and measured broadcasts."""
+"""Intermediate tables in the cluster's shared folder, row keys, and measured broadcasts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import fresh_dir
+from ledgerline.sources.paths import hadoop_path
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-ROW = "_row_key"
+#: Bits of a stored row's key that hold its place in its file.
+PLACE_BITS = 40
+
+_temporary: ContextVar[list | None] = ContextVar("temporary", default=None)
 
 
 class Workspace:
@@ -22,6 +30,8 @@ class Workspace:
         self.spark = spark
         self.root = fresh_dir(spark, label)
         self._saved = 0
+        if (made := _temporary.get()) is not None:
+            made.append(self)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{self._saved:03d}-{name}"
@@ -29,14 +39,52 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def with_row_key(self, df: DataFrame) -> DataFrame:
-        """``df``, written with a number of its own for every row in column ``ROW``."""
-        return self.save(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    def remove(self) -> None:
+        """Remove the tables saved here."""
+        fs, path = hadoop_path(self.spark, self.root)
+        fs.delete(path, True)
+
+    def with_row_key(self, df: DataFrame) -> tuple[DataFrame, str]:
+        """``df`` with a number of its own for every row, and the name of that column.
+
+        Rows of a Parquet table are known by their file and their place in
+        it; any other rows are written first.
+        """
+        key = "_row_key"
+        while key in df.columns:
+            key += "_"
+        if not _is_stored(df):
+            return self.save(df.withColumn(key, F.monotonically_increasing_id()), "rows"), key
+        file = F.col("_metadata.file_path")
+        paths = sorted(r[0] for r in df.select(file).distinct().collect())
+        numbers = self.spark.createDataFrame(list(zip(paths, range(len(paths)))), f"`{key}_path` string, `{key}_file` long")
+        number = F.shiftleft(f"{key}_file", PLACE_BITS) + F.col("_metadata.row_index")
+        return df.join(F.broadcast(numbers), file == F.col(f"{key}_path")).select(
+            *(df[f"`{c}`"] for c in df.columns), number.alias(key)), key
+
+
+def _is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is a Parquet table as read, all of its rows once."""
+    plan = df._jdf.queryExecution().analyzed()
+    return plan.nodeName() == "LogicalRelation" and "HadoopFsRelation" in plan.relation().getClass().getName()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables of every workspace made in this block when it ends."""
+    made: list[Workspace] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for work in made:
+            work.remove()
 
 
-def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+def without_rows(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """``keyed`` without its row keys and without the rows whose keys the written table ``dropped`` holds."""
-    return keyed.join(broadcast_if_small(dropped, dropped.count(), 40), ROW, "left_anti").drop(ROW)
+    return keyed.join(broadcast_if_small(dropped, dropped.count(), 40), key, "left_anti").drop(key)
 
 
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int,
