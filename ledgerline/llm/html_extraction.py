@@ -61,6 +61,10 @@ class Node(NamedTuple):
     words: frozenset[str]
 
 
+#: Elements that part the words on either side of them.
+BREAKS = {"br", "hr", "img"}
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Elements in page order, and the pieces of text with their element's index; the root is 0."""
     nodes, texts, stack, at = [Node("", -1, frozenset())], [], [0], 0
@@ -99,6 +103,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 break
         words = {w.lower() for value in _ATTRIBUTE.findall(attributes) for w in _WORD.findall(value)}
         nodes.append(Node(tag, stack[-1], frozenset(words | {tag})))
+        if tag in BREAKS:
+            texts.append((stack[-1], " "))
         if tag not in VOID and not attributes.endswith("/"):
             stack.append(len(nodes) - 1)
     if at < len(html):

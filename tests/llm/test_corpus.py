@@ -253,7 +253,7 @@ def test_labellers_reject_junk(spark):
 
 def test_main_text_of_a_stored_page_and_of_an_unseen_layout(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.001", "pages.parquet")).select("page_id", "html")
-    made_up = ("<html><body><header><a href='/'>Home</a></header><main><h1>Title</h1><p>First &amp;  best, with words."
+    made_up = ("<html><body><header><a href='/'>Home</a></header><main><h1>Title</h1><p>First &amp;  best,<br>with words."
                "<p>Second.</main><div class='sidebar'><p>More to read</p></div><footer>(c)</footer></body></html>")
     extra = spark.createDataFrame([(-1, made_up), (-2, None)], pages.schema)
     got = {r.page_id: r.text for r in html_extraction.extract_text(pages.unionByName(extra)).collect()}
