@@ -1,10 +1,10 @@
-"""Jobs that look across the gold tables: baskets, cohorts, forecasts, consistency and product keys."""
+"""Jobs that look across tables: baskets, cohorts, forecasts, consistency, product keys, customer history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.operators import baskets, product_keys
+from ledgerline.operators import baskets, history, product_keys
 from ledgerline.operators.cohorts import cohort_retention
 from ledgerline.operators.consistency import CHECKS, failing_rows
 from ledgerline.operators.forecast import category_forecast
@@ -78,6 +78,11 @@ def rekey_products(spark: SparkSession, folder: str, target: str | None = None,
     return _written(spark, products.select("product_key", *sales.columns), f"{target}/products")
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's past and present details with the time they held, from the raw lines."""
+    return history.customer_history(read_table(spark, folder, "retail_txn"))
+
+
 # Reference SQL (DuckDB, over views named as the stored tables) ----------------
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
@@ -147,3 +152,17 @@ FROM gold_retail r LEFT JOIN gold_customers c USING (Customer_ID)
 UNION ALL SELECT 'category_differs', count(*), count(*) FILTER (r.Product_Category <> p.Product_Category)
 FROM gold_retail r LEFT JOIN gold_products p USING (product_id)
 """
+
+_DETAILS = ", ".join(history.DETAILS)
+_BY_TIME = "OVER (PARTITION BY Customer_ID ORDER BY ingested_at)"
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH moments AS (SELECT Customer_ID, ingested_at, {", ".join(f"max({c}) AS {c}" for c in history.DETAILS)}
+                 FROM retail_txn WHERE Customer_ID IS NOT NULL GROUP BY 1, 2),
+     filled AS (SELECT Customer_ID, ingested_at, {", ".join(
+         f"last_value({c} IGNORE NULLS) {_BY_TIME} AS {c}" for c in history.DETAILS)} FROM moments),
+     compared AS (SELECT *, row({_DETAILS}) AS now, lag(row({_DETAILS})) {_BY_TIME} AS before,
+                         row_number() {_BY_TIME} AS place FROM filled)
+SELECT Customer_ID, {_DETAILS}, ingested_at AS valid_from, lead(ingested_at) {_BY_TIME} AS valid_to
+FROM compared WHERE place = 1 OR now IS DISTINCT FROM before
+"""

@@ -41,9 +41,16 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+# Rows of one CSV file.  A file whose fields may hold line breaks is read by a single
+# task, so files are kept to a task's share: about 200 MB of sale lines.
+ROWS_PER_FILE = 500_000
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
+              rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write a folder of CSV part files with a header, replacing ``path`` by default."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    (df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file)
+     .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,

@@ -126,3 +126,20 @@ def test_rekeyed_sales_keep_every_line(spark, sf001, scratch):
     assert after.select(same).exceptAll(before.select(same)).isEmpty() and after.count() == before.count()
     by_key = {r.product_key: r.n for r in after.groupBy("product_key").agg(F.count("*").alias("n")).collect()}
     assert by_key == {r.product_key: r.orders for r in products}
+
+
+def test_history_carries_details_over_months_and_merges_what_stays(spark):
+    from ledgerline.operators.history import customer_history
+    utc = dt.timezone.utc
+
+    def at(month, day):
+        return dt.datetime(2024, month, day, tzinfo=utc)
+    rows = [(1, "a", None, at(1, 5)), (1, None, "x", at(1, 9)), (1, "a", None, at(3, 1)), (1, "b", "x", at(4, 1)),
+            (1, "B", "x", at(4, 1)), (1, None, None, at(5, 1)), (1, "a", None, at(6, 2)), (1, "a", None, at(6, 2)),
+            (2, None, None, at(2, 1)), (None, "a", "x", at(2, 1))]
+    lines = spark.createDataFrame(rows, "Customer_ID long, Name string, City string, ingested_at timestamp")
+    got = customer_history(lines, ["Name", "City"]).orderBy("Customer_ID", "valid_from").collect()
+    ends = [None if r.valid_to is None else r.valid_to.astimezone(utc).month for r in got]
+    assert [(r.Customer_ID, r.Name, r.City) for r in got] == [
+        (1, "a", None), (1, "a", "x"), (1, "b", "x"), (1, "a", "x"), (2, None, None)]
+    assert ends == [1, 4, 6, None, None]

@@ -365,3 +365,11 @@ def test_csv_round_trip_and_inferred_read(spark, scratch):
     assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy("id").collect()]
     inferred = read_csv(spark, scratch)
     assert dict(inferred.dtypes)["id"] == "int" and dict(inferred.dtypes)["amount"] == "double"
+
+
+def test_a_large_csv_export_is_read_by_many_tasks(spark, scratch):
+    from ledgerline.sources.csv import read_csv, write_csv
+    lines = spark.range(1000).coalesce(1).selectExpr("id", "concat('two\nlines ', id) AS text")
+    write_csv(lines, scratch, rows_per_file=300)
+    back = read_csv(spark, scratch, lines.schema)
+    assert len(back.inputFiles()) == 4 and back.exceptAll(lines).isEmpty() and back.count() == 1000

@@ -75,6 +75,7 @@ CASES = {
                                  reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
     "order_status_breakdown": (reports.order_status_breakdown,
                                reports.ORDER_STATUS_BREAKDOWN_SQL),
+    "customer_history": (insights.customer_history, insights.CUSTOMER_HISTORY_SQL),
     "products_bought_together": (insights.products_bought_together,
                                  insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_cohort_retention": (insights.customer_cohort_retention,
