@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.operators import baskets, history, product_keys
+from ledgerline.operators import baskets, history, product_keys, recovery
 from ledgerline.operators.cohorts import cohort_retention
 from ledgerline.operators.consistency import CHECKS, failing_rows
 from ledgerline.operators.forecast import category_forecast
+from ledgerline.schemas import RAW_COLUMNS
 from ledgerline.session import fresh_dir
 from ledgerline.sources.parquet import write_new_parquet
 from ledgerline.sources.tables import GOLD_TABLES, read_gold, read_table
@@ -83,6 +84,11 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.customer_history(read_table(spark, folder, "retail_txn"))
 
 
+def recover_incomplete_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw line, its gaps filled from other lines of the same customer or product."""
+    return recovery.recover(read_table(spark, folder, "retail_txn").select(*RAW_COLUMNS))
+
+
 # Reference SQL (DuckDB, over views named as the stored tables) ----------------
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = """
@@ -166,3 +172,23 @@ WITH moments AS (SELECT Customer_ID, ingested_at, {", ".join(f"max({c}) AS {c}"
 SELECT Customer_ID, {_DETAILS}, ingested_at AS valid_from, lead(ingested_at) {_BY_TIME} AS valid_to
 FROM compared WHERE place = 1 OR now IS DISTINCT FROM before
 """
+
+
+def _commonest_sql(key: str, column: str) -> str:
+    return f"""(SELECT {key} AS k, {column} AS v FROM retail_txn WHERE {key} IS NOT NULL AND {column} IS NOT NULL
+        GROUP BY 1, 2 QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, {column}) = 1)"""
+
+
+_FILLS = {**dict.fromkeys(history.DETAILS, "Customer_ID"), **dict.fromkeys(recovery.PRODUCT_DETAILS, "products")}
+_FILLED = {"Customer_ID": "l.Customer_ID", **{c: f"coalesce(l.{c}, of_{c}.v)" for c in _FILLS}}
+
+RECOVER_INCOMPLETE_SALES_SQL = f"""
+WITH owner AS (SELECT Email, min(Customer_ID) AS id FROM retail_txn
+               WHERE Email IS NOT NULL GROUP BY 1 HAVING min(Customer_ID) = max(Customer_ID)),
+     l AS (SELECT r.* REPLACE (coalesce(r.Customer_ID, owner.id) AS Customer_ID),
+                  CAST(r.Customer_ID IS NULL AND owner.id IS NOT NULL AS INTEGER) AS found
+           FROM retail_txn r LEFT JOIN owner ON r.Email = owner.Email)
+SELECT {", ".join(f'{_FILLED.get(c, f"l.{c}")} AS "{c}"' for c in RAW_COLUMNS)},
+       found + {" + ".join(f"CAST(l.{c} IS NULL AND of_{c}.v IS NOT NULL AS INTEGER)" for c in _FILLS)} AS filled_columns
+FROM l {" ".join(f"LEFT JOIN {_commonest_sql(key, c)} of_{c} ON l.{key} = of_{c}.k" for c, key in _FILLS.items())}
+"""

@@ -143,3 +143,21 @@ def test_history_carries_details_over_months_and_merges_what_stays(spark):
     assert [(r.Customer_ID, r.Name, r.City) for r in got] == [
         (1, "a", None), (1, "a", "x"), (1, "b", "x"), (1, "a", "x"), (2, None, None)]
     assert ends == [1, 4, 6, None, None]
+
+
+def test_gaps_are_filled_only_where_lines_tell(spark):
+    """Made-up lines: an email of one customer, an email of two, ties, and a product of one brand."""
+    from ledgerline.operators.recovery import recover
+    from ledgerline.schemas import RAW_COLUMNS, RAW_SCHEMA
+
+    def line(**values):
+        return tuple(values.get(c) for c in RAW_COLUMNS)
+    rows = [line(Transaction_ID=1, Customer_ID=1, Email="a", City="Rome", products="hat", Product_Brand="B"),
+            line(Transaction_ID=2, Customer_ID=1, Email="a", City="Oslo"),
+            line(Transaction_ID=3, Email="a", products="hat"), line(Transaction_ID=4, Email="b", City="Bonn"),
+            line(Transaction_ID=5, Customer_ID=2, Email="b"), line(Transaction_ID=6, Customer_ID=3, Email="b"),
+            line(Transaction_ID=7), line(Transaction_ID=7)]
+    got = sorted(((r.Transaction_ID, r.Customer_ID, r.City, r.Product_Brand, r.filled_columns)
+                  for r in recover(spark.createDataFrame(rows, RAW_SCHEMA)).collect()))
+    assert got == [(1, 1, "Rome", "B", 0), (2, 1, "Oslo", None, 0), (3, 1, "Oslo", "B", 3), (4, None, "Bonn", None, 0),
+                   (5, 2, None, None, 0), (6, 3, None, None, 0), (7, None, None, None, 0), (7, None, None, None, 0)]

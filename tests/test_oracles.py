@@ -75,6 +75,8 @@ CASES = {
                                  reports.DELIVERY_DAYS_BY_SEGMENT_SQL),
     "order_status_breakdown": (reports.order_status_breakdown,
                                reports.ORDER_STATUS_BREAKDOWN_SQL),
+    "recover_incomplete_sales": (insights.recover_incomplete_sales,
+                                 insights.RECOVER_INCOMPLETE_SALES_SQL),
     "customer_history": (insights.customer_history, insights.CUSTOMER_HISTORY_SQL),
     "products_bought_together": (insights.products_bought_together,
                                  insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
