@@ -14,6 +14,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Parts whose tokens a Python worker remembers, at about 200 bytes each.
 CACHE_PARTS = 1_000_000
 _RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -30,7 +31,8 @@ def _parts(text: str) -> list[str]:
 class ChunkTokenizer:
     """Encodes texts to little-endian 32-bit ids with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_parts: int = CACHE_PARTS):
+        self.cached_parts = cached_parts
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -45,7 +47,7 @@ class ChunkTokenizer:
                 self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, parts: set[str]) -> None:
-        if len(self.known) > CACHE_PARTS:
+        if len(self.known) > self.cached_parts:
             self.known.clear()
         new = [p for p in parts if p not in self.known]
         plain = [p for p in new if not _SPACE.search(p)]
@@ -68,6 +70,6 @@ class ChunkTokenizer:
 
 
 @lru_cache(maxsize=2)
-def chunk_tokenizer(path: str) -> ChunkTokenizer:
+def chunk_tokenizer(path: str, cached_parts: int = CACHE_PARTS) -> ChunkTokenizer:
     """One tokenizer, with its cache, per file and Python worker."""
-    return ChunkTokenizer(path)
+    return ChunkTokenizer(path, cached_parts)

@@ -127,12 +127,21 @@ class Network:
 
 
 def _sample(docs: DataFrame, label: Column, text: Column, texts: int) -> list[tuple[str, bytes]]:
-    """Pieces of up to ``texts`` texts of each language, from any place in them."""
+    """Pieces of up to ``texts`` different texts of each language, from any place in them.
+
+    Texts are drawn by their hash.  The languages' counts tell how many hashes
+    are enough, so that few more texts than are wanted leave the tasks that
+    read them, however many there are.
+    """
     drawn = F.xxhash64(text)
+    counts = docs.groupBy(label.cast("string").alias("label")).count().where("label IS NOT NULL")
+    share = counts.select("label", F.least(F.lit(4.0 * texts) / F.col("count"), F.lit(1.0)).alias("share"))
     start = F.pmod(drawn, F.greatest(F.octet_length(text) - TRAINING_BYTES, F.lit(0)) + 1) + 1
     pieces = docs.select(label.cast("string").alias("label"), drawn.alias("drawn"),
                          F.substring(text, start.cast("int"), F.lit(TRAINING_BYTES)).alias("piece"))
-    pieces = pieces.where("label IS NOT NULL AND length(piece) > 0")
+    pieces = (pieces.where("label IS NOT NULL AND length(piece) > 0").join(F.broadcast(share), "label")
+              .where(F.pmod("drawn", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+              .select("label", "drawn", "piece").distinct())
     place = F.row_number().over(Window.partitionBy("label").orderBy("drawn", "piece"))
     rows = pieces.withColumn("place", place).where(F.col("place") <= texts).select("label", "piece").collect()
     return sorted((r["label"], bytes(r["piece"])) for r in rows)
