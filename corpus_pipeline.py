@@ -18,24 +18,31 @@ from ledgerline.llm.work import Workspace
 from ledgerline.sources.tables import read_table
 
 
+#: Words whose tokens a Python worker remembers: few, as its executor has the earlier stages' memory too.
+CACHED_PARTS = 200_000
+
+
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier keeps."""
+    """Documents that the quality classifier keeps; null, empty and repeated ones are judged like any other."""
     return keep_good(docs)
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
+    """One row of each text; null counts as empty."""
     return drop_copies(docs)
 
 
 def near_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One row of each group of near duplicates; texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The pieces of all documents, their token ids and their places in training sequences."""
-    return pack_documents(docs, with_ids=True)
+    """The pieces of all documents, their token ids and their places in training sequences.
+
+    An empty text is one piece that holds its end token.
+    """
+    return pack_documents(docs, with_ids=True, cached_parts=CACHED_PARTS)
 
 
 STAGES = [
