@@ -153,54 +153,29 @@ def silver_tables(bronze: DataFrame, as_of_year: int | None = None,
             "product": clean(splits["product"])}
 
 
-def _profile(df: DataFrame, table: str, stage: str, with_duplicates: bool) -> DataFrame:
-    """One row: table, stage, total and distinct rows, and a map of null counts per column.
-
-    With duplicates, rows are grouped on all columns first (a partial
-    aggregate, so repeats collapse map-side) and null counts are summed
-    over the groups weighted by their size: one pass gives both numbers.
-    """
-    cols = df.columns
-    if with_duplicates:
-        grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n"))
-        nulls = [F.sum(F.when(is_missing(grouped, c), F.col("_n")).otherwise(0)) for c in cols]
-        agg = grouped.agg(F.sum("_n").alias("total"), F.count(F.lit(1)).alias("distinct"),
-                          *[n.alias(f"_null{i}") for i, n in enumerate(nulls)])
-    else:
-        agg = df.agg(F.count(F.lit(1)).alias("total"), F.lit(None).cast("bigint").alias("distinct"),
-                     *[F.count_if(is_missing(df, c)).alias(f"_null{i}") for i, c in enumerate(cols)])
-    pairs = [x for i, c in enumerate(cols)
-             for x in (F.lit(c), F.coalesce(F.col(f"_null{i}"), F.lit(0)).cast("bigint"))]
-    return agg.select(F.lit(table).alias("table"), F.lit(stage).alias("stage"),
-                      F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                      F.col("distinct").cast("bigint").alias("distinct"),
-                      F.create_map(*pairs).alias("nulls"))
-
-
-def silver_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]):
-    """Null counts per column before and after cleaning, and duplicate counts after, per table.
-
-    Returns ``(nulls, duplicates)``: ``table, stage, column_name, null_count``
-    and ``table, total_rows, distinct_rows, duplicate_rows``.  All eight
-    profiles run as one job; only their one-row results (bounded by the
-    column count) reach the driver.
-    """
-    spark = next(iter(before.values())).sparkSession
-    parts = [_profile(before[n], n, "before", False) for n in before] + \
-            [_profile(after[n], n, "after", True) for n in before]
-    rows = {(r.table, r.stage): r for r in reduce(DataFrame.unionByName, parts).collect()}
-    null_rows, dup_rows = [], []
-    for name in before:
-        for stage, frames in (("before", before), ("after", after)):
-            r = rows[(name, stage)]
-            null_rows += [(name, stage, c, int(r.nulls[c])) for c in frames[name].columns]
-        r = rows[(name, "after")]
-        dup_rows.append((name, int(r.total), int(r.distinct), int(r.total - r.distinct)))
-    nulls = spark.createDataFrame(null_rows, "table string, stage string, column_name string, "
-                                             "null_count bigint")
-    dups = spark.createDataFrame(dup_rows, "table string, total_rows bigint, "
-                                           "distinct_rows bigint, duplicate_rows bigint")
-    return nulls, dups
+def null_audit(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """``table, stage, column_name, null_count`` of every column before and after cleaning."""
+    parts = []
+    for stage, frames in (("before", before), ("after", after)):
+        for name, df in frames.items():
+            counts = df.agg(*(F.count_if(is_missing(df, c)).alias(f"nulls{i}") for i, c in enumerate(df.columns)))
+            columns = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"nulls{i}").alias("null_count"))
+                                for i, c in enumerate(df.columns)))
+            parts.append(counts.select(F.lit(name).alias("table"), F.lit(stage).alias("stage"),
+                                       F.inline(columns)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def duplicate_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table, total_rows, distinct_rows, duplicate_rows`` of each table; repeats are combined before the shuffle."""
+    parts = []
+    for name, df in tables.items():
+        groups = df.groupBy(*(F.col(f"`{c}`") for c in df.columns)).agg(F.count(F.lit(1)).alias("_copies"))
+        total = F.coalesce(F.sum("_copies"), F.lit(0))
+        parts.append(groups.agg(total.alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                                (total - F.count(F.lit(1))).alias("duplicate_rows"))
+                     .select(F.lit(name).alias("table"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def counting_nulls(df: DataFrame) -> tuple[DataFrame, Observation]:

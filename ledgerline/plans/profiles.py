@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.operators import profiling as Q
+from ledgerline.operators import layers as L, profiling as Q
 from ledgerline.operators.reports import avg_purchase_per_customer
 from ledgerline.operators.tables import distinct_rows
 from ledgerline.schemas import (CUSTOMER_SPLIT, ORDER_SPLIT, PRODUCT_SPLIT, RAW_COLUMNS,
@@ -51,12 +51,9 @@ def silver_null_audit(spark: SparkSession, folder: str) -> DataFrame:
     ``table, stage, column_name, null_count``: the audit that silver
     cleaning reports, computed from bronze without writing silver.
     """
-    from ledgerline.operators.layers import entity_splits, silver_audit, silver_tables
     bronze = read_table(spark, folder, "bronze_txn").select(*WIDE_COLUMNS)
-    before = {"wide": bronze, **entity_splits(bronze)}
-    cleaned = silver_tables(bronze, 2025, {k: v for k, v in before.items() if k != "wide"})
-    nulls, _ = silver_audit(before, cleaned)
-    return nulls
+    before = {"wide": bronze, **L.entity_splits(bronze)}
+    return L.null_audit(before, L.silver_tables(bronze, 2025, {k: v for k, v in before.items() if k != "wide"}))
 
 
 def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +63,8 @@ def silver_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     table.  The splits are distinct before cleaning, so only the wide table
     can hold repeats; all four are counted.
     """
-    from ledgerline.operators.layers import entity_splits, silver_audit, silver_tables
     bronze = read_table(spark, folder, "bronze_txn").select(*WIDE_COLUMNS)
-    before = {"wide": bronze, **entity_splits(bronze)}
-    cleaned = silver_tables(bronze, 2025, {k: v for k, v in before.items() if k != "wide"})
-    _, dups = silver_audit(before, cleaned)
-    return dups
+    return L.duplicate_audit(L.silver_tables(bronze, 2025))
 
 
 def _customer_means(spark, folder):
