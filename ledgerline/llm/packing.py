@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.chunk_tokens import CACHE_PARTS, chunk_tokenizer
+from ledgerline.llm.chunk_tokens import ChunkTokenizer, chunk_tokenizer
 from ledgerline.llm.work import Workspace, broadcast_if_small
 
 SEQUENCE_TOKENS = 1024
@@ -33,7 +33,7 @@ WEIGHTS = (1.0, 1.0, 1.0)
 
 def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str, text_col: str,
                     tokens: int = SEQUENCE_TOKENS, with_ids: bool = False,
-                    cached_parts: int = CACHE_PARTS) -> DataFrame:
+                    cached_parts: int | None = None) -> DataFrame:
     """``id, piece, start, length, ids_crc32, task, place`` (and ``ids``): documents cut to sequence length.
 
     A longer document is cut into whole sequences from its end, so only its
@@ -46,7 +46,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: s
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        tokenizer = chunk_tokenizer(tokenizer_file, cached_parts)
+        tokenizer = ChunkTokenizer(tokenizer_file, cached_parts) if cached_parts else chunk_tokenizer(tokenizer_file)
         task, taken = TaskContext.get().partitionId(), [0] * (tokens + 1)
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
@@ -115,7 +115,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
                    id_col: str = "doc_id", text_col: str = "text", tokens: int = SEQUENCE_TOKENS,
                    documents: int | None = None, attention: int | None = None,
                    weights: tuple[float, float, float] = WEIGHTS,
-                   with_ids: bool = False, cached_parts: int = CACHE_PARTS) -> DataFrame:
+                   with_ids: bool = False, cached_parts: int | None = None) -> DataFrame:
     """Every piece of every document with its place in a sequence.
 
     Returns ``id_col, piece, start, length, ids_crc32, sequence_id, offset``
@@ -123,8 +123,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     default tokenizer is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR
     names; ``end_id`` follows every document.  ``documents`` and
     ``attention`` bound a sequence's pieces and summed squared lengths;
-    unset, tokens alone bind.  ``cached_parts`` bounds what each Python worker
-    remembers of the words it has met; fewer take less memory and more time.  A null text counts as empty and still has its
+    unset, tokens alone bind.  A Python worker keeps its
+    tokenizer and the words it has met for later tasks; given ``cached_parts``,
+    each task has its own, of so many words, which takes less memory and more time.  A null text counts as empty and still has its
     end token.  Ids may be null or repeat: each row is a document.  Other
     columns are not read; an empty table gives an empty result.
     """
