@@ -18,7 +18,7 @@ from ledgerline.llm.work import Workspace
 from ledgerline.sources.tables import read_table
 
 
-#: Words whose tokens a Python worker remembers: few, as its executor has the earlier stages' memory too.
+#: Words whose tokens a packing task remembers: few, as its executor runs other stages too.
 CACHED_PARTS = 200_000
 
 
