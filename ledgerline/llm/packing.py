@@ -123,11 +123,15 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     default tokenizer is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR
     names; ``end_id`` follows every document.  ``documents`` and
     ``attention`` bound a sequence's pieces and summed squared lengths;
-    unset, tokens alone bind.  A Python worker keeps its
-    tokenizer and the words it has met for later tasks; given ``cached_parts``,
-    each task has its own, of so many words, which takes less memory and more time.  A null text counts as empty and still has its
-    end token.  Ids may be null or repeat: each row is a document.  Other
-    columns are not read; an empty table gives an empty result.
+    unset, tokens alone bind.
+
+    A Python worker keeps its tokenizer and the words it has met for later
+    tasks; given ``cached_parts``, each task has its own, of so many words,
+    which takes less memory and more time.
+
+    A null text counts as empty and still has its end token.  Ids may be null
+    or repeat: each row is a document.  Other columns are not read; an empty
+    table gives an empty result.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     work = Workspace(docs.sparkSession, "packing")
