@@ -74,8 +74,8 @@ def scaled_columns(scaled: DataFrame) -> DataFrame:
     return scaled.select("Customer_ID", *[arr[i].alias(name) for i, name in enumerate(FEATURES)])
 
 
-# Customers per partition of the k-means input.
-CUSTOMERS_PER_PARTITION = 500_000
+# Customers per partition of the k-means input: about 30 MB, read again by each round of the fit.
+CUSTOMERS_PER_PARTITION = 50_000
 
 
 def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:

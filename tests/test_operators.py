@@ -373,3 +373,9 @@ def test_a_large_csv_export_is_read_by_many_tasks(spark, scratch):
     write_csv(lines, scratch, rows_per_file=300)
     back = read_csv(spark, scratch, lines.schema)
     assert len(back.inputFiles()) == 4 and back.exceptAll(lines).isEmpty() and back.count() == 1000
+
+
+def test_no_task_of_the_k_means_fit_holds_a_large_share_of_the_customers(spark):
+    customers = spark.range(300_000).withColumnRenamed("id", "Customer_ID")
+    sizes = S.stable_layout(customers).groupBy(F.spark_partition_id()).count().select("count")
+    assert max(r[0] for r in sizes.collect()) <= 60_000
