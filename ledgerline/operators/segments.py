@@ -65,7 +65,7 @@ def scale_features(features: DataFrame) -> DataFrame:
 
     Not centred; a constant feature becomes 0.  A null feature fails the job.
     """
-    return _prepare(features).fit(features).transform(features)
+    return _prepare(features).fit(features).transform(features).drop("_raw")
 
 
 def scaled_columns(scaled: DataFrame) -> DataFrame:
