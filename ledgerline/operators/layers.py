@@ -22,6 +22,9 @@ from ledgerline.schemas import (CUSTOMER_SPLIT, GOLD_CUSTOMER_COLUMNS, GOLD_ORDE
 
 ROW_KEY = "_row_key"
 
+# The ids of a sale line, which the wide table and each of its splits hold.
+LINE_IDS = ["Transaction_ID", "Customer_ID", "Product_ID"]
+
 
 def with_row_key(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """A 64-bit content hash per row, the key the deterministic draws use."""
@@ -121,11 +124,35 @@ def bronze_wide(raw: DataFrame, seed: int = 1, factor: float = 1.4, source_year:
     return enrich(parsed.unionByName(synthetic), seed, per=per).select(*WIDE_COLUMNS)
 
 
-def entity_splits(wide: DataFrame) -> dict[str, DataFrame]:
-    """Distinct customer (17), order (15) and product (7) rows of the wide table."""
-    return {"customer": distinct_rows(wide, CUSTOMER_SPLIT),
-            "order": distinct_rows(wide, ORDER_SPLIT),
-            "product": distinct_rows(wide, PRODUCT_SPLIT)}
+def shared_lines(wide: DataFrame) -> DataFrame:
+    """``line``: a hash of the ids of every wide row whose ids another row carries too."""
+    return (wide.groupBy(F.xxhash64(*LINE_IDS).alias("line")).agg(F.count(F.lit(1)).alias("rows"))
+            .where("rows > 1").select("line"))
+
+
+def distinct_lines(wide: DataFrame, cols: list[str], shared: DataFrame | None = None) -> DataFrame:
+    """Distinct rows over ``cols``, the ids of a line among them.
+
+    Given the :func:`shared_lines` of ``wide``, few enough to broadcast, only
+    the rows they name are compared; all others are distinct by their ids and
+    need no shuffle.
+    """
+    if shared is None:
+        return distinct_rows(wide, cols)
+    rows = wide.select(*cols, F.xxhash64(*LINE_IDS).alias("line"))
+    alone = rows.join(F.broadcast(shared), "line", "left_anti")
+    compared = rows.join(F.broadcast(shared), "line", "left_semi")
+    return alone.select(*cols).unionByName(distinct_rows(compared, cols))
+
+
+def entity_splits(wide: DataFrame, shared: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Distinct customer (17), order (15) and product (7) rows of the wide table.
+
+    ``shared`` is as for :func:`distinct_lines`.
+    """
+    return {"customer": distinct_lines(wide, CUSTOMER_SPLIT, shared),
+            "order": distinct_lines(wide, ORDER_SPLIT, shared),
+            "product": distinct_lines(wide, PRODUCT_SPLIT, shared)}
 
 
 def clean(df: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerline.functions.draws import int_draw
 
-# Rows per bucket the numbering aims for; each bucket is sorted by one task.
-ROWS_PER_BUCKET = 4_000_000
+# Rows per bucket the numbering aims for; each bucket is sorted by one task, in memory
+# even when its rows are wide.
+ROWS_PER_BUCKET = 250_000
 
 
 def _bucket_count(spark, rows: int) -> int:
@@ -82,14 +83,21 @@ def resample(df: DataFrame, factor: float = 1.4, seed: int = 1,
     others, and neither partitioning nor session settings change a draw.
     Output: ``draw_id`` then the drawn row's columns.
     """
-    m = df.count()
+    order_cols = order_cols or [df.columns[0]]
+    keys = df.groupBy(*order_cols).count().agg(F.count(F.lit(1)).alias("distinct"), F.sum("count").alias("rows")).first()
+    m = keys["rows"] or 0
     n = int(m * factor)
     if n == 0:
         return df.limit(0).select(F.lit(0).cast("bigint").alias("draw_id"), *df.columns)
     draws = df.sparkSession.range(n).select(
         F.col("id").alias("draw_id"), int_draw("draw", ["id"], m, seed).alias("_row"))
-    numbered = with_ordinal(df, order_cols or [df.columns[0]], "_row")
-    return draws.join(numbered, "_row").drop("_row")
+    if keys["distinct"] < m or len(df.columns) == len(order_cols):
+        return draws.join(with_ordinal(df, order_cols, "_row"), "_row").drop("_row")
+    # The order columns name each row, so only they are sorted and numbered.
+    names = {c: f"_key{i}" for i, c in enumerate(order_cols)}
+    numbered = with_ordinal(df.select(*(F.col(c).alias(k) for c, k in names.items())), list(names.values()), "_row")
+    same_row = [F.col(k).eqNullSafe(F.col(c)) for c, k in names.items()]
+    return draws.join(numbered, "_row").join(df, same_row).select("draw_id", *df.columns)
 
 
 def with_file_position(df: DataFrame, name: str = "_c0") -> DataFrame:

@@ -8,13 +8,14 @@ from ledgerline.functions.dates import parse_sale_date, shift_to_year
 from ledgerline.functions.draws import int_draw
 from ledgerline.functions.fulfilment import fulfilment_dates
 from ledgerline.operators import layers as L
+from ledgerline.operators.joins import fits_broadcast
 from ledgerline.operators.ordinal import resample, with_file_position, with_ordinal
 from ledgerline.schemas import (CUSTOMER_SPLIT, GOLD_WIDE_RENAMES, WIDE_COLUMNS, WIDE_FIELDS,
                                 WIDE_SCHEMA, struct_of)
 from ledgerline.session import fresh_dir
 from ledgerline.sources.catalog import register_views
 from ledgerline.sources.csv import read_csv, write_csv, write_csv_indexed
-from ledgerline.sources.parquet import write_new_parquet
+from ledgerline.sources.parquet import overwrite_parquet, write_new_parquet
 from ledgerline.sources.tables import read_gold, read_table, table_path
 
 SILVER_INDEXED_SCHEMA = struct_of([("_c0", WIDE_SCHEMA["Transaction_ID"].dataType)] + WIDE_FIELDS)
@@ -77,20 +78,28 @@ def split_entities(spark: SparkSession, folder: str, target: str | None = None)
     return spark.read.parquet(f"{target}/customer").select(*CUSTOMER_SPLIT)
 
 
+def _shared_lines(spark: SparkSession, wide: DataFrame) -> DataFrame | None:
+    """The stored :func:`L.shared_lines` of ``wide``, or None when they are too many to broadcast."""
+    path = fresh_dir(spark, "shared_lines")
+    L.shared_lines(wide).write.parquet(path)
+    shared = spark.read.parquet(path)
+    return shared if fits_broadcast(shared) else None
+
+
 # Bronze ----------------------------------------------------------------------
 
 def bronze_from_raw(spark: SparkSession, raw: DataFrame, target: str, seed: int = 1) -> DataFrame:
     """Build bronze from a stored raw table: ``bronze_txn.parquet``, and CSV of it and its splits.
 
     Everything after the first write reads the Parquet table, so the splits
-    describe exactly what was written and no CSV is parsed again.
+    describe exactly what was written and no CSV is parsed again.  The CSV
+    files are gzipped.
     """
-    L.bronze_wide(L.with_stored_row_key(raw), seed).write.mode("overwrite").parquet(
-        table_path(target, "bronze_txn"))
+    overwrite_parquet(L.bronze_wide(L.with_stored_row_key(raw), seed), table_path(target, "bronze_txn"))
     stored = read_table(spark, target, "bronze_txn")
-    write_csv(stored, f"{target}/wide")
-    for name, split in L.entity_splits(stored).items():
-        write_csv(split, f"{target}/{name}")
+    write_csv(stored, f"{target}/wide", compressed=True)
+    for name, split in L.entity_splits(stored, _shared_lines(spark, stored)).items():
+        write_csv(split, f"{target}/{name}", compressed=True)
     return stored
 
 
@@ -121,7 +130,7 @@ def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
     for name, df in after.items():
         table = "silver_txn" if name == "wide" else f"silver_{name}"
         counted, counts[name, "after"] = L.counting_nulls(df)
-        counted.write.mode("overwrite").parquet(table_path(target, table))
+        overwrite_parquet(counted, table_path(target, table))
         stored[name] = read_table(spark, target, table)
         write_csv(stored[name], f"{target}/{name}")
         for stage, columns in (("before", before[name].columns), ("after", df.columns)):

@@ -47,10 +47,13 @@ ROWS_PER_FILE = 500_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
-              rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a folder of CSV part files with a header, replacing ``path`` by default."""
-    (df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file)
-     .csv(path))
+              rows_per_file: int = ROWS_PER_FILE, compressed: bool = False) -> None:
+    """Write a folder of CSV part files with a header, replacing ``path`` by default.
+
+    ``compressed`` files are gzipped; CSV readers open them as they are.
+    """
+    (df.write.mode(mode).options(**WRITE_OPTIONS, compression="gzip" if compressed else "none")
+     .option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,

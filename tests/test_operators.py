@@ -379,3 +379,36 @@ def test_no_task_of_the_k_means_fit_holds_a_large_share_of_the_customers(spark):
     customers = spark.range(300_000).withColumnRenamed("id", "Customer_ID")
     sizes = S.stable_layout(customers).groupBy(F.spark_partition_id()).count().select("count")
     assert max(r[0] for r in sizes.collect()) <= 60_000
+
+
+def test_only_lines_that_share_their_ids_are_compared_for_distinct_splits(spark):
+    from ledgerline.operators.layers import distinct_lines, shared_lines
+    # Made-up lines: a copy, a pair with the same ids but other text, a null id, and lines on their own.
+    lines = spark.createDataFrame(
+        [(1, 7, 10, "a"), (1, 7, 10, "a"), (2, 7, 11, "b"), (2, 7, 11, None), (None, 7, 12, "c"), (3, None, 12, "c")],
+        "Transaction_ID long, Customer_ID long, Product_ID long, products string")
+    shared = shared_lines(lines)
+    assert shared.count() == 2
+    found = distinct_lines(lines, lines.columns, shared)
+    assert found.count() == 5 and found.exceptAll(lines.distinct()).isEmpty()
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_resampling_sorts_names_of_rows_not_whole_rows(spark, copies):
+    rows = spark.range(40).selectExpr("id", "nullif(id % 3, 1) AS part", "concat('text ', id) AS text")
+    for _ in range(copies - 1):
+        rows = rows.unionAll(rows)
+    drawn = resample(rows, 1.5, order_cols=["id", "part"])
+    assert drawn.count() == 60 * copies == drawn.select("draw_id").distinct().count()
+    assert drawn.select("id", "text").distinct().exceptAll(rows.distinct()).isEmpty()
+    if copies == 1:
+        numbered = drawn._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1].splitlines()[1]
+        assert "text" not in numbered
+
+
+def test_compressed_csv_reads_back_whole(spark, scratch):
+    from ledgerline.sources.csv import read_csv, write_csv
+    lines = spark.range(1000).coalesce(1).selectExpr("id", "concat('two\nlines ', id) AS text")
+    write_csv(lines, scratch, compressed=True)
+    back = read_csv(spark, scratch, lines.schema)
+    assert all(f.endswith(".csv.gz") for f in back.inputFiles()) and back.exceptAll(lines).isEmpty() and back.count() == 1000
