@@ -117,13 +117,14 @@ def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
     """Clean bronze into the four silver tables and write the audit; returns silver wide.
 
     Each table is stored as Parquet (the wide one as ``silver_txn.parquet``)
-    and exported as CSV.  Rows and nulls, before and after cleaning, are
+    and exported as gzipped CSV.  Rows and nulls, before and after cleaning, are
     counted while the tables are written.  The distinct splits stay distinct
     unless cleaning casts a column, so as a rule only the wide table is read
     again to count repeated rows.
     """
     before, counts = {}, {}
-    for name, df in {"wide": bronze.select(*WIDE_COLUMNS), **L.entity_splits(bronze)}.items():
+    splits = L.entity_splits(bronze, _shared_lines(spark, bronze))
+    for name, df in {"wide": bronze.select(*WIDE_COLUMNS), **splits}.items():
         before[name], counts[name, "before"] = L.counting_nulls(df)
     after = L.silver_tables(before["wide"], as_of_year, {n: before[n] for n in before if n != "wide"})
     null_rows, duplicate_rows, stored = [], [], {}
@@ -132,12 +133,15 @@ def silver_from_bronze(spark: SparkSession, bronze: DataFrame, target: str,
         counted, counts[name, "after"] = L.counting_nulls(df)
         overwrite_parquet(counted, table_path(target, table))
         stored[name] = read_table(spark, target, table)
-        write_csv(stored[name], f"{target}/{name}")
+        write_csv(stored[name], f"{target}/{name}", compressed=True)
         for stage, columns in (("before", before[name].columns), ("after", df.columns)):
             seen = counts[name, stage].get
             null_rows += [(name, stage, c, seen.get(f"nulls{i}", 0)) for i, c in enumerate(columns)]
         rows = seen.get("rows", 0)
-        distinct = rows if name != "wide" and L.still_distinct(before[name], df) else stored[name].distinct().count()
+        if name == "wide":
+            distinct = L.distinct_lines(stored[name], df.columns, _shared_lines(spark, stored[name])).count()
+        else:
+            distinct = rows if L.still_distinct(before[name], df) else stored[name].distinct().count()
         duplicate_rows.append((name, rows, distinct, rows - distinct))
     spark.createDataFrame(null_rows, "table string, stage string, column_name string, null_count bigint"
                           ).write.mode("overwrite").parquet(f"{target}/audit_nulls")
@@ -171,8 +175,8 @@ def gold_from_silver(spark: SparkSession, silver: DataFrame, target: str,
     """Write the gold wide table once, derive the other three from what was written.
 
     The tables carry the names that the report jobs read, so those run on
-    ``target``.  Parquet writes fail if a target exists.  Also exports CSV
-    copies and registers the four tables as views.
+    ``target``.  Parquet writes fail if a target exists.  Also exports gzipped
+    CSV copies and registers the four tables as views.
     """
     write_new_parquet(L.gold_transactions(silver), table_path(target, "gold_retail"))
     wide = read_table(spark, target, "gold_retail")
@@ -182,7 +186,7 @@ def gold_from_silver(spark: SparkSession, silver: DataFrame, target: str,
     tables = read_gold(spark, target)
     if export:
         for name, df in tables.items():
-            write_csv(df, f"{target}/csv/{name}")
+            write_csv(df, f"{target}/csv/{name}", compressed=True)
     register_views(tables)
     return tables
 
