@@ -400,7 +400,7 @@ def test_resampling_sorts_names_of_rows_not_whole_rows(spark, copies):
         rows = rows.unionAll(rows)
     drawn = resample(rows, 1.5, order_cols=["id", "part"])
     assert drawn.count() == 60 * copies == drawn.select("draw_id").distinct().count()
-    assert drawn.select("id", "text").distinct().exceptAll(rows.distinct()).isEmpty()
+    assert drawn.drop("draw_id").distinct().exceptAll(rows.distinct()).isEmpty()
     if copies == 1:
         numbered = drawn._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)[1].splitlines()[1]
         assert "text" not in numbered
