@@ -38,7 +38,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.words import mix, shingle_sets
-from ledgerline.llm.work import Workspace, broadcast_if_small, temporary_tables, without_rows
+from ledgerline.llm.work import (Workspace, broadcast_if_small, returning_memory, temporary_tables, values,
+                                 without_rows)
 
 MIN_PERCENT = 80
 WIDTH = 5
@@ -68,8 +69,7 @@ def _columns(frames, schema: pa.Schema) -> pa.RecordBatch:
 def _sets(batches, width: int) -> Iterator[tuple[tuple[int, np.ndarray], ...]]:
     """``(id, shingles)`` of every text, a bounded number at a time."""
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        yield from batched(zip(ids, shingle_sets(texts, width)), 2000)
+        yield from batched(zip(batch.column(0).to_pylist(), shingle_sets(values(batch.column(1)), width)), 2000)
 
 
 def set_keys(texts: DataFrame, width: int) -> DataFrame:
@@ -81,7 +81,7 @@ def set_keys(texts: DataFrame, width: int) -> DataFrame:
             keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for _, s in part]
             yield _columns(([i for i, _ in part], [len(s) for _, s in part], keys), schema)
 
-    return texts.mapInArrow(run, "id long, size long, set_key binary")
+    return texts.mapInArrow(returning_memory(run), "id long, size long, set_key binary")
 
 
 def _place(shingles: np.ndarray) -> np.ndarray:
@@ -90,7 +90,7 @@ def _place(shingles: np.ndarray) -> np.ndarray:
 
 def _rows(batches) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(values, batch.columns))
 
 
 def frequent_places(texts: DataFrame, width: int, percent: int, counted: int) -> np.ndarray:
@@ -119,8 +119,8 @@ def frequent_places(texts: DataFrame, width: int, percent: int, counted: int) ->
             yield _columns(([held], [np.packbits(counts >= many).tobytes()]), schema)
 
     columns = "slice int, places binary"
-    found = (texts.mapInArrow(scatter, columns).repartition("slice").sortWithinPartitions("slice")
-             .mapInArrow(gather, columns).toArrow())
+    found = (texts.mapInArrow(returning_memory(scatter), columns).repartition("slice").sortWithinPartitions("slice")
+             .mapInArrow(returning_memory(gather), columns).toArrow())
     bits = np.zeros((slices, places // 8), np.uint8)
     for held, packed in zip(found.column(0).to_pylist(), found.column(1).to_pylist()):
         bits[held] = np.frombuffer(packed, np.uint8)
@@ -179,7 +179,7 @@ def list_entries(texts: DataFrame, width: int, percent: int, frequent: np.ndarra
                             np.repeat([i for i, _ in part], counts),
                             np.repeat([len(s) for _, s in part], counts)), schema)
 
-    return texts.mapInArrow(run, "key long, id long, size int")
+    return texts.mapInArrow(returning_memory(run), "key long, id long, size int")
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -231,7 +231,7 @@ def cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: in
             yield _columns(([ids[i] for i, _ in links], [ids[j] for _, j in links]), schema)
 
     return (texts.join(places, "id").select(*meeting, "id", "body").repartition(*meeting)
-            .sortWithinPartitions(*meeting).mapInArrow(run, "a long, b long"))
+            .sortWithinPartitions(*meeting).mapInArrow(returning_memory(run), "a long, b long"))
 
 
 def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
@@ -251,7 +251,7 @@ def _similar(texts: DataFrame, pairs: DataFrame, width: int, percent: int,
     ids = work.save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids")
     sets = work.save(
         texts.join(broadcast_if_small(ids, ids.count(), 40), "id", "left_semi")
-        .mapInArrow(run, "id long, shingles array<long>"), "sets")
+        .mapInArrow(returning_memory(run), "id long, shingles array<long>"), "sets")
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))

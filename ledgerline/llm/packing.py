@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chunk_tokens import ChunkTokenizer, chunk_tokenizer
-from ledgerline.llm.work import Workspace, broadcast_if_small
+from ledgerline.llm.work import Workspace, broadcast_if_small, returning_memory
 
 SEQUENCE_TOKENS = 1024
 #: What a residual token, document and unit of attention cost count for in choosing the next piece.
@@ -64,7 +64,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: s
                     [pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
     return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body"))
-            .mapInArrow(run, "id long, piece int, start long, length long, ids_crc32 long, task int, place long"
+            .mapInArrow(returning_memory(run), "id long, piece int, start long, length long, ids_crc32 long, task int, place long"
                         + ", ids binary" * with_ids))
 
 

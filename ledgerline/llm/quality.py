@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import Words, chunks, mix
-from ledgerline.llm.work import Workspace, broadcast_if_small, temporary_tables, without_rows
+from ledgerline.llm.work import (Workspace, broadcast_if_small, returning_memory, temporary_tables, values,
+                                 without_rows)
 
 #: Trait, then the shares up to which it is good and from which it is bad.
 LABELLERS = (
@@ -105,11 +106,11 @@ def vote_patterns(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            patterns = [_Traits(held).votes() @ place for _, held in chunks(batch.column(1).to_pylist())]
+            patterns = [_Traits(held).votes() @ place for _, held in chunks(values(batch.column(1)))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(patterns or [[]]), pa.int32())], schema=schema)
 
-    return texts.mapInArrow(run, "id long, pattern int")
+    return texts.mapInArrow(returning_memory(run), "id long, pattern int")
 
 
 def label_model(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
@@ -140,7 +141,7 @@ def _shape_shares(texts: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             ids = batch.column(0)
-            for start, held in chunks(batch.column(1).to_pylist()):
+            for start, held in chunks(values(batch.column(1))):
                 traits = _Traits(held)
                 cells = np.zeros((len(held), HASH_BUCKETS))
                 if len(traits.text):
@@ -149,7 +150,7 @@ def _shape_shares(texts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(start, len(held)), pa.array(list(cells), schema[1].type)], schema=schema)
 
-    return texts.mapInArrow(run, "id long, shares array<double>")
+    return texts.mapInArrow(returning_memory(run), "id long, shares array<double>")
 
 
 def train_scorer(texts: DataFrame, labels: DataFrame, training_docs: int,
@@ -215,7 +216,7 @@ def _scores(texts: DataFrame, weights: np.ndarray, intercept: float, posterior:
 
     def run(batches):
         for batch in batches:
-            for start, held in chunks(batch.column(1).to_pylist()):
+            for start, held in chunks(values(batch.column(1))):
                 traits = _Traits(held)
                 score = np.ones(len(held))
                 if len(traits.text):
@@ -226,7 +227,7 @@ def _scores(texts: DataFrame, weights: np.ndarray, intercept: float, posterior:
                     [batch.column(0).slice(start, len(held)), pa.array(score), pa.array(labelled, pa.float64()),
                      pa.array(score >= threshold)], schema=schema)
 
-    return texts.mapInArrow(run, "id long, score double, label_posterior double, kept boolean")
+    return texts.mapInArrow(returning_memory(run), "id long, score double, label_posterior double, kept boolean")
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -6,7 +6,7 @@ with A-Z lower-cased.  Words and shingles are identified by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -56,7 +56,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def chunks(texts: list[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def chunks(texts: Iterable[bytes | None], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of whole texts of about ``limit`` bytes, each with its first text's index; null is empty."""
     start, held, size = 0, [], 0
     for i, text in enumerate(texts):
@@ -99,7 +99,7 @@ class Words:
         return mix(out)
 
 
-def shingle_sets(texts: list[bytes | None], width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[bytes | None], width: int) -> Iterator[np.ndarray]:
     """Each text's distinct ``width``-word shingles, as ascending hashes.
 
     A text with fewer words has its whole word sequence as its only

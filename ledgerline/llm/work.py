@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +88,24 @@ def without_rows(keyed: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_small(dropped, dropped.count(), 40), key, "left_anti").drop(key)
 
 
+def returning_memory(run: Callable) -> Callable:
+    """``run``, a function for ``mapInArrow``, that ends by giving freed memory back to the system.
+
+    Python workers outlive their tasks; what they held on to would be missing in later stages.
+    """
+    def lean(batches):
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return lean
+
+
+def values(column: pa.Array) -> Iterator:
+    """The Python values of an Arrow column, made one at a time."""
+    return (value.as_py() for value in column)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int,
                        limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its counted rows fit the limit; else leave the join to Spark."""

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import (
     bpe, chat_format, exact_dedup, html_extraction, jaccard_join, packing, ppm_scoring, quality, url_filter,
-    vector_search)
+    vector_search, work)
 from ledgerline.llm.words import LOWER
 
 
@@ -81,6 +81,21 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_task_ends_by_returning_freed_memory(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    pool = Pool()
+    monkeypatch.setattr(work.pa, "default_memory_pool", lambda: pool)
+    monkeypatch.setattr(work.pa, "system_memory_pool", lambda: pool)
+    batches = work.returning_memory(lambda rows: (2 * r for r in rows))([1, 2])
+    assert next(batches) == 2 and pool.released == 0
+    assert list(batches) == [4] and pool.released == 2
+
+
 def test_encoding_and_decoding_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
