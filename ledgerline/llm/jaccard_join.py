@@ -230,7 +230,7 @@ def cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: in
             links = linked_sets(list(shingle_sets(list(bodies), width)), percent) if len(ids) > 1 else []
             yield _columns(([ids[i] for i, _ in links], [ids[j] for _, j in links]), schema)
 
-    return (texts.join(places, "id").select(*meeting, "id", "body").repartition(*meeting)
+    return (texts.join(broadcast_if_small(places, places.count(), 60), "id").select(*meeting, "id", "body").repartition(*meeting)
             .sortWithinPartitions(*meeting).mapInArrow(returning_memory(run), "a long, b long"))
 
 
@@ -291,7 +291,8 @@ def _candidates(entries: DataFrame, percent: int, limit: int) -> DataFrame:
 
 def _adopted(lists: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """``(id, cluster)`` for sets outside all clusters: the one whose lists they are in most, if in enough."""
-    single = lists.where(~_by_subset()).select("key", "id", "size").join(clusters, "id", "left")
+    single = lists.where(~_by_subset()).select("key", "id", "size").join(
+        broadcast_if_small(clusters, clusters.count(), 40), "id", "left")
     inside = single.where("cluster IS NOT NULL").select("key", "cluster").distinct()
     met = single.where("cluster IS NULL").drop("cluster").join(inside, "key").groupBy("id", "cluster").agg(
         F.count("*").alias("shared"), F.first("size").alias("size"))
@@ -356,7 +357,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = work.save(cluster_links(singles, nearest.unionByName(leaders), width, percent), "cluster-links")
     joined = work.save(components(links, work), "components")
 
-    placed = (lists.join(joined, "id", "left").join(nearest, "id", "left").select(
+    placed = (lists.join(broadcast_if_small(joined, joined.count(), 40), "id", "left")
+              .join(broadcast_if_small(nearest, nearest.count(), 40), "id", "left").select(
         "key", "id", "size", F.coalesce("component", "id").alias("component"), F.coalesce("cluster", "id").alias("cluster")))
     for _ in range(2):
         for column in ("component", "cluster"):

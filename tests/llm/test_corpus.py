@@ -81,6 +81,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_comparing_a_few_texts_shuffles_no_others(spark, docs):
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("body"))
+    clusters = spark.createDataFrame([(1, 1), (2, 1)], "id long, cluster long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jaccard_join.cluster_links(texts, clusters, 5, 80)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [id" not in plan and "ShuffledHashJoin [id" not in plan
+
+
 def test_a_task_ends_by_returning_freed_memory(monkeypatch):
     class Pool:
         released = 0
