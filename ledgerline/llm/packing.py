@@ -27,6 +27,8 @@ from ledgerline.llm.chunk_tokens import ChunkTokenizer, chunk_tokenizer
 from ledgerline.llm.work import Workspace, broadcast_if_small, returning_memory
 
 SEQUENCE_TOKENS = 1024
+#: Documents tokenized at once.
+BATCH_ROWS = 2_000
 #: What a residual token, document and unit of attention cost count for in choosing the next piece.
 WEIGHTS = (1.0, 1.0, 1.0)
 
@@ -49,10 +51,10 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: s
         tokenizer = ChunkTokenizer(tokenizer_file, cached_parts) if cached_parts else chunk_tokenizer(tokenizer_file)
         task, taken = TaskContext.get().partitionId(), [0] * (tokens + 1)
         for whole in batches:
-            for first in range(0, whole.num_rows, 1000):
-                batch = whole.slice(first, 1000)
+            for first in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(first, BATCH_ROWS)
                 rows = []
-                for i, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1).to_pylist())):
+                for i, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(batch.column(1))):
                     ids += end
                     n = len(ids) // 4
                     cuts = [0, *range((n - 1) % tokens + 1, n + 1, tokens)]

@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,6 +135,22 @@ def test_packing_keeps_every_token_once(docs):
     assert max(ends.values()) <= 1024
 
 
+def test_words_are_tokenized_once_whatever_follows_them():
+    from ledgerline.llm.chunk_tokens import ChunkTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, tokenizer = Tokenizer.from_file(path), ChunkTokenizer(path)
+    # Made up for the test: every mix of words, marks, contractions, white space and a control string.
+    bits = ["word", "Ünï", " ", "  ", "\n", "\u00a0", "\u3000", "'", "'s", "\u201d", ".", "42", "\x1c", "<|endoftext|>", "\u00e0"]
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(bits, n)) for n in random.integers(0, 12, 5000)] + [None]
+    for text, ids in zip(texts, tokenizer.encode(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+    tokenizer.known.clear()
+    tokenizer.encode(pa.array([" owl, owl. owl; owl! owl? owl: owl"]))
+    assert sum("owl" in part for part in tokenizer.known) == 1
+
+
 def test_packed_sequences_can_be_read_from_the_result(spark, docs):
     from corpus_pipeline import packing_stage
 
