@@ -28,7 +28,7 @@ from ledgerline.llm.work import Workspace, broadcast_if_small, returning_memory
 
 SEQUENCE_TOKENS = 1024
 #: Documents tokenized at once.
-BATCH_ROWS = 2_000
+BATCH_ROWS = 1_000
 #: What a residual token, document and unit of attention cost count for in choosing the next piece.
 WEIGHTS = (1.0, 1.0, 1.0)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -97,6 +98,8 @@ def returning_memory(run: Callable) -> Callable:
         yield from run(batches)
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc's own
+            trim(0)
 
     return lean
 

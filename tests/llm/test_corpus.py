@@ -109,6 +109,16 @@ def test_a_task_ends_by_returning_freed_memory(monkeypatch):
     assert list(batches) == [4] and pool.released == 2
 
 
+def test_a_task_ends_by_trimming_the_heap(monkeypatch):
+    class Libc:
+        trimmed = []
+        malloc_trim = trimmed.append
+
+    monkeypatch.setattr(work.ctypes, "CDLL", lambda name: Libc)
+    assert list(work.returning_memory(iter)([1, 2])) == [1, 2]
+    assert Libc.trimmed == [0]
+
+
 def test_encoding_and_decoding_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
