@@ -138,7 +138,7 @@ def _tally(codes: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     if counts is None:
         codes = np.sort(codes)
     else:
-        order = np.argsort(codes)
+        order = np.argsort(codes, kind="stable")  # merges runs that are already sorted
         codes, counts = codes[order], counts[order]
     starts = np.flatnonzero(np.diff(codes, prepend=_EMPTY))
     if counts is None:

@@ -91,8 +91,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                 batch = whole.slice(start, 1000)
                 split = [tokens(t) for t in batch.column(2).to_pylist()]
                 bodies = [b" ".join(words[:-1]) for words in split]
-                rare = [[w for w in words if w not in known] for words in split]
-                logs = [math.fsum([known[w] for w in words if w in known]) for words in split]
+                found = [list(map(known.get, words)) for words in split]
+                rare = [[w for w, log in zip(words, logs) if log is None] for words, logs in zip(split, found)]
+                logs = [math.fsum(filter(None, logs)) for logs in found]
                 sizes = list(map(len, split))
                 score, codes = common_sums(common_codes.value, bodies)
                 yield pa.RecordBatch.from_arrays(
