@@ -14,17 +14,20 @@ from ledgerline.llm.exact_dedup import drop_copies
 from ledgerline.llm.jaccard_join import drop_near_duplicates
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import keep_good
-from ledgerline.llm.work import Workspace
+from ledgerline.llm.work import Workspace, arrow_batches
 from ledgerline.sources.tables import read_table
 
 
+#: Texts sent to a Python worker at once, and those that a packing task tokenizes at once.
+TEXT_BATCH, PACKING_BATCH = "4m", "1m"
 #: Words whose tokens a packing task remembers: few, as its executor runs other stages too.
-CACHED_PARTS = 200_000
+CACHED_PARTS = 50_000
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier keeps; null, empty and repeated ones are judged like any other."""
-    return keep_good(docs)
+    with arrow_batches(spark, TEXT_BATCH):
+        return keep_good(docs)
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +37,8 @@ def exact_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near duplicates; texts without words all stay."""
-    return drop_near_duplicates(docs)
+    with arrow_batches(spark, TEXT_BATCH):
+        return drop_near_duplicates(docs)
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +46,8 @@ def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     An empty text is one piece that holds its end token.
     """
-    return pack_documents(docs, with_ids=True, cached_parts=CACHED_PARTS)
+    with arrow_batches(spark, PACKING_BATCH):
+        return pack_documents(docs, with_ids=True, cached_parts=CACHED_PARTS)
 
 
 STAGES = [

@@ -104,6 +104,21 @@ def returning_memory(run: Callable) -> Callable:
     return lean
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
+    """Send rows to Python workers in batches of about ``size``, such as ``4m``, in this block.
+
+    An executor and its workers hold several copies of a batch, which Spark lets grow to 64 MB.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(limit, before)
+
+
 def values(column: pa.Array) -> Iterator:
     """The Python values of an Arrow column, made one at a time."""
     return (value.as_py() for value in column)

@@ -119,6 +119,25 @@ def test_a_task_ends_by_trimming_the_heap(monkeypatch):
     assert Libc.trimmed == [0]
 
 
+@pytest.mark.parametrize("stage, operator, most", [
+    ("quality_stage", "keep_good", 5), ("near_stage", "drop_near_duplicates", 5), ("packing_stage", "pack_documents", 1.25)])
+def test_pipeline_stages_send_texts_in_small_batches(spark, monkeypatch, stage, operator, most):
+    import corpus_pipeline
+
+    def sizes(docs, **options):
+        def run(batches):
+            yield from (pa.RecordBatch.from_pydict({"size": [batch.nbytes]}) for batch in batches)
+        return [r.size for r in docs.mapInArrow(run, "size long").collect()]
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(corpus_pipeline, operator, sizes)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 500).alias("text"))
+    found = getattr(corpus_pipeline, stage)(spark, texts, "")
+    assert sum(found) >= 4000 * 2500 and max(found) <= most * 2**20
+    assert spark.conf.get(limit) == before
+
+
 def test_encoding_and_decoding_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
